@@ -20,11 +20,13 @@ from .plans import dimensions as dims
 from .plans.calendar import calendar_dimension as _calendar
 from .plans.hierarchy import reporting_chains
 from .plans.inventory import negative_stock, stock_balances
-from .plans.pipelines import append_sales_facts, run_full_load, table_counts
+from .plans.pipelines import append_sales_facts, append_staged_facts, run_full_load, stage_orders, table_counts
 from .plans.sales import classify_order_lines, rejected_lines
+from .plans.sales import missed_late_lines as late_lines
 from .plans.star import STAR_TABLES, Star, build_dimensions, build_star
 from .plans.upkeep import archive_before, compact_into, table_sizes, write_partitioned_facts
 from .sources.tables import Sources
+from .sources.typed_load import load_typed_sources
 from .sources.warehouse import Warehouse
 
 ARCHIVE_CUTOFF = dt.date(2022, 1, 1)
@@ -292,3 +294,31 @@ def compact_table(spark: SparkSession, source_dir: str, root: str | None = None)
 
 def warehouse_table_counts(spark: SparkSession, wh: Warehouse) -> DataFrame:
     return table_counts(spark, wh, STAR_TABLES)
+
+
+def staged_sales_fact_load(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Stage orders since the mark (all of them into an empty warehouse) and load staged facts.
+
+    Customers resolve through the web-shop feed dimension.
+    """
+    src = Sources(spark, source_dir)
+    wh = new_warehouse(spark, "staged_sales", root)
+    if not wh.has("dim_date"):
+        wh.write("dim_date", _calendar(spark))
+        wh.write("dim_product", dims.product_dimension(src))
+        wh.write("dim_customer", dims.customer_feed_dimension(src))
+    stage_orders(src, wh)
+    return append_staged_facts(wh)
+
+
+def source_typed_load(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    return load_typed_sources(Sources(spark, source_dir), new_warehouse(spark, "typed", root))
+
+
+def missed_late_lines(spark: SparkSession, source_dir: str, wh: Warehouse) -> DataFrame:
+    """Lines of already loaded orders that the loaded facts do not hold."""
+    src = Sources(spark, source_dir)
+    classified = classify_order_lines(src.order_headers, src.order_details, wh.read("dim_date"),
+                                      wh.read("dim_product"), wh.read("dim_customer"), wh.read("dim_employee"),
+                                      wh.read("dim_store"))
+    return late_lines(classified, wh.read("fact_sales"))

@@ -85,41 +85,36 @@ def over_length(df: DataFrame, table: str, limits: dict[str, int]) -> DataFrame:
 def column_profile(df: DataFrame, table: str, approximate: bool = False, rsd: float = 0.01) -> DataFrame:
     """Per-column row, NULL and distinct counts of one table.
 
-    Exact distinct counts unpivot (column, value) pairs and count distinct
-    pairs per column: a two-level aggregation whose partial step collapses
-    repeated values map-side, instead of one expanded row set per column.
-    With ``approximate`` a HyperLogLog++ sketch (relative error ``rsd``)
-    replaces the exact count in the same single pass as the NULL counts.
+    Values are unpivoted into (column, value) pairs, so each statistic is one
+    aggregate grouped by column name rather than one aggregate per column.
+    Exact counts take distinct pairs first, whose partial step collapses
+    repeated values map-side.  With ``approximate`` one HyperLogLog++ sketch
+    (relative standard error ``rsd``) per column replaces the distinct step,
+    so no shuffle carries more than one sketch per column and task.
     """
     cols = df.columns
     n = len(cols)
-    agg_exprs = [F.count(F.lit(1)).alias("_rows")]
-    agg_exprs += [F.count_if(F.col(c).isNull()).alias(f"_n{i}") for i, c in enumerate(cols)]
-    if approximate:
-        agg_exprs += [F.approx_count_distinct(c, rsd).alias(f"_d{i}") for i, c in enumerate(cols)]
-    counts = df.agg(*agg_exprs)
-    if approximate:
-        pairs = ", ".join(f"'{c}', _n{i}, _d{i}" for i, c in enumerate(cols))
-        return counts.select(
-            F.lit(table).alias("table_name"),
-            F.col("_rows").cast("long").alias("row_count"),
-            F.expr(f"stack({n}, {pairs}) AS (column_name, null_count, distinct_estimate)"),
-        ).select("table_name", "column_name", "row_count", F.col("null_count").cast("long"),
-                 F.col("distinct_estimate").cast("double"))
-
-    pairs = ", ".join(f"'{c}', {_as_text(df.schema[c])}" for c in cols)
-    values = df.select(F.expr(f"stack({n}, {pairs}) AS (column_name, value)")).where(F.col("value").isNotNull())
-    distinct = values.distinct().groupBy("column_name").agg(
-        F.count(F.lit(1)).alias("distinct_count"))
-    nulls = counts.select(
+    nulls_exprs = [F.count(F.lit(1)).alias("_rows")]
+    nulls_exprs += [F.count_if(F.col(c).isNull()).alias(f"_n{i}") for i, c in enumerate(cols)]
+    names = ", ".join(f"'{c}', _n{i}" for i, c in enumerate(cols))
+    nulls = df.agg(*nulls_exprs).select(
         F.col("_rows").cast("long").alias("row_count"),
-        F.expr(f"stack({n}, {', '.join(f'{chr(39)}{c}{chr(39)}, _n{i}' for i, c in enumerate(cols))})"
-               " AS (column_name, null_count)"),
+        F.expr(f"stack({n}, {names}) AS (column_name, null_count)"),
     )
-    return nulls.join(distinct, "column_name", "left").select(
+    pairs = ", ".join(f"'{c}', {_as_text(df.schema[c])}" for c in cols)
+    values = df.select(F.expr(f"stack({n}, {pairs}) AS (column_name, value)")).where(F.col("value").isNotNull())
+    if approximate:
+        distinct = values.groupBy("column_name").agg(
+            F.approx_count_distinct("value", rsd).cast("double").alias("distinct_estimate"))
+        out, fill = "distinct_estimate", F.lit(0.0)
+    else:
+        distinct = values.distinct().groupBy("column_name").agg(F.count(F.lit(1)).alias("distinct_count"))
+        out, fill = "distinct_count", F.lit(0)
+    result = nulls.join(distinct, "column_name", "left").select(
         F.lit(table).alias("table_name"), "column_name", "row_count", F.col("null_count").cast("long"),
-        F.coalesce(F.col("distinct_count"), F.lit(0)).cast("long").alias("distinct_count"),
+        F.coalesce(F.col(out), fill).alias(out),
     )
+    return result.withColumn(out, F.col(out).cast("double" if approximate else "long"))
 
 
 def _as_text(field: T.StructField) -> str:

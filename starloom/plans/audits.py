@@ -17,7 +17,9 @@ from ..functions.money import MONEY_MAX, dec
 from ..operators.checks import column_profile, duplicate_keys, null_counts, orphan_keys, over_length
 from ..operators.scd2 import OPEN_END
 from ..sources.tables import SOURCE_NAMES, SOURCES, Sources
+from .dimensions import CUSTOMER_PARTS, PRODUCT_PARTS, STORE_PARTS
 from .sales import distinct_headers, distinct_lines
+from .sqltext import with_parts
 from .star import Star
 
 # Child column -> parent table and column, for every source relationship.
@@ -236,3 +238,128 @@ def star_referential_integrity(star: Star) -> DataFrame:
         frames.append(missing.select(F.lit(table).alias("table_name"), F.lit(col).alias("column_name"),
                                      F.col("orphan_id").alias("missing_key"), "row_count"))
     return _union(frames)
+
+
+# ------------------------------------------------------------ reference SQL
+
+DUPLICATE_ORDER_LINES_SQL = """
+SELECT order_id, product_id, count(*) AS row_count,
+       count(DISTINCT (order_id, product_id, unit_price, quantity, discount)) AS distinct_rows
+FROM order_details WHERE order_id IS NOT NULL AND product_id IS NOT NULL
+GROUP BY order_id, product_id HAVING count(*) > 1
+"""
+DUPLICATE_CUSTOMER_EMAILS_SQL = """
+SELECT extract_date, email, count(DISTINCT customer_id) AS customer_count, min(customer_id) AS min_customer_id
+FROM customers WHERE email IS NOT NULL
+GROUP BY extract_date, email HAVING count(DISTINCT customer_id) > 1
+"""
+REQUIRED_COLUMN_NULLS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS null_count, "
+    f"count(*) AS row_count FROM {t}"
+    for t in SOURCE_NAMES for c in SOURCES[t].required
+)
+ORPHAN_FOREIGN_KEYS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{child}' AS child_table, '{col}' AS child_column, c.{col} AS orphan_id, count(*) AS row_count "
+    f"FROM {child} AS c WHERE c.{col} IS NOT NULL AND c.{col} NOT IN "
+    f"(SELECT {pcol} FROM {parent} WHERE {pcol} IS NOT NULL) GROUP BY c.{col}"
+    for child, col, parent, pcol in RELATIONSHIPS
+)
+OVER_LIMIT_VALUES_SQL = "\nUNION ALL\n".join(
+    [
+        f"SELECT '{t}' AS table_name, '{c}' AS column_name, count(*) FILTER (WHERE length({c}) > {n}) AS violations, "
+        f"CAST(max(length({c})) AS INTEGER) AS max_length FROM {t} HAVING count(*) FILTER (WHERE length({c}) > {n}) > 0"
+        for t in SOURCE_NAMES
+        for c, n in [*[(c, n) for c, n in LENGTH_LIMITS.items() if c in SOURCES[t].column_names],
+                     *([ADDRESS_LIMIT[1:]] if t == ADDRESS_LIMIT[0] else [])]
+    ]
+    + ["SELECT 'order_details', 'gross_amount', count(*), CAST(NULL AS INTEGER) FROM order_details "
+       "WHERE abs(CAST(unit_price AS DECIMAL(38,2)) * quantity) > 99999999.99 HAVING count(*) > 0"]
+)
+TABLE_STATISTICS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, count(*) AS row_count, "
+    f"count(*) FILTER (WHERE {c} IS NULL) AS null_count, count(DISTINCT {c}) AS distinct_count FROM {t}"
+    for t in SOURCE_NAMES for c in SOURCES[t].column_names
+)
+ORDER_TOTAL_RECONCILIATION_SQL = """
+SELECT * FROM (
+  SELECT h.order_id, h.total_amount, l.line_total, CAST(h.total_amount - l.line_total AS DECIMAL(38,2)) AS difference
+  FROM (SELECT DISTINCT order_id, total_amount FROM order_headers WHERE total_amount IS NOT NULL) AS h
+  LEFT JOIN LATERAL (
+    SELECT CASE WHEN count(*) = 0 THEN CAST(0 AS DECIMAL(38,2))
+                WHEN count(*) FILTER (WHERE unit_price IS NULL OR quantity IS NULL OR discount IS NULL) > 0 THEN NULL
+                ELSE CAST(round(sum(CAST(unit_price AS DECIMAL(38,2)) * quantity * (1 - discount)), 2)
+                          AS DECIMAL(38,2)) END AS line_total
+    FROM (SELECT DISTINCT * FROM order_details) AS d WHERE d.order_id = h.order_id
+  ) AS l ON true
+) AS r
+WHERE line_total IS NULL OR line_total <> total_amount
+"""
+INVENTORY_SALES_RECONCILIATION_SQL = """
+WITH o AS (
+  SELECT l.product_id, CAST(year(h.order_date) AS INTEGER) AS year, CAST(month(h.order_date) AS INTEGER) AS month,
+         CAST(sum(l.quantity) AS BIGINT) AS ordered_units
+  FROM (SELECT DISTINCT * FROM order_details) AS l
+  JOIN (SELECT DISTINCT order_id, order_date FROM order_headers) AS h ON h.order_id = l.order_id
+  WHERE l.product_id IS NOT NULL AND h.order_date IS NOT NULL
+  GROUP BY ALL
+), s AS (
+  SELECT product_id, CAST(year(transaction_date) AS INTEGER) AS year, CAST(month(transaction_date) AS INTEGER) AS month,
+         CAST(sum(quantity) AS BIGINT) AS shipped_units
+  FROM (SELECT DISTINCT * FROM inventory_transactions) AS m
+  WHERE transaction_type = 'OUT' AND product_id IS NOT NULL AND transaction_date IS NOT NULL
+  GROUP BY ALL
+)
+SELECT coalesce(o.product_id, s.product_id) AS product_id, coalesce(o.year, s.year) AS year,
+       coalesce(o.month, s.month) AS month, coalesce(o.ordered_units, 0) AS ordered_units,
+       coalesce(s.shipped_units, 0) AS shipped_units,
+       coalesce(o.ordered_units, 0) - coalesce(s.shipped_units, 0) AS difference
+FROM o FULL OUTER JOIN s ON o.product_id = s.product_id AND o.year = s.year AND o.month = s.month
+"""
+ORDERS_WITHOUT_LINES_SQL = """
+SELECT DISTINCT order_id, customer_id, store_id, order_date, status FROM order_headers AS h
+WHERE NOT EXISTS (SELECT 1 FROM order_details AS d WHERE d.order_id = h.order_id)
+"""
+BACKDATED_ORDERS_SQL = """
+SELECT DISTINCT order_id, order_date, created_at,
+       CAST(CAST(created_at AS DATE) - CAST(order_date AS DATE) AS INTEGER) AS days_late
+FROM order_headers WHERE CAST(created_at AS DATE) > CAST(order_date AS DATE)
+"""
+EMPLOYEE_REPORTING_CHAINS_SQL = """
+WITH RECURSIVE e AS (
+  SELECT DISTINCT employee_id, reports_to FROM employees WHERE extract_date = DATE '2026-01-01'
+), walk(employee_id, at_id, depth, path) AS (
+  SELECT employee_id, employee_id, 0, [employee_id] FROM e
+  UNION ALL
+  SELECT w.employee_id, p.reports_to, w.depth + 1, list_append(w.path, p.reports_to)
+  FROM walk AS w JOIN e AS p ON p.employee_id = w.at_id
+  WHERE p.reports_to IS NOT NULL AND p.reports_to IN (SELECT employee_id FROM e)
+    AND NOT list_contains(w.path, p.reports_to)
+), last AS (
+  SELECT employee_id, arg_max(at_id, depth) AS at_id, max(depth) AS depth FROM walk GROUP BY employee_id
+)
+SELECT l.employee_id,
+       CASE WHEN p.reports_to IS NOT NULL AND p.reports_to IN (SELECT employee_id FROM e) THEN NULL ELSE l.at_id END
+         AS top_id,
+       CASE WHEN p.reports_to IS NOT NULL AND p.reports_to IN (SELECT employee_id FROM e) THEN NULL
+            ELSE CAST(l.depth AS INTEGER) END AS depth,
+       CASE WHEN p.reports_to IS NULL THEN 'ok'
+            WHEN p.reports_to NOT IN (SELECT employee_id FROM e) THEN 'broken' ELSE 'cycle' END AS status
+FROM last AS l JOIN e AS p ON p.employee_id = l.at_id
+"""
+_AUDIT_DIMS = [("product", "product_dimension", "product_id"), ("customer", "customer_dimension", "customer_id"),
+               ("employee", "employee_dimension", "employee_id"), ("store", "store_dimension", "store_id")]
+DIMENSION_HISTORY_AUDIT_SQL = with_parts(
+    [*PRODUCT_PARTS, *CUSTOMER_PARTS, *STORE_PARTS],
+    "\nUNION ALL\n".join(
+        f"""SELECT '{label}' AS dimension, {key} AS business_id, CAST(NULL AS INTEGER) AS version,
+       'current_count' AS problem FROM {table} GROUP BY {key} HAVING count(*) FILTER (WHERE is_current) <> 1
+UNION ALL
+SELECT '{label}', {key}, version, 'reversed' FROM {table} WHERE expiry_date < effective_date
+UNION ALL
+SELECT '{label}', {key}, version, 'gap_or_overlap' FROM (
+  SELECT {key}, version, effective_date, lag(expiry_date) OVER (PARTITION BY {key} ORDER BY version) AS prev
+  FROM {table}) AS g WHERE prev IS NOT NULL AND effective_date <> prev + 1
+UNION ALL
+SELECT '{label}', {key}, version, 'open_flag' FROM {table}
+WHERE (expiry_date = DATE '9999-12-31') <> is_current"""
+        for label, table, key in _AUDIT_DIMS))

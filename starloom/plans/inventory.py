@@ -103,6 +103,18 @@ def refresh_inventory(existing: DataFrame, txns: DataFrame, changed_movements: D
         .drop("_day")
     )
     recomputed = daily_inventory_rows(daily_movements(movements), calendar, product_dim, store_dim)
+    return replace_rows(existing, recomputed, start_after)
+
+
+def replace_rows(existing: DataFrame | None, recomputed: DataFrame, start_after: int) -> DataFrame:
+    """Upsert recomputed (day, product, store) rows into an inventory fact table.
+
+    A recomputed row replaces the row with the same three keys and keeps its
+    ``inventory_key``; a new row is keyed after ``start_after``; every other
+    row is returned untouched.
+    """
+    if existing is None:
+        return key_inventory_facts(recomputed, start_after)
     triple = ["date_key", "product_key", "store_key"]
     old_keys = existing.select(*triple, "inventory_key")
     carried = recomputed.join(old_keys, triple, "left")

@@ -27,7 +27,7 @@ from ..sources.tables import SOURCE_NAMES, Sources
 from ..sources.warehouse import CheckFailed, Warehouse
 from . import dimensions as dims
 from .calendar import DEFAULT_END, DEFAULT_START, calendar_dimension
-from .inventory import inventory_facts
+from .inventory import inventory_facts, refresh_inventory
 from .sales import (
     classify_order_lines, classify_staged_lines, extract_orders_since, high_water_mark, rejected_lines, sales_facts,
     staged_sales_facts,
@@ -214,6 +214,21 @@ def append_sales_facts(src: Sources, wh: Warehouse) -> DataFrame:
                     action="append" if existing is not None else "replace")
 
 
+def refresh_inventory_since(src: Sources, wh: Warehouse, changed_since: dt.date) -> DataFrame:
+    """Recompute the inventory days touched by movements entered on or after ``changed_since``.
+
+    Untouched rows keep their values and keys; recomputed rows keep their
+    keys; the table is committed as a new version.  A rerun recomputes the
+    same rows to the same values.
+    """
+    existing = wh.read("fact_inventory")
+    txns = src.inventory_transactions
+    changed = txns.where(F.col("created_at") >= F.lit(dt.datetime.combine(changed_since, dt.time())))
+    refreshed = refresh_inventory(existing, txns, changed, wh.read("dim_date"), wh.read("dim_product"),
+                                  wh.read("dim_store"), max_key(existing, "inventory_key"))
+    return wh.write("fact_inventory", refreshed, check=table_check(wh, "fact_inventory"))
+
+
 # ---------------------------------------------------------------- seeding
 
 def seed_star(wh: Warehouse, dimensions: dict[str, tuple[DataFrame, str, str]], facts: dict[str, DataFrame],
@@ -242,6 +257,8 @@ def seed_star(wh: Warehouse, dimensions: dict[str, tuple[DataFrame, str, str]],
         resolved[name] = out
     for name, out in resolved.items():
         key = TABLE_RULES[name][0] if name in TABLE_RULES else f"{name}_key"
-        keyed = number_rows(out, key, out.columns, ["date_key"])
-        wh.write(name, keyed)
+        ids = [business_key for _, _, business_key in dimensions.values()]
+        shaped = out.drop("full_date", *[c for c in ids if c in out.columns])
+        keyed = number_rows(shaped, key, shaped.columns, ["date_key"])
+        wh.write(name, keyed.select(key, *shaped.columns))
     return table_counts(wh.spark, wh, [*dimensions, *facts])

@@ -153,6 +153,21 @@ def rejected_lines(classified: DataFrame) -> DataFrame:
     return classified.where(F.col("reason").isNotNull()).select(*LINE_COLUMNS, "reason")
 
 
+def missed_late_lines(classified: DataFrame, fact_sales: DataFrame) -> DataFrame:
+    """Loadable lines of orders that already have facts, but which no fact holds.
+
+    The per-order guard skips every order with facts, so a line added to an
+    order after its load is never picked up; this lists those lines.
+    ``classified`` is :func:`classify_order_lines` over the current lines
+    without the guard.
+    """
+    loaded = fact_sales.select("order_id").distinct()
+    match = ["order_id", "product_key", "unit_price", "quantity", "discount_amount", "sales_amount",
+             "cost_amount", "profit_amount"]
+    candidates = classified.where(F.col("reason").isNull()).join(loaded, "order_id", "left_semi")
+    return candidates.join(fact_sales.select(*match), match, "left_anti").select(*LINE_COLUMNS)
+
+
 # ------------------------------------------------------------- staged path
 
 def high_water_mark(fact_sales: DataFrame | None) -> dt.date:

@@ -130,12 +130,18 @@ class Sources:
 
     Every table is read lazily from ``<root>/<name>.parquet`` and conformed to
     its declared schema, so filters and projections still reach the scan.
+    ``overrides`` supplies frames in place of stored tables (a filtered
+    delivery, a staging copy).
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, overrides: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._frames: dict[str, DataFrame] = {}
+        self._frames: dict[str, DataFrame] = dict(overrides or {})
+
+    def with_tables(self, **frames: DataFrame) -> "Sources":
+        """The same folder with some tables replaced by the given frames."""
+        return Sources(self.spark, self.root, {**self._frames, **frames})
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}.parquet"
