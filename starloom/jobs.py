@@ -10,6 +10,7 @@ unless one is given, and return what they wrote, read back.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,11 +20,13 @@ from .plans import audits, reports
 from .plans import dimensions as dims
 from .plans.calendar import calendar_dimension as _calendar
 from .plans.hierarchy import reporting_chains
-from .plans.inventory import negative_stock, stock_balances
-from .plans.pipelines import append_sales_facts, append_staged_facts, run_full_load, stage_orders, table_counts
+from .plans.inventory import inventory_facts, negative_stock, stock_balances
+from .plans.pipelines import (
+    QUARANTINE_TABLE, append_sales_facts, append_staged_facts, run_full_load, stage_orders, table_counts,
+)
 from .plans.sales import classify_order_lines, rejected_lines
 from .plans.sales import missed_late_lines as late_lines
-from .plans.star import STAR_TABLES, Star, build_dimensions, build_star
+from .plans.star import STAR_TABLES, Star, build_dimensions
 from .plans.upkeep import archive_before, compact_into, table_sizes, write_partitioned_facts
 from .sources.tables import Sources
 from .sources.typed_load import load_typed_sources
@@ -45,8 +48,22 @@ def new_warehouse(spark: SparkSession, label: str, root: str | None = None) -> W
     return Warehouse(spark, root or f"{warehouse_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}")
 
 
-def _star(spark: SparkSession, source_dir: str, sales_keys: bool = False) -> Star:
-    return build_star(spark, Sources(spark, source_dir), sales_keys=sales_keys)
+def loaded_warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
+    """The star loaded from ``source_dir``, in a warehouse folder named after it.
+
+    The full load is fingerprinted, so this loads only what is missing or
+    stale and otherwise just confirms the fingerprint: reports read the
+    loaded star instead of recomputing it from raw sources.
+    """
+    name = hashlib.sha256(source_dir.rstrip("/").encode()).hexdigest()[:16]
+    wh = Warehouse(spark, f"{warehouse_dir(spark)}/star-{name}")
+    run_full_load(spark, Sources(spark, source_dir), wh)
+    return wh
+
+
+def _star(spark: SparkSession, source_dir: str) -> Star:
+    wh = loaded_warehouse(spark, source_dir)
+    return Star(**{n: wh.read(n) for n in STAR_TABLES})
 
 
 # ------------------------------------------------------------- dimensions
@@ -88,18 +105,17 @@ def sales_fact_load(spark: SparkSession, source_dir: str, root: str | None = Non
 
 
 def unloaded_sales_lines(spark: SparkSession, source_dir: str) -> DataFrame:
-    src = Sources(spark, source_dir)
-    d = build_dimensions(spark, src)
-    classified = classify_order_lines(src.order_headers, src.order_details, d["dim_date"], d["dim_product"],
-                                      d["dim_customer"], d["dim_employee"], d["dim_store"])
-    return rejected_lines(classified)
+    """The lines the full load quarantined, each with the first reason it failed."""
+    return loaded_warehouse(spark, source_dir).read(QUARANTINE_TABLE)
 
 
 def inventory_fact_load(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Daily inventory facts, written as a new version that replaces the table."""
-    star = _star(spark, source_dir)
+    src = Sources(spark, source_dir)
     wh = new_warehouse(spark, "inventory_fact_load", root)
-    return wh.write("fact_inventory", star.fact_inventory)
+    facts = inventory_facts(src.inventory_transactions, _calendar(spark), dims.product_dimension(src),
+                            dims.store_versions(src))
+    return wh.write("fact_inventory", facts)
 
 
 def inventory_balance(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -130,11 +146,11 @@ def sales_by_category_month(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def customer_purchases(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.customer_purchases(_star(spark, source_dir, sales_keys=True))
+    return reports.customer_purchases(_star(spark, source_dir))
 
 
 def sales_with_customer(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.sales_with_customer(_star(spark, source_dir, sales_keys=True))
+    return reports.sales_with_customer(_star(spark, source_dir))
 
 
 def sales_by_category_year_month(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -253,33 +269,23 @@ def warehouse_full_load(spark: SparkSession, source_dir: str, root: str | None =
     return run_full_load(spark, Sources(spark, source_dir), new_warehouse(spark, "full_load", root))
 
 
-def _loaded(spark: SparkSession, source_dir: str, root: str | None, label: str) -> Warehouse:
-    wh = new_warehouse(spark, label, root)
-    run_full_load(spark, Sources(spark, source_dir), wh)
-    return wh
-
-
-def _star_from(wh: Warehouse) -> Star:
-    return Star(**{n: wh.read(n) for n in STAR_TABLES})
+def star_referential_integrity(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audits.star_referential_integrity(_star(spark, source_dir))
 
 
-def star_referential_integrity(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
-    return audits.star_referential_integrity(_star_from(_loaded(spark, source_dir, root, "integrity")))
-
-
-def table_size_report(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
-    return table_sizes(_loaded(spark, source_dir, root, "sizes"), STAR_TABLES)
+def table_size_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return table_sizes(loaded_warehouse(spark, source_dir), STAR_TABLES)
 
 
 def fact_partitioned_layout(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
-    star = _star(spark, source_dir, sales_keys=True)
+    star = _star(spark, source_dir)
     wh = new_warehouse(spark, "layout", root)
     return write_partitioned_facts(wh, "fact_sales", star.fact_sales, star.dim_date)
 
 
 def archive_old_facts(spark: SparkSession, source_dir: str, root: str | None = None,
                       cutoff: dt.date = ARCHIVE_CUTOFF) -> DataFrame:
-    star = _star(spark, source_dir, sales_keys=True)
+    star = _star(spark, source_dir)
     wh = new_warehouse(spark, "archive", root)
     if not wh.has("fact_sales"):
         wh.write("fact_sales", star.fact_sales)

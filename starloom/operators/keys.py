@@ -33,9 +33,13 @@ def number_rows(df: DataFrame, key: str, order: Sequence, buckets: Sequence,
     by ``buckets`` then ``order`` must equal sorting by ``order``.
     ``start_after`` is an int or a one-value Column (for example the highest
     existing key).
+
+    The input is shuffled once, by bucket; the per-bucket counts and the
+    numbering both read that one exchange, so the input is computed once.
     """
     order_cols = _as_cols(order)
-    bucketed = df.withColumn("_bucket", F.struct(*[c.alias(f"b{i}") for i, c in enumerate(_as_cols(buckets))]))
+    bucket = F.struct(*[c.alias(f"b{i}") for i, c in enumerate(_as_cols(buckets))])
+    bucketed = df.withColumn("_bucket", bucket).repartition("_bucket")
     counts = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
     # One row per bucket: the running total runs in one task over the buckets only.
     running = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)

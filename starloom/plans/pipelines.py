@@ -16,7 +16,9 @@ import datetime as dt
 import hashlib
 import json
 from collections.abc import Callable
+from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,11 +62,16 @@ QUARANTINE_TABLE = "quarantine_sales_lines"
 STAGING_TABLES = ("stg_orders", "stg_order_items")
 
 
-def table_check(wh: Warehouse, name: str, pending: dict[str, DataFrame] | None = None) -> Callable[[DataFrame], None]:
-    """The pre-commit check of ``name``: one aggregate plus one anti-join per reference."""
+def table_check(wh: Warehouse, name: str) -> Callable[[DataFrame], int]:
+    """The pre-commit check of ``name``; returns the row count it saw.
+
+    One aggregate checks key uniqueness and required columns; one more job
+    checks every dimension reference at once (a union of anti-joins, each
+    stopping at its first orphan).
+    """
     key, required, refs = TABLE_RULES[name]
 
-    def check(written: DataFrame) -> None:
+    def check(written: DataFrame) -> int:
         stats = written.agg(
             F.count(F.lit(1)).alias("rows"), F.count_distinct(key).alias("keys"),
             F.count_if(F.col(key).isNull()).alias("null_keys"),
@@ -75,26 +82,29 @@ def table_check(wh: Warehouse, name: str, pending: dict[str, DataFrame] | None =
         nulls = [c for c in required if stats[f"null_{c}"]]
         if nulls:
             raise CheckFailed(f"{name}: NULL in required columns {nulls}")
+        probes = []
         for col, dim, dim_key in refs:
-            parent = written if dim == name else (pending or {}).get(dim) or wh.read(dim)
-            if orphan_keys(written, col, parent, dim_key).limit(1).count():
-                raise CheckFailed(f"{name}.{col} holds keys missing from {dim}")
+            parent = written if dim == name else wh.read(dim)
+            probes.append(orphan_keys(written, col, parent, dim_key).limit(1)
+                          .select(F.lit(f"{col}->{dim}").alias("ref")))
+        if probes:
+            bad = [r["ref"] for r in reduce(lambda a, b: a.unionByName(b), probes).collect()]
+            if bad:
+                raise CheckFailed(f"{name}: keys missing from their dimension: {sorted(set(bad))}")
+        return int(stats["rows"])
 
     return check
 
 
 def source_fingerprint(src: Sources, extra: dict | None = None) -> str:
-    """Hash of every source file's path, size and modification time, plus parameters."""
-    frames = [
-        src.spark.read.parquet(src.path(t)).select(
-            F.lit(t).alias("t"), F.col("_metadata.file_path").alias("p"),
-            F.col("_metadata.file_size").alias("s"), F.col("_metadata.file_modification_time").cast("string").alias("m"))
-        for t in SOURCE_NAMES
-    ]
-    union = frames[0]
-    for f in frames[1:]:
-        union = union.unionByName(f)
-    files = sorted(tuple(r) for r in union.distinct().collect())
+    """Hash of every source file's path, size and modification time, plus parameters.
+
+    The file listing comes from the file index only; no data is read.
+    """
+    paths = [src.path(t) for t in SOURCE_NAMES]
+    listing = (src.spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+               .select("path", "length", F.col("modificationTime").cast("string")))
+    files = sorted(tuple(r) for r in listing.collect())
     payload = json.dumps({"files": files, "extra": extra or {}}, sort_keys=True, default=str)
     return hashlib.sha256(payload.encode()).hexdigest()
 
@@ -129,9 +139,12 @@ def run_full_load(spark: SparkSession, src: Sources, wh: Warehouse, start: dt.da
         classified = classify_order_lines(src.order_headers, src.order_details, wh.read("dim_date"),
                                           wh.read("dim_product"), wh.read("dim_customer"), wh.read("dim_employee"),
                                           wh.read("dim_store"))
+        # Classified once, read twice (facts and quarantine); spills to disk when large.
+        classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
         wh.write(QUARANTINE_TABLE, rejected_lines(classified), fingerprint=fp("fact_sales"))
         wh.write("fact_sales", sales_facts(classified), fingerprint=fp("fact_sales"),
                  check=table_check(wh, "fact_sales"))
+        classified.unpersist()
     if wh.fingerprint("fact_inventory") != fp("fact_inventory"):
         inventory = inventory_facts(src.inventory_transactions, wh.read("dim_date"), wh.read("dim_product"),
                                     wh.read("dim_store"))

@@ -107,14 +107,14 @@ class Warehouse:
     def write(self, name: str, df: DataFrame, action: str = "replace", fingerprint: str = "",
               partition_by: Sequence[str] = (), sort_within: Sequence[str] = (),
               files: int | None = None,
-              check: Callable[[DataFrame], None] | None = None) -> DataFrame:
+              check: Callable[[DataFrame], int] | None = None) -> DataFrame:
         """Write ``df`` as a new version (or an append) of ``name`` and commit it.
 
         ``partition_by`` lays the table out in directories; ``sort_within``
         clusters rows inside each file; ``files`` sets the number of output
-        tasks for a compacted layout.  ``check`` receives the written rows and
-        raises :class:`CheckFailed` to abandon the write.  Returns the
-        committed table read back.
+        tasks for a compacted layout.  ``check`` receives the written rows,
+        returns their count, and raises :class:`CheckFailed` to abandon the
+        write.  Returns the committed table read back.
         """
         if action not in ("replace", "append"):
             raise ValueError(action)
@@ -134,9 +134,7 @@ class Warehouse:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
         written = self.spark.read.parquet(path)
-        if check is not None:
-            check(written)
-        count = written.count()
+        count = check(written) if check is not None else written.count()
         self._register(Commit(name, commit_id, action, path, count, fingerprint, ",".join(partition_by)))
         return self.read(name)
 
