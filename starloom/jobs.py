@@ -92,6 +92,26 @@ def product_change_list(spark: SparkSession, source_dir: str) -> DataFrame:
     return dims.product_changes(Sources(spark, source_dir))
 
 
+def scd2_new_members(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Products the latest extract adds: the version 1 rows its merge opens."""
+    return dims.product_merge_preview(Sources(spark, source_dir))["new_members"]
+
+
+def scd2_detect_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current products whose tracked values the latest extract changes, old beside new."""
+    return dims.product_merge_preview(Sources(spark, source_dir))["changes"]
+
+
+def scd2_expire(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The product rows the latest extract's merge closes, as closed."""
+    return dims.product_merge_preview(Sources(spark, source_dir))["expired"]
+
+
+def scd2_new_versions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The successor versions the latest extract's merge opens."""
+    return dims.product_merge_preview(Sources(spark, source_dir))["successors"]
+
+
 # ------------------------------------------------------------------ facts
 
 def sales_fact_load(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:

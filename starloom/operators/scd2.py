@@ -126,53 +126,84 @@ def empty_dimension(like: DataFrame, spec: Scd2Spec) -> DataFrame:
     return like.select(*spec.columns).limit(0)
 
 
-def merge_snapshot(dimension: DataFrame, snapshot: DataFrame, spec: Scd2Spec,
-                   as_of: dt.date, start_after: int | None = None) -> DataFrame:
-    """Apply one snapshot to a dimension and return the whole new dimension.
+def new_members(dimension: DataFrame, snapshot: DataFrame, spec: Scd2Spec, as_of: dt.date) -> DataFrame:
+    """Snapshot rows whose key has no current row: they open a version.
 
-    ``snapshot`` holds at most one row per business key with the attribute
-    columns.  ``start_after`` defaults to the highest existing surrogate key.
+    The version is 1, or one past the key's highest version when all its
+    rows have expired.  Validity columns are set; the surrogate key is not.
     """
-    k, sk = spec.business_key, spec.surrogate_key
-    current = dimension.where("is_current")
-    src = snapshot.select(k, *spec.attributes)
-
-    cur = current.select(
-        k, F.col(sk).alias("_old_key"), F.col("version").alias("_old_version"),
-        *[F.col(c).alias(f"_old_{c}") for c in spec.tracked],
-    )
-    matched = src.join(cur, k, "inner")
-    changes = matched.where(_differs(spec, F.col, lambda c: F.col(f"_old_{c}")))
-
-    # Keys with no current row open a version; one whose rows all expired resumes after its highest.
+    k = spec.business_key
+    current = dimension.where("is_current").select(k)
     last_version = dimension.groupBy(k).agg(F.max("version").alias("_last_version"))
-    new_members = (
-        src.join(current.select(k), k, "left_anti")
+    return _opened(
+        snapshot.select(k, *spec.attributes)
+        .join(current, k, "left_anti")
         .join(last_version, k, "left")
         .withColumn("version", (F.coalesce(F.col("_last_version"), F.lit(0)) + 1).cast("int"))
-        .drop("_last_version")
+        .drop("_last_version"),
+        as_of,
     )
-    successors = changes.select(k, *spec.attributes, (F.col("_old_version") + 1).cast("int").alias("version"))
-    opened = (
-        new_members.unionByName(successors)
-        .withColumn("effective_date", F.lit(as_of).cast("date"))
-        .withColumn("expiry_date", F.lit(OPEN_END))
-        .withColumn("is_current", F.lit(True))
+
+
+def detect_changes(dimension: DataFrame, snapshot: DataFrame, spec: Scd2Spec) -> DataFrame:
+    """Current rows whose tracked values differ from the snapshot.
+
+    Returns the snapshot's key and attributes beside ``_old_key``,
+    ``_old_version`` and ``_old_<c>`` for each tracked column.
+    """
+    k, sk = spec.business_key, spec.surrogate_key
+    cur = dimension.where("is_current").select(
+        k, F.col(sk).alias("_old_key"), F.col("version").alias("_old_version"),
+        *[F.col(c).alias(f"_old_{c}") for c in spec.tracked],
     )
-    if start_after is None:
-        start_after = max_key(dimension, sk)
-    order, buckets = _key_order(spec)
-    keyed = number_rows(opened, sk, order, buckets, start_after).select(*spec.columns)
+    matched = snapshot.select(k, *spec.attributes).join(cur, k, "inner")
+    return matched.where(_differs(spec, F.col, lambda c: F.col(f"_old_{c}")))
+
 
+def expire(dimension: DataFrame, changes: DataFrame, spec: Scd2Spec, as_of: dt.date) -> DataFrame:
+    """The dimension with each changed current row closed at ``as_of - 1``."""
+    sk = spec.surrogate_key
     closing = changes.select(F.col("_old_key").alias(sk), F.lit(True).alias("_closes"))
-    closed = (
+    return (
         dimension.join(closing, sk, "left")
         .withColumn("expiry_date",
                     F.when(F.col("_closes"), F.date_sub(F.lit(as_of).cast("date"), 1)).otherwise(F.col("expiry_date")))
         .withColumn("is_current", F.when(F.col("_closes"), F.lit(False)).otherwise(F.col("is_current")))
         .select(*spec.columns)
     )
-    return closed.unionByName(keyed)
+
+
+def successors(changes: DataFrame, spec: Scd2Spec, as_of: dt.date) -> DataFrame:
+    """One new version per changed row, opened at ``as_of`` with the snapshot's attributes."""
+    return _opened(
+        changes.select(spec.business_key, *spec.attributes, (F.col("_old_version") + 1).cast("int").alias("version")),
+        as_of,
+    )
+
+
+def _opened(rows: DataFrame, as_of: dt.date) -> DataFrame:
+    return (
+        rows.withColumn("effective_date", F.lit(as_of).cast("date"))
+        .withColumn("expiry_date", F.lit(OPEN_END))
+        .withColumn("is_current", F.lit(True))
+    )
+
+
+def merge_snapshot(dimension: DataFrame, snapshot: DataFrame, spec: Scd2Spec,
+                   as_of: dt.date, start_after: int | None = None) -> DataFrame:
+    """Apply one snapshot to a dimension and return the whole new dimension.
+
+    ``snapshot`` holds at most one row per business key with the attribute
+    columns.  New members and successors are keyed after ``start_after``
+    (default: the highest existing surrogate key), new members first.
+    """
+    changes = detect_changes(dimension, snapshot, spec)
+    opened = new_members(dimension, snapshot, spec, as_of).unionByName(successors(changes, spec, as_of))
+    if start_after is None:
+        start_after = max_key(dimension, spec.surrogate_key)
+    order, buckets = _key_order(spec)
+    keyed = number_rows(opened, spec.surrogate_key, order, buckets, start_after).select(*spec.columns)
+    return expire(dimension, changes, spec, as_of).unionByName(keyed)
 
 
 def resolve_version_key(rows: DataFrame, parent: DataFrame, ref_col: str, parent_key: str,

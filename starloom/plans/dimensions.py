@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.names import name_part
-from ..operators.scd2 import Scd2Spec, change_list, replay_history, resolve_version_key
+from ..operators.scd2 import (
+    Scd2Spec, change_list, detect_changes, expire, new_members, replay_history, resolve_version_key, successors,
+)
 from ..sources.tables import Sources
 from .sqltext import with_parts
 
@@ -148,6 +150,31 @@ def store_dimension(src: Sources, employee_dim: DataFrame | None = None) -> Data
     return with_manager_keys(store_versions(src), employee_dim if employee_dim is not None else employee_dimension(src))
 
 
+def product_merge_preview(src: Sources) -> dict[str, DataFrame]:
+    """What merging the latest product extract into the earlier history does, step by step.
+
+    Returns ``new_members`` (version 1 rows to open), ``changes`` (current
+    rows whose tracked values differ, old beside new), ``expired`` (those
+    rows as they are closed) and ``successors`` (the versions that open).
+    """
+    snapshots = product_snapshots(src.products, src.categories)
+    latest = snapshots.agg(F.max("extract_date")).first()[0]
+    before = replay_history(snapshots.where(F.col("extract_date") < F.lit(latest)), PRODUCT)
+    snapshot = snapshots.where(F.col("extract_date") == F.lit(latest))
+    changes = detect_changes(before, snapshot, PRODUCT)
+    expired = expire(before, changes, PRODUCT, latest).join(
+        changes.select(F.col("_old_key").alias("product_key")), "product_key", "left_semi")
+    return {
+        "new_members": new_members(before, snapshot, PRODUCT, latest),
+        "changes": changes.select(
+            F.lit(latest).alias("extract_date"), "product_id", F.col("_old_key").alias("product_key"),
+            F.col("_old_version").alias("old_version"),
+            *[x for c in PRODUCT.tracked for x in (F.col(f"_old_{c}").alias(f"old_{c}"), F.col(c).alias(f"new_{c}"))]),
+        "expired": expired,
+        "successors": successors(changes, PRODUCT, latest),
+    }
+
+
 def product_changes(src: Sources) -> DataFrame:
     """Products whose tracked attributes changed at each extract after the first."""
     changes = change_list(product_dimension(src), PRODUCT)

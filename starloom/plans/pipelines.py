@@ -16,6 +16,7 @@ import datetime as dt
 import hashlib
 import json
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark import StorageLevel
@@ -97,18 +98,36 @@ def table_check(wh: Warehouse, name: str) -> Callable[[DataFrame], int]:
 
 
 def source_fingerprint(src: Sources, extra: dict | None = None) -> str:
-    """Hash of every source file's path, size and modification time, plus parameters.
+    """Fingerprint of every source file's path, size and modification time, plus parameters.
 
-    The file listing comes from the file index only; no data is read.
+    The file listing comes from the file index only (no data is read) and is
+    reduced on the executors to one row: an order-independent XOR of per-file
+    hashes, the file count and the total size.
     """
     paths = [src.path(t) for t in SOURCE_NAMES]
-    listing = (src.spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
-               .select("path", "length", F.col("modificationTime").cast("string")))
-    files = sorted(tuple(r) for r in listing.collect())
-    payload = json.dumps({"files": files, "extra": extra or {}}, sort_keys=True, default=str)
+    listing = src.spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+    summary = listing.agg(
+        F.bit_xor(F.xxhash64("path", "length", "modificationTime")).alias("h"),
+        F.count(F.lit(1)).alias("n"), F.sum("length").alias("bytes"),
+    ).first()
+    payload = json.dumps({"files": [summary["h"], summary["n"], summary["bytes"]], "extra": extra or {}},
+                         sort_keys=True, default=str)
     return hashlib.sha256(payload.encode()).hexdigest()
 
 
+def run_concurrently(tasks: dict[str, Callable[[], object]], workers: int = 4) -> dict[str, object]:
+    """Run independent table writes as concurrent Spark jobs; re-raise the first failure.
+
+    Each task submits its own jobs, so small tables share the cluster instead
+    of queueing behind each other.
+    """
+    if len(tasks) <= 1:
+        return {name: task() for name, task in tasks.items()}
+    with ThreadPoolExecutor(max_workers=min(workers, len(tasks))) as pool:
+        futures = {name: pool.submit(task) for name, task in tasks.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def run_full_load(spark: SparkSession, src: Sources, wh: Warehouse, start: dt.date = DEFAULT_START,
                   end: dt.date = DEFAULT_END) -> DataFrame:
     """Load calendar, dimensions, sales facts and inventory facts, in that order.
@@ -131,11 +150,17 @@ def run_full_load(spark: SparkSession, src: Sources, wh: Warehouse, start: dt.da
         "dim_employee": lambda: dims.employee_dimension(src),
         "dim_store": lambda: dims.with_manager_keys(dims.store_versions(src), wh.read("dim_employee")),
     }
-    for name, build in builders.items():
-        if wh.fingerprint(name) != fp(name):
-            wh.write(name, build(), fingerprint=fp(name), check=table_check(wh, name))
+    def write_dimension(name: str) -> Callable[[], object]:
+        return lambda: wh.write(name, builders[name](), fingerprint=fp(name), check=table_check(wh, name))
 
-    if wh.fingerprint("fact_sales") != fp("fact_sales"):
+    def stale(names) -> list[str]:
+        return [n for n in names if wh.fingerprint(n) != fp(n)]
+
+    # The store dimension resolves managers against the written employee dimension.
+    run_concurrently({n: write_dimension(n) for n in stale(["dim_date", "dim_product", "dim_customer", "dim_employee"])})
+    run_concurrently({n: write_dimension(n) for n in stale(["dim_store"])})
+
+    def load_sales() -> None:
         classified = classify_order_lines(src.order_headers, src.order_details, wh.read("dim_date"),
                                           wh.read("dim_product"), wh.read("dim_customer"), wh.read("dim_employee"),
                                           wh.read("dim_store"))
@@ -145,11 +170,15 @@ def run_full_load(spark: SparkSession, src: Sources, wh: Warehouse, start: dt.da
         wh.write("fact_sales", sales_facts(classified), fingerprint=fp("fact_sales"),
                  check=table_check(wh, "fact_sales"))
         classified.unpersist()
-    if wh.fingerprint("fact_inventory") != fp("fact_inventory"):
+
+    def load_inventory() -> None:
         inventory = inventory_facts(src.inventory_transactions, wh.read("dim_date"), wh.read("dim_product"),
                                     wh.read("dim_store"))
         wh.write("fact_inventory", inventory, fingerprint=fp("fact_inventory"),
                  check=table_check(wh, "fact_inventory"))
+
+    loads = {"fact_sales": load_sales, "fact_inventory": load_inventory}
+    run_concurrently({n: loads[n] for n in stale(loads)})
     return table_counts(spark, wh, STAR_TABLES)
 
 

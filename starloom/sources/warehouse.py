@@ -16,6 +16,7 @@ what makes a rerun change nothing.  Nothing is ever deleted.
 
 from __future__ import annotations
 
+import threading
 import time
 import uuid
 from collections.abc import Callable, Sequence
@@ -51,6 +52,8 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self._commits: list[Commit] | None = None
+        # Writes of different tables may run as concurrent Spark jobs; commits are serialized.
+        self._lock = threading.RLock()
 
     # ------------------------------------------------------------ registry
     @property
@@ -59,6 +62,10 @@ class Warehouse:
 
     def commits(self) -> list[Commit]:
         """All commits in order; the registry is one small row per commit."""
+        with self._lock:
+            return self._load_commits()
+
+    def _load_commits(self) -> list[Commit]:
         if self._commits is None:
             try:
                 rows = self.spark.read.parquet(self.registry_path).collect()
@@ -139,10 +146,11 @@ class Warehouse:
         return self.read(name)
 
     def _register(self, commit: Commit) -> None:
-        row = self.spark.createDataFrame([commit.__dict__], REGISTRY_SCHEMA)
-        row.coalesce(1).write.mode("append").parquet(self.registry_path)
-        if self._commits is not None:
-            self._commits.append(commit)
+        with self._lock:
+            row = self.spark.createDataFrame([commit.__dict__], REGISTRY_SCHEMA)
+            row.coalesce(1).write.mode("append").parquet(self.registry_path)
+            if self._commits is not None:
+                self._commits.append(commit)
 
     def size(self, name: str) -> tuple[int, int, int]:
         """(rows, data files, bytes) of the live version of ``name``."""
