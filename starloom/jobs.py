@@ -22,7 +22,8 @@ from .plans.calendar import calendar_dimension as _calendar
 from .plans.hierarchy import reporting_chains
 from .plans.inventory import inventory_facts, negative_stock, stock_balances
 from .plans.pipelines import (
-    QUARANTINE_TABLE, append_sales_facts, append_staged_facts, run_full_load, stage_orders, table_counts,
+    QUARANTINE_TABLE, append_sales_facts, append_staged_facts, load_dimensions, run_full_load, stage_orders,
+    table_counts,
 )
 from .plans.sales import classify_order_lines, rejected_lines
 from .plans.sales import missed_late_lines as late_lines
@@ -118,9 +119,7 @@ def sales_fact_load(spark: SparkSession, source_dir: str, root: str | None = Non
     """Append sales facts for orders not yet loaded; quarantine bad amounts."""
     src = Sources(spark, source_dir)
     wh = new_warehouse(spark, "sales_fact_load", root)
-    for name, frame in build_dimensions(spark, src).items():
-        if not wh.has(name):
-            wh.write(name, frame)
+    load_dimensions(spark, src, wh)
     return append_sales_facts(src, wh)
 
 

@@ -24,8 +24,8 @@ def _as_cols(cols) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cols]
 
 
-def number_rows(df: DataFrame, key: str, order: Sequence, buckets: Sequence,
-                start_after=0) -> DataFrame:
+def number_rows(df: DataFrame, key: str, order: Sequence, buckets: Sequence = (),
+                start_after=0, bucket_col: str | None = None) -> DataFrame:
     """Add ``key`` = ``start_after`` + rank of each row in ``order``.
 
     ``order`` must be a total order over the rows (ties give arbitrary
@@ -36,10 +36,15 @@ def number_rows(df: DataFrame, key: str, order: Sequence, buckets: Sequence,
 
     The input is shuffled once, by bucket; the per-bucket counts and the
     numbering both read that one exchange, so the input is computed once.
+    With ``bucket_col`` the input already carries its bucket in that column
+    and is already hash-partitioned by it, so no shuffle is added.
     """
     order_cols = _as_cols(order)
-    bucket = F.struct(*[c.alias(f"b{i}") for i, c in enumerate(_as_cols(buckets))])
-    bucketed = df.withColumn("_bucket", bucket).repartition("_bucket")
+    if bucket_col is not None:
+        bucketed = df.withColumnRenamed(bucket_col, "_bucket") if bucket_col != "_bucket" else df
+    else:
+        bucket = F.struct(*[c.alias(f"b{i}") for i, c in enumerate(_as_cols(buckets))])
+        bucketed = df.withColumn("_bucket", bucket).repartition("_bucket")
     counts = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
     # One row per bucket: the running total runs in one task over the buckets only.
     running = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
@@ -53,6 +58,38 @@ def number_rows(df: DataFrame, key: str, order: Sequence, buckets: Sequence,
     )
 
 
+def number_rows_in_groups(df: DataFrame, key: str, bucket_col: str, group_col: str, within: Sequence,
+                          start_after=0) -> DataFrame:
+    """:func:`number_rows` for input already hash-partitioned by (bucket, group).
+
+    The order is ``bucket_col``, then ``group_col``, then ``within``; the
+    bucket must be an order-preserving function of the group (for example a
+    range of order ids).  Rows are counted per group without a shuffle; only
+    the per-group counts (one narrow row per group) and per-bucket totals
+    move.  Each group's offset is its bucket's offset plus the running total
+    of the smaller groups in that bucket, so the input rows are never
+    shuffled again: a row's key is its group's offset plus its rank inside
+    the group.
+    """
+    per_group = df.groupBy(bucket_col, group_col).agg(F.count(F.lit(1)).alias("_n"))
+    per_bucket = per_group.groupBy(bucket_col).agg(F.sum("_n").alias("_bn"))
+    # One row per bucket: the running total runs in one task over the buckets only.
+    before_bucket = Window.orderBy(bucket_col).rowsBetween(Window.unboundedPreceding, -1)
+    bucket_offsets = per_bucket.select(bucket_col, F.coalesce(F.sum("_bn").over(before_bucket), F.lit(0))
+                                       .alias("_boff"))
+    before_group = Window.partitionBy(bucket_col).orderBy(group_col).rowsBetween(Window.unboundedPreceding, -1)
+    group_offsets = per_group.join(bucket_offsets, bucket_col).select(
+        bucket_col, group_col,
+        (F.col("_boff") + F.coalesce(F.sum("_n").over(before_group), F.lit(0))).alias("_offset"))
+    start = start_after if isinstance(start_after, Column) else F.lit(int(start_after))
+    within_group = Window.partitionBy(bucket_col, group_col).orderBy(*_as_cols(within))
+    return (
+        df.join(group_offsets, [bucket_col, group_col])
+        .withColumn(key, (start + F.col("_offset") + F.row_number().over(within_group)).cast("long"))
+        .drop("_offset")
+    )
+
+
 def id_bucket(col, bits: int = 12) -> Column:
     """Order-preserving bucket of an integer id: ``floor(id / 2**bits)``, exact for any long."""
     c = F.col(col) if isinstance(col, str) else col

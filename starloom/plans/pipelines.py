@@ -128,21 +128,19 @@ def run_concurrently(tasks: dict[str, Callable[[], object]], workers: int = 4) -
         return {name: f.result() for name, f in futures.items()}
 
 
-def run_full_load(spark: SparkSession, src: Sources, wh: Warehouse, start: dt.date = DEFAULT_START,
-                  end: dt.date = DEFAULT_END) -> DataFrame:
-    """Load calendar, dimensions, sales facts and inventory facts, in that order.
-
-    Tables already committed from the same sources and parameters are kept
-    as they are; the rest are built from the committed tables before them,
-    so a restart after a failure ends with the tables of one uninterrupted
-    run.  Rejected sales lines go to a quarantine table with their reason.
-    Returns ``table_name, row_count`` per star table.
-    """
+def _fingerprints(src: Sources, start: dt.date, end: dt.date) -> Callable[[str], str]:
     base = source_fingerprint(src, {"start": str(start), "end": str(end)})
+    return lambda name: hashlib.sha256(f"{base}:{name}".encode()).hexdigest()
 
-    def fp(name: str) -> str:
-        return hashlib.sha256(f"{base}:{name}".encode()).hexdigest()
 
+def load_dimensions(spark: SparkSession, src: Sources, wh: Warehouse, start: dt.date = DEFAULT_START,
+                    end: dt.date = DEFAULT_END, fp: Callable[[str], str] | None = None) -> None:
+    """Write the calendar and the four dimensions that are missing or stale.
+
+    Independent dimensions are written as concurrent jobs; the store
+    dimension follows the employee dimension, whose keys it resolves.
+    """
+    fp = fp or _fingerprints(src, start, end)
     builders: dict[str, Callable[[], DataFrame]] = {
         "dim_date": lambda: calendar_dimension(spark, start, end),
         "dim_product": lambda: dims.product_dimension(src),
@@ -150,16 +148,30 @@ def run_full_load(spark: SparkSession, src: Sources, wh: Warehouse, start: dt.da
         "dim_employee": lambda: dims.employee_dimension(src),
         "dim_store": lambda: dims.with_manager_keys(dims.store_versions(src), wh.read("dim_employee")),
     }
+
     def write_dimension(name: str) -> Callable[[], object]:
         return lambda: wh.write(name, builders[name](), fingerprint=fp(name), check=table_check(wh, name))
 
     def stale(names) -> list[str]:
         return [n for n in names if wh.fingerprint(n) != fp(n)]
 
-    # The store dimension resolves managers against the written employee dimension.
     run_concurrently({n: write_dimension(n) for n in stale(["dim_date", "dim_product", "dim_customer", "dim_employee"])})
     run_concurrently({n: write_dimension(n) for n in stale(["dim_store"])})
 
+
+def run_full_load(spark: SparkSession, src: Sources, wh: Warehouse, start: dt.date = DEFAULT_START,
+                  end: dt.date = DEFAULT_END) -> DataFrame:
+    """Load calendar, dimensions, sales facts and inventory facts, in that order.
+
+    Tables already committed from the same sources and parameters are kept
+    as they are; the rest are built from the committed tables before them,
+    so a restart after a failure ends with the tables of one uninterrupted
+    run.  Rejected sales lines go to a quarantine table with their reason.
+    Returns ``table_name, row_count`` per star table.
+    """
+    fp = _fingerprints(src, start, end)
+    load_dimensions(spark, src, wh, start, end, fp)
+
     def load_sales() -> None:
         classified = classify_order_lines(src.order_headers, src.order_details, wh.read("dim_date"),
                                           wh.read("dim_product"), wh.read("dim_customer"), wh.read("dim_employee"),
@@ -178,7 +190,7 @@ def run_full_load(spark: SparkSession, src: Sources, wh: Warehouse, start: dt.da
                  check=table_check(wh, "fact_inventory"))
 
     loads = {"fact_sales": load_sales, "fact_inventory": load_inventory}
-    run_concurrently({n: loads[n] for n in stale(loads)})
+    run_concurrently({n: loads[n] for n in loads if wh.fingerprint(n) != fp(n)})
     return table_counts(spark, wh, STAR_TABLES)
 
 

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from ..functions.money import dec, store_money
 from ..operators.joins import current_rows
-from ..operators.keys import id_bucket, number_rows
+from ..operators.keys import id_bucket, number_rows, number_rows_in_groups
 from .calendar import CALENDAR_SQL
 from .dimensions import DIMENSION_PARTS
 from .sqltext import with_parts
@@ -43,7 +43,9 @@ PROFIT_MARGIN = "0.3"  # profit is 30% of the discounted amount
 STAGED_PROFIT_MARGIN = "0.2"  # staged loads take a flat 20% profit on the gross amount
 
 NO_HIGH_WATER_MARK = dt.date(1900, 1, 1)
-FACT_KEY_BUCKET_BITS = 16
+# Lines are partitioned by (range of 2**10 order ids, order id): deduplication, the order
+# join and the key numbering all reuse that one partitioning.
+ORDER_BUCKET_BITS = 10
 
 
 def distinct_lines(order_details: DataFrame) -> DataFrame:
@@ -76,6 +78,10 @@ def sales_measures(unit_price, quantity, discount) -> dict:
     }
 
 
+def order_bucket() -> F.Column:
+    return id_bucket("order_id", ORDER_BUCKET_BITS)
+
+
 def classify_order_lines(order_headers: DataFrame, order_details: DataFrame, calendar: DataFrame,
                          product_dim: DataFrame, customer_dim: DataFrame, employee_dim: DataFrame,
                          store_dim: DataFrame, loaded_orders: DataFrame | None = None) -> DataFrame:
@@ -84,9 +90,17 @@ def classify_order_lines(order_headers: DataFrame, order_details: DataFrame, cal
     ``reason`` is NULL for a loadable line, else the first of
     :data:`REJECT_REASONS` that applies.  Lines of orders listed in
     ``loaded_orders`` (one ``order_id`` column) are left out entirely.
+
+    Plan shape: the product lookup runs first on the raw lines (a broadcast
+    when the current products are small, else a sort-merge join whose hot
+    products adaptive execution splits).  Lines and orders are then
+    hash-partitioned by (``_bucket``, ``order_id``), ``_bucket`` being a
+    range of order ids; the deduplication, the order join and the key
+    numbering all reuse that one partitioning, so the lines cross the
+    network once after the product lookup.
     """
     headers = distinct_headers(order_headers)
-    lines = distinct_lines(order_details)
+    lines = order_details.select(*LINE_COLUMNS)
     if loaded_orders is not None:
         done = loaded_orders.select("order_id").distinct()
         headers = headers.join(done, "order_id", "left_anti")
@@ -100,11 +114,16 @@ def classify_order_lines(order_headers: DataFrame, order_details: DataFrame, cal
         .join(current_rows(store_dim, "store_id", "store_key"), "store_id", "left")
         .select("order_id", "order_date", "date_key", "customer_key", "employee_key", "store_key",
                 F.lit(True).alias("_has_order"))
+        .withColumn("_bucket", order_bucket())
+        .repartition("_bucket", "order_id")
     )
-    joined = (
-        lines.join(orders, "order_id", "left")
-        .join(current_rows(product_dim, "product_id", "product_key"), "product_id", "left")
+    keyed_lines = (
+        lines.join(current_rows(product_dim, "product_id", "product_key"), "product_id", "left")
+        .withColumn("_bucket", order_bucket())
+        .repartition("_bucket", "order_id")
+        .distinct()
     )
+    joined = keyed_lines.join(orders, ["_bucket", "order_id"], "left")
     m = sales_measures(F.col("unit_price"), F.col("quantity"), F.col("discount"))
     bad_amount = (
         F.col("unit_price").isNull() | F.col("quantity").isNull() | F.col("discount").isNull()
@@ -125,13 +144,21 @@ def classify_order_lines(order_headers: DataFrame, order_details: DataFrame, cal
         *[v.alias(k) for k, v in m.items()],
         F.col("order_date").alias("transaction_time"),
         reason.alias("reason"),
+        "_bucket",
     )
 
 
 def key_sales_facts(facts: DataFrame, start_after=0) -> DataFrame:
-    """Number facts after ``start_after`` in (order_id, product_id, price, quantity, discount) order."""
+    """Number facts after ``start_after`` in (order_id, product_id, price, quantity, discount) order.
+
+    Facts that still carry ``_bucket`` from :func:`classify_order_lines` are
+    numbered on that partitioning without another shuffle of the lines.
+    """
     order = ["order_id", "product_id", "unit_price", "quantity", "discount"]
-    keyed = number_rows(facts, "sales_key", order, [id_bucket("order_id", FACT_KEY_BUCKET_BITS)], start_after)
+    if "_bucket" in facts.columns:
+        keyed = number_rows_in_groups(facts, "sales_key", "_bucket", "order_id", order[1:], start_after)
+    else:
+        keyed = number_rows(facts, "sales_key", order, [order_bucket()], start_after)
     return keyed.select(*FACT_SALES_COLUMNS)
 
 
@@ -146,7 +173,7 @@ def sales_facts(classified: DataFrame, start_after=0, keyed: bool = True) -> Dat
         return facts.select(F.lit(None).cast("long").alias("sales_key"),
                             *[c for c in FACT_SALES_COLUMNS if c != "sales_key"])
     return key_sales_facts(facts.select(*[c for c in FACT_SALES_COLUMNS if c != "sales_key"], "product_id",
-                                        "discount"), start_after)
+                                        "discount", "_bucket"), start_after)
 
 
 def rejected_lines(classified: DataFrame) -> DataFrame:
