@@ -25,9 +25,9 @@ from .plans.pipelines import (
     QUARANTINE_TABLE, append_sales_facts, append_staged_facts, load_dimensions, run_full_load, stage_orders,
     table_counts,
 )
-from .plans.sales import classify_order_lines, rejected_lines
+from .plans.sales import classify_order_lines
 from .plans.sales import missed_late_lines as late_lines
-from .plans.star import STAR_TABLES, Star, build_dimensions
+from .plans.star import STAR_TABLES, Star
 from .plans.upkeep import archive_before, compact_into, table_sizes, write_partitioned_facts
 from .sources.tables import Sources
 from .sources.typed_load import load_typed_sources

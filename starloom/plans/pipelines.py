@@ -128,7 +128,9 @@ def run_concurrently(tasks: dict[str, Callable[[], object]], workers: int = 4) -
         return {name: f.result() for name, f in futures.items()}
 
 
-def _fingerprints(src: Sources, start: dt.date, end: dt.date) -> Callable[[str], str]:
+def table_fingerprints(src: Sources, start: dt.date = DEFAULT_START,
+                       end: dt.date = DEFAULT_END) -> Callable[[str], str]:
+    """The fingerprint each table of a full load carries: sources, parameters and table name."""
     base = source_fingerprint(src, {"start": str(start), "end": str(end)})
     return lambda name: hashlib.sha256(f"{base}:{name}".encode()).hexdigest()
 
@@ -140,7 +142,7 @@ def load_dimensions(spark: SparkSession, src: Sources, wh: Warehouse, start: dt.
     Independent dimensions are written as concurrent jobs; the store
     dimension follows the employee dimension, whose keys it resolves.
     """
-    fp = fp or _fingerprints(src, start, end)
+    fp = fp or table_fingerprints(src, start, end)
     builders: dict[str, Callable[[], DataFrame]] = {
         "dim_date": lambda: calendar_dimension(spark, start, end),
         "dim_product": lambda: dims.product_dimension(src),
@@ -169,7 +171,7 @@ def run_full_load(spark: SparkSession, src: Sources, wh: Warehouse, start: dt.da
     run.  Rejected sales lines go to a quarantine table with their reason.
     Returns ``table_name, row_count`` per star table.
     """
-    fp = _fingerprints(src, start, end)
+    fp = table_fingerprints(src, start, end)
     load_dimensions(spark, src, wh, start, end, fp)
 
     def load_sales() -> None:

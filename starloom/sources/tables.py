@@ -116,9 +116,6 @@ SOURCES: dict[str, SourceTable] = {
 
 SOURCE_NAMES = tuple(SOURCES)
 
-# Length limits that the customers table adds for its street address.
-CUSTOMER_ADDRESS_LIMIT = 200
-
 
 def conform(df: DataFrame, table: SourceTable) -> DataFrame:
     """Project ``df`` onto the declared columns and types, in declared order."""

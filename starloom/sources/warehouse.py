@@ -101,7 +101,11 @@ class Warehouse:
         live = self.live_commits(name)
         if not live:
             raise KeyError(f"table {name} has no committed data in {self.root}")
-        frames = [self.spark.read.parquet(c.path) for c in live]
+        plain = [c.path for c in live if not c.partition_by]
+        # Unpartitioned versions and appends are one scan over all their folders, however
+        # many commits (micro-batches) there are; partitioned ones keep their directory layout.
+        frames = [self.spark.read.parquet(*plain)] if plain else []
+        frames += [self.spark.read.parquet(c.path) for c in live if c.partition_by]
         out = frames[0]
         for f in frames[1:]:
             out = out.unionByName(f)
