@@ -265,9 +265,15 @@ def append_sales_facts(src: Sources, wh: Warehouse) -> DataFrame:
                                       wh.read("dim_product"), wh.read("dim_customer"), wh.read("dim_employee"),
                                       wh.read("dim_store"), loaded_orders=existing)
     start = max_key(existing, "sales_key") if existing is not None else 0
-    wh.write(QUARANTINE_TABLE, rejected_lines(classified).where(F.col("reason") == "bad_amount"), action="append")
-    return wh.write("fact_sales", sales_facts(classified, start),
-                    action="append" if existing is not None else "replace")
+    # Classified once, read twice (quarantine and facts); spills to disk when large.
+    classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        wh.write(QUARANTINE_TABLE, rejected_lines(classified).where(F.col("reason") == "bad_amount"),
+                 action="append")
+        return wh.write("fact_sales", sales_facts(classified, start),
+                        action="append" if existing is not None else "replace")
+    finally:
+        classified.unpersist()
 
 
 def refresh_inventory_since(src: Sources, wh: Warehouse, changed_since: dt.date) -> DataFrame:

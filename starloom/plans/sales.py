@@ -24,7 +24,7 @@ from ..functions.money import dec, store_money
 from ..operators.joins import current_rows
 from ..operators.keys import id_bucket, number_rows, number_rows_in_groups
 from .calendar import CALENDAR_SQL
-from .dimensions import DIMENSION_PARTS
+from .dimensions import CUSTOMER_FEED_PARTS, DIMENSION_PARTS, PRODUCT_PARTS
 from .sqltext import with_parts
 
 FACT_SALES_COLUMNS = [
@@ -330,3 +330,30 @@ SALES_FACT_LOAD_SQL = with_parts(SALES_PARTS, "SELECT * FROM sales_facts")
 UNLOADED_SALES_LINES_SQL = with_parts(SALES_PARTS, """
 SELECT order_id, product_id, unit_price, quantity, discount, reason FROM sales_classified WHERE reason IS NOT NULL
 """)
+
+# Staged load into an empty fact table: every order is staged (the mark is 1900-01-01),
+# customers resolve through the web-shop feed dimension.
+STAGED_SALES_FACTS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY order_id, product_id, unit_price, quantity) AS BIGINT) AS sales_key,
+       date_key, product_key, customer_key, CAST(NULL AS BIGINT) AS employee_key, CAST(NULL AS BIGINT) AS store_key,
+       order_id, quantity, unit_price, CAST(0 AS DECIMAL(10,2)) AS discount_amount,
+       CAST(sales_x AS DECIMAL(10,2)) AS sales_amount, CAST(NULL AS DECIMAL(10,2)) AS cost_amount,
+       CAST(profit_x AS DECIMAL(10,2)) AS profit_amount, CAST(order_day AS TIMESTAMP) AS transaction_time
+FROM (
+  SELECT i.order_id, i.product_id, i.quantity, i.unit_price, o.order_day, d.date_key, p.product_key, c.customer_key,
+         round(CAST(i.unit_price AS DECIMAL(38,2)) * i.quantity, 2) AS sales_x,
+         round(CAST(i.unit_price AS DECIMAL(38,2)) * i.quantity * 0.2, 2) AS profit_x
+  FROM (SELECT order_id, product_id, quantity, unit_price FROM (SELECT DISTINCT * FROM order_details) AS l) AS i
+  JOIN (SELECT DISTINCT order_id, customer_id, CAST(order_date AS DATE) AS order_day, total_amount
+        FROM order_headers) AS o ON o.order_id = i.order_id
+  LEFT JOIN calendar_dimension AS d ON d.full_date = o.order_day
+  LEFT JOIN product_dimension AS p ON p.product_id = i.product_id AND p.is_current
+  LEFT JOIN customer_feed_dimension AS c ON c.customer_id = o.customer_id AND c.is_current
+) AS s
+WHERE date_key IS NOT NULL AND product_key IS NOT NULL AND customer_key IS NOT NULL
+  AND unit_price IS NOT NULL AND quantity IS NOT NULL
+  AND abs(sales_x) <= 99999999.99 AND abs(profit_x) <= 99999999.99
+"""
+STAGED_SALES_FACT_LOAD_SQL = with_parts(
+    [("calendar_dimension", CALENDAR_SQL), *PRODUCT_PARTS, *CUSTOMER_FEED_PARTS],
+    STAGED_SALES_FACTS_SQL)

@@ -15,6 +15,7 @@ CASES = {
     "product_change_list": dimensions.PRODUCT_CHANGE_LIST_SQL,
     "sales_fact_load": sales.SALES_FACT_LOAD_SQL,
     "unloaded_sales_lines": sales.UNLOADED_SALES_LINES_SQL,
+    "staged_sales_fact_load": sales.STAGED_SALES_FACT_LOAD_SQL,
     "inventory_fact_load": inventory.INVENTORY_FACT_LOAD_SQL,
     "inventory_balance": inventory.INVENTORY_BALANCE_SQL,
     "negative_stock_days": inventory.NEGATIVE_STOCK_DAYS_SQL,
