@@ -20,7 +20,7 @@ from .plans import audits, reports
 from .plans import dimensions as dims
 from .plans.calendar import calendar_dimension as _calendar
 from .plans.hierarchy import reporting_chains
-from .plans.inventory import inventory_facts, negative_stock, stock_balances
+from .plans.inventory import MONTH, inventory_facts, negative_stock, stock_balances
 from .plans.pipelines import (
     QUARANTINE_TABLE, append_sales_facts, append_staged_facts, load_dimensions, run_full_load, stage_orders,
     table_counts,
@@ -133,8 +133,8 @@ def inventory_fact_load(spark: SparkSession, source_dir: str, root: str | None =
     src = Sources(spark, source_dir)
     wh = new_warehouse(spark, "inventory_fact_load", root)
     facts = inventory_facts(src.inventory_transactions, _calendar(spark), dims.product_dimension(src),
-                            dims.store_versions(src))
-    return wh.write("fact_inventory", facts)
+                            dims.store_versions(src), with_month=True)
+    return wh.write("fact_inventory", facts, partition_by=[MONTH]).drop(MONTH)
 
 
 def inventory_balance(spark: SparkSession, source_dir: str) -> DataFrame:

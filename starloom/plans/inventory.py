@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.calendar import year_month
 from ..functions.money import store_money
 from ..operators.joins import current_rows
 from ..operators.keys import id_bucket, number_rows
@@ -27,6 +28,9 @@ from .sqltext import with_parts
 FACT_INVENTORY_COLUMNS = ["inventory_key", "date_key", "product_key", "store_key", "quantity_on_hand",
                           "quantity_received", "quantity_sold", "quantity_on_order", "stock_value"]
 GROUP = ["_day", "product_id", "store_id"]
+# The stored table is partitioned by the month of its day, so a refresh rewrites only the
+# months its movements touch.
+MONTH = "year_month"
 
 
 def distinct_movements(txns: DataFrame) -> DataFrame:
@@ -63,6 +67,7 @@ def daily_inventory_rows(daily: DataFrame, calendar: DataFrame, product_dim: Dat
     )
     return rows.select(
         *GROUP, "date_key", "product_key", "store_key",
+        year_month("_day").alias(MONTH),
         F.col("_net").cast("int").alias("quantity_on_hand"),
         F.col("_in").cast("int").alias("quantity_received"),
         F.col("_out").cast("int").alias("quantity_sold"),
@@ -71,26 +76,34 @@ def daily_inventory_rows(daily: DataFrame, calendar: DataFrame, product_dim: Dat
     )
 
 
+def _columns(df: DataFrame) -> list[str]:
+    return FACT_INVENTORY_COLUMNS + ([MONTH] if MONTH in df.columns else [])
+
+
 def key_inventory_facts(rows: DataFrame, start_after=0) -> DataFrame:
     keyed = number_rows(rows, "inventory_key", ["date_key", "product_key", "store_key"],
                         ["date_key", id_bucket("product_key")], start_after)
-    return keyed.select(*FACT_INVENTORY_COLUMNS)
+    return keyed.select(*_columns(rows))
 
 
 def inventory_facts(txns: DataFrame, calendar: DataFrame, product_dim: DataFrame, store_dim: DataFrame,
-                    start_after=0) -> DataFrame:
+                    start_after=0, with_month: bool = False) -> DataFrame:
+    """Daily inventory facts; ``with_month`` keeps the ``year_month`` layout column."""
     daily = daily_movements(distinct_movements(txns))
-    return key_inventory_facts(daily_inventory_rows(daily, calendar, product_dim, store_dim), start_after)
+    facts = key_inventory_facts(daily_inventory_rows(daily, calendar, product_dim, store_dim), start_after)
+    return facts if with_month else facts.drop(MONTH)
 
 
 def refresh_inventory(existing: DataFrame, txns: DataFrame, changed_movements: DataFrame, calendar: DataFrame,
                       product_dim: DataFrame, store_dim: DataFrame, start_after: int) -> DataFrame:
-    """Recompute only the days touched by ``changed_movements`` and keep the rest.
+    """The new content of every month touched by ``changed_movements``.
 
     Every (day, product, store) group with a changed movement is recomputed
-    from all movements and replaces its old row; a recomputed group keeps
-    the old row's ``inventory_key`` and a new group is keyed after
-    ``start_after``.  Other rows are returned untouched, keys included.
+    from all movements and replaces its old row, keeping the old row's
+    ``inventory_key``; a new group is keyed after ``start_after``.  The
+    result holds every row of the touched months (untouched rows unchanged,
+    keys included) and nothing else, ready to replace those partitions of a
+    table partitioned by ``year_month``.
     """
     touched = (
         changed_movements.where(F.col("transaction_date").isNotNull())
@@ -107,19 +120,23 @@ def refresh_inventory(existing: DataFrame, txns: DataFrame, changed_movements: D
 
 
 def replace_rows(existing: DataFrame | None, recomputed: DataFrame, start_after: int) -> DataFrame:
-    """Upsert recomputed (day, product, store) rows into an inventory fact table.
+    """Upsert recomputed (day, product, store) rows into the months they fall in.
 
     A recomputed row replaces the row with the same three keys and keeps its
-    ``inventory_key``; a new row is keyed after ``start_after``; every other
-    row is returned untouched.
+    ``inventory_key``; a new row is keyed after ``start_after``.  Returns the
+    full new content of the touched months only.  The touched months are
+    one value each, so they are listed on the driver and reach the scan of
+    ``existing`` as a partition filter.
     """
     if existing is None:
         return key_inventory_facts(recomputed, start_after)
+    months = [r[0] for r in recomputed.select(MONTH).distinct().collect()]
+    current = existing.where(F.col(MONTH).isin(months))
     triple = ["date_key", "product_key", "store_key"]
-    old_keys = existing.select(*triple, "inventory_key")
-    carried = recomputed.join(old_keys, triple, "left")
-    kept = existing.join(recomputed.select(*triple), triple, "left_anti").select(*FACT_INVENTORY_COLUMNS)
-    reused = carried.where(F.col("inventory_key").isNotNull()).select(*FACT_INVENTORY_COLUMNS)
+    cols = FACT_INVENTORY_COLUMNS + [MONTH]
+    carried = recomputed.join(current.select(*triple, "inventory_key"), triple, "left")
+    kept = current.join(recomputed.select(*triple), triple, "left_anti").select(*cols)
+    reused = carried.where(F.col("inventory_key").isNotNull()).select(*cols)
     fresh = key_inventory_facts(carried.where(F.col("inventory_key").isNull()).drop("inventory_key"), start_after)
     return kept.unionByName(reused).unionByName(fresh)
 

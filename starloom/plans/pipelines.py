@@ -30,7 +30,7 @@ from ..sources.tables import SOURCE_NAMES, Sources
 from ..sources.warehouse import CheckFailed, Warehouse
 from . import dimensions as dims
 from .calendar import DEFAULT_END, DEFAULT_START, calendar_dimension
-from .inventory import inventory_facts, refresh_inventory
+from .inventory import MONTH, inventory_facts, refresh_inventory
 from .sales import (
     classify_order_lines, classify_staged_lines, extract_orders_since, high_water_mark, rejected_lines, sales_facts,
     staged_sales_facts,
@@ -187,8 +187,8 @@ def run_full_load(spark: SparkSession, src: Sources, wh: Warehouse, start: dt.da
 
     def load_inventory() -> None:
         inventory = inventory_facts(src.inventory_transactions, wh.read("dim_date"), wh.read("dim_product"),
-                                    wh.read("dim_store"))
-        wh.write("fact_inventory", inventory, fingerprint=fp("fact_inventory"),
+                                    wh.read("dim_store"), with_month=True)
+        wh.write("fact_inventory", inventory, fingerprint=fp("fact_inventory"), partition_by=[MONTH],
                  check=table_check(wh, "fact_inventory"))
 
     loads = {"fact_sales": load_sales, "fact_inventory": load_inventory}
@@ -279,16 +279,16 @@ def append_sales_facts(src: Sources, wh: Warehouse) -> DataFrame:
 def refresh_inventory_since(src: Sources, wh: Warehouse, changed_since: dt.date) -> DataFrame:
     """Recompute the inventory days touched by movements entered on or after ``changed_since``.
 
-    Untouched rows keep their values and keys; recomputed rows keep their
-    keys; the table is committed as a new version.  A rerun recomputes the
-    same rows to the same values.
+    Only the months those days fall in are rewritten (a partition-level
+    commit); untouched rows keep their values and keys, recomputed rows keep
+    their keys.  A rerun recomputes the same rows to the same values.
     """
     existing = wh.read("fact_inventory")
     txns = src.inventory_transactions
     changed = txns.where(F.col("created_at") >= F.lit(dt.datetime.combine(changed_since, dt.time())))
     refreshed = refresh_inventory(existing, txns, changed, wh.read("dim_date"), wh.read("dim_product"),
                                   wh.read("dim_store"), max_key(existing, "inventory_key"))
-    return wh.write("fact_inventory", refreshed, check=table_check(wh, "fact_inventory"))
+    return wh.write("fact_inventory", refreshed, action="replace_partitions", partition_by=[MONTH])
 
 
 # ---------------------------------------------------------------- seeding

@@ -6,7 +6,8 @@ reads destroys it.  So every write goes to a fresh directory
 (and the table's checks have passed) is one row appended to the registry
 ``<root>/_registry``, itself a small Parquet table.  Readers resolve a table
 through the registry: its latest ``replace`` commit plus any later
-``append`` commits.  A write that stopped part-way never reaches the
+``append`` commits, minus the partitions that a later
+``replace_partitions`` commit rewrote.  A write that stopped part-way never reaches the
 registry, so readers never see it and a restarted load simply writes again.
 
 Each commit records a ``fingerprint`` of the inputs it was built from; a
@@ -27,7 +28,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 REGISTRY_SCHEMA = ("table_name string, commit_id string, action string, path string, row_count bigint, "
-                   "fingerprint string, partition_by string")
+                   "fingerprint string, partition_by string, partitions string")
+ACTIONS = ("replace", "append", "replace_partitions")
 
 
 class CheckFailed(RuntimeError):
@@ -43,6 +45,7 @@ class Commit:
     row_count: int
     fingerprint: str
     partition_by: str
+    partitions: str = ""
 
 
 class Warehouse:
@@ -68,14 +71,15 @@ class Warehouse:
     def _load_commits(self) -> list[Commit]:
         if self._commits is None:
             try:
-                rows = self.spark.read.parquet(self.registry_path).collect()
+                rows = self.spark.read.option("mergeSchema", "true").parquet(self.registry_path).collect()
             except AnalysisException:
                 rows = []
-            self._commits = sorted((Commit(**r.asDict()) for r in rows), key=lambda c: c.commit_id)
+            commits = [Commit(**{**r.asDict(), "partitions": r.asDict().get("partitions") or ""}) for r in rows]
+            self._commits = sorted(commits, key=lambda c: c.commit_id)
         return list(self._commits)
 
     def live_commits(self, name: str) -> list[Commit]:
-        """The latest ``replace`` of ``name`` and the appends after it."""
+        """The latest ``replace`` of ``name`` and the appends and partition rewrites after it."""
         mine = [c for c in self.commits() if c.table_name == name]
         last = max((i for i, c in enumerate(mine) if c.action == "replace"), default=None)
         return [] if last is None else mine[last:]
@@ -88,7 +92,10 @@ class Warehouse:
         return live[0].fingerprint if live else None
 
     def row_count(self, name: str) -> int:
-        return sum(c.row_count for c in self.live_commits(name))
+        live = self.live_commits(name)
+        if any(c.action == "replace_partitions" for c in live):
+            return self.read(name).count()
+        return sum(c.row_count for c in live)
 
     def tables(self) -> list[str]:
         return sorted({c.table_name for c in self.commits() if self.has(c.table_name)})
@@ -103,9 +110,18 @@ class Warehouse:
             raise KeyError(f"table {name} has no committed data in {self.root}")
         plain = [c.path for c in live if not c.partition_by]
         # Unpartitioned versions and appends are one scan over all their folders, however
-        # many commits (micro-batches) there are; partitioned ones keep their directory layout.
+        # many commits (micro-batches) there are; partitioned ones keep their directory layout,
+        # and each drops the partitions that a later commit rewrote.
         frames = [self.spark.read.parquet(*plain)] if plain else []
-        frames += [self.spark.read.parquet(c.path) for c in live if c.partition_by]
+        for i, c in enumerate(live):
+            if not c.partition_by:
+                continue
+            frame = self.spark.read.parquet(c.path)
+            rewritten = sorted({v for later in live[i + 1:] if later.action == "replace_partitions"
+                                for v in later.partitions.split("\x1f") if later.partitions})
+            if rewritten:
+                frame = frame.where(~F.col(c.partition_by).isin(rewritten))
+            frames.append(frame)
         out = frames[0]
         for f in frames[1:]:
             out = out.unionByName(f)
@@ -121,16 +137,21 @@ class Warehouse:
               check: Callable[[DataFrame], int] | None = None) -> DataFrame:
         """Write ``df`` as a new version (or an append) of ``name`` and commit it.
 
+        ``action`` is ``replace`` (a new version), ``append`` (rows added) or
+        ``replace_partitions`` (``df`` holds the full new content of every
+        partition it touches; other partitions stay as they are).
         ``partition_by`` lays the table out in directories; ``sort_within``
         clusters rows inside each file; ``files`` sets the number of output
         tasks for a compacted layout.  ``check`` receives the written rows,
         returns their count, and raises :class:`CheckFailed` to abandon the
         write.  Returns the committed table read back.
         """
-        if action not in ("replace", "append"):
+        if action not in ACTIONS:
             raise ValueError(action)
-        if action == "append" and not self.has(name):
+        if action != "replace" and not self.has(name):
             action = "replace"
+        if action == "replace_partitions" and len(partition_by) != 1:
+            raise ValueError("replace_partitions needs exactly one partition column")
         commit_id = f"{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
         path = f"{self.root}/{name}/{commit_id}"
         out = df
@@ -146,7 +167,12 @@ class Warehouse:
         writer.parquet(path)
         written = self.spark.read.parquet(path)
         count = check(written) if check is not None else written.count()
-        self._register(Commit(name, commit_id, action, path, count, fingerprint, ",".join(partition_by)))
+        partitions = ""
+        if action == "replace_partitions":
+            # One value per rewritten partition: bounded by the table's partition count.
+            values = [str(r[0]) for r in written.select(partition_by[0]).distinct().collect()]
+            partitions = "\x1f".join(sorted(values))
+        self._register(Commit(name, commit_id, action, path, count, fingerprint, ",".join(partition_by), partitions))
         return self.read(name)
 
     def _register(self, commit: Commit) -> None:

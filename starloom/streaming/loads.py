@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ..operators.scd2 import merge_snapshot, replay_history
 from ..plans.dimensions import PRODUCT, product_snapshots
-from ..plans.inventory import daily_inventory_rows, replace_rows
+from ..plans.inventory import MONTH, daily_inventory_rows, replace_rows
 from ..plans.sales import LINE_COLUMNS, classify_order_lines, rejected_lines, sales_facts
 from ..sources.tables import SOURCES
 from ..sources.warehouse import Warehouse
@@ -147,7 +147,9 @@ def upsert_inventory_batch(batch: DataFrame, batch_id: int, dimensions: dict[str
     rows = daily_inventory_rows(batch, dimensions["dim_date"], dimensions["dim_product"], dimensions["dim_store"])
     existing = wh.read_or("fact_inventory")
     start = 0 if existing is None else int(existing.agg(F.max("inventory_key")).first()[0] or 0)
-    wh.write("fact_inventory", replace_rows(existing, rows, start), fingerprint=tag)
+    # Only the months this batch touches are rewritten.
+    wh.write("fact_inventory", replace_rows(existing, rows, start), action="replace_partitions",
+             partition_by=[MONTH], fingerprint=tag)
 
 
 def run_daily_inventory(spark: SparkSession, folder: str, dimensions: dict[str, DataFrame], wh: Warehouse,
@@ -156,4 +158,4 @@ def run_daily_inventory(spark: SparkSession, folder: str, dimensions: dict[str,
     totals = daily_totals(read_stream(spark, "inventory_transactions", folder, files_per_batch))
     _run(totals.writeStream.outputMode("update")
          .foreachBatch(lambda batch, i: upsert_inventory_batch(batch, i, dimensions, wh)), checkpoint)
-    return wh.read("fact_inventory")
+    return wh.read("fact_inventory").drop(MONTH)

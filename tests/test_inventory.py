@@ -53,12 +53,25 @@ def test_refresh_replaces_touched_days_and_keeps_keys(spark):
     late = _txns(spark, [(3, "OUT", 1, 2), (4, "IN", 5, 9)])
     everything = early.unionByName(late)
     calendar, products, stores = _dims(spark)
-    before = inventory_facts(early, calendar, products, stores)
+    before = inventory_facts(early, calendar, products, stores, with_month=True)
     keys_before = {r.date_key: r.inventory_key for r in before.collect()}
     after = refresh_inventory(before, everything, late, calendar, products, stores, start_after=max(keys_before.values()))
     rows = {r.date_key: r for r in after.collect()}
     assert {d: r.quantity_on_hand for d, r in rows.items()} == {1: 10, 2: -4, 9: 5}
     assert rows[1].inventory_key == keys_before[1] and rows[2].inventory_key == keys_before[2]
     assert rows[9].inventory_key > max(keys_before.values())
+    assert {r.year_month for r in rows.values()} == {"2023-01"}
     full = {r.date_key: r.quantity_on_hand for r in inventory_facts(everything, calendar, products, stores).collect()}
     assert full == {d: r.quantity_on_hand for d, r in rows.items()}
+
+
+def test_refresh_returns_only_the_touched_months(spark):
+    t = dt.datetime
+    calendar, products, stores = _dims(spark)
+    calendar = calendar_dimension(spark, dt.date(2023, 1, 1), dt.date(2023, 3, 31))
+    early = spark.createDataFrame([(1, 1, 1, "IN", 10, t(2023, 1, 5), None, t(2023, 1, 5)),
+                                   (2, 1, 1, "IN", 4, t(2023, 3, 5), None, t(2023, 3, 5))], TXN)
+    late = spark.createDataFrame([(3, 1, 1, "OUT", 1, t(2023, 1, 5), None, t(2023, 4, 1))], TXN)
+    before = inventory_facts(early, calendar, products, stores, with_month=True)
+    after = refresh_inventory(before, early.unionByName(late), late, calendar, products, stores, start_after=2)
+    assert [(r.year_month, r.quantity_on_hand) for r in after.collect()] == [("2023-01", 9)]
