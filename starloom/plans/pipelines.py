@@ -17,7 +17,8 @@ import hashlib
 import json
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
+from functools import lru_cache, reduce
+from pathlib import Path
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -128,10 +129,21 @@ def run_concurrently(tasks: dict[str, Callable[[], object]], workers: int = 4) -
         return {name: f.result() for name, f in futures.items()}
 
 
+@lru_cache(maxsize=1)
+def engine_version() -> str:
+    """Hash of the engine's own source files: a changed load rule invalidates loaded tables."""
+    root = Path(__file__).resolve().parents[1]
+    digest = hashlib.sha256()
+    for path in sorted(root.rglob("*.py")):
+        digest.update(path.relative_to(root).as_posix().encode())
+        digest.update(path.read_bytes())
+    return digest.hexdigest()[:16]
+
+
 def table_fingerprints(src: Sources, start: dt.date = DEFAULT_START,
                        end: dt.date = DEFAULT_END) -> Callable[[str], str]:
-    """The fingerprint each table of a full load carries: sources, parameters and table name."""
-    base = source_fingerprint(src, {"start": str(start), "end": str(end)})
+    """The fingerprint each table of a full load carries: sources, parameters, engine and table name."""
+    base = source_fingerprint(src, {"start": str(start), "end": str(end), "engine": engine_version()})
     return lambda name: hashlib.sha256(f"{base}:{name}".encode()).hexdigest()
 
 
