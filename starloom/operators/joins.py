@@ -1,14 +1,18 @@
 """Join helpers for star lookups.
 
-Spark's own size estimate (``autoBroadcastJoinThreshold``) and adaptive
-execution already turn small, measured sides into broadcast joins and
-split skewed sort-merge partitions.  An explicit broadcast hint is only
-placed behind a row count checked here, so the hinted side has a proven
-bound; beyond it the join stays a shuffle join.
+A lookup side is broadcast only behind a row count checked here, so the
+hinted side has a proven bound.  Beyond that bound the join splits its hot
+keys: keys holding at least ``hot_share`` of the probe rows (so at most
+``1 / hot_share`` keys) join against a broadcast of just their lookup rows,
+and the remaining keys take an ordinary shuffle join, where no partition
+can hold more than ``hot_share`` of the rows for one key.  Adaptive
+execution can still split what is left.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,3 +33,31 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Da
 def current_rows(dimension: DataFrame, business_key: str, surrogate_key: str, *extra: str) -> DataFrame:
     """The current version of each business key: the lookup a fact load uses."""
     return dimension.where(F.col("is_current")).select(business_key, surrogate_key, *extra)
+
+
+HOT_SHARE = 0.01  # a key with at least 1% of the probe rows is joined apart
+
+
+def lookup_join(probe: DataFrame, lookup: DataFrame, key: str, how: str = "left",
+                max_rows: int = BROADCAST_ROW_LIMIT, hot_share: float = HOT_SHARE) -> DataFrame:
+    """Join ``probe`` to ``lookup`` (one row per ``key``) without a hot partition.
+
+    A lookup of at most ``max_rows`` rows is broadcast.  A larger one is
+    joined in two parts: probe rows of hot keys against a broadcast of those
+    keys' lookup rows, the rest by a shuffle join.  Finding the hot keys is
+    one aggregation over the probe side's key column with partial
+    aggregation; at most ``1 / hot_share`` keys reach the driver.
+    """
+    if lookup.limit(max_rows + 1).count() <= max_rows:
+        return probe.join(F.broadcast(lookup), key, how)
+    counts = probe.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    total = counts.agg(F.sum("_n")).first()[0] or 0
+    # A key is hot from ceil(total * hot_share) rows on, so at most 1 / hot_share keys qualify.
+    threshold = max(1, math.ceil(total * hot_share))
+    hot = [r[0] for r in counts.where(F.col("_n") >= F.lit(threshold)).select(key).collect()]
+    if not hot:
+        return probe.join(lookup, key, how)
+    is_hot = F.col(key).isin(hot)
+    hot_rows = probe.where(is_hot).join(F.broadcast(lookup.where(is_hot)), key, how)
+    cold_rows = probe.where(~is_hot | F.col(key).isNull()).join(lookup, key, how)
+    return cold_rows.unionByName(hot_rows)

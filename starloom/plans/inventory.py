@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ..functions.calendar import year_month
 from ..functions.money import store_money
-from ..operators.joins import current_rows
+from ..operators.joins import current_rows, lookup_join
 from ..operators.keys import id_bucket, number_rows
 from .calendar import CALENDAR_SQL
 from .dimensions import PRODUCT_PARTS, STORE_PARTS
@@ -60,11 +60,10 @@ def daily_inventory_rows(daily: DataFrame, calendar: DataFrame, product_dim: Dat
     Days outside the calendar and products or stores without a current row
     drop out (inner lookups).
     """
-    rows = (
-        daily.join(calendar_lookup(calendar), "_day", "inner")
-        .join(current_rows(product_dim, "product_id", "product_key", "unit_price"), "product_id", "inner")
-        .join(current_rows(store_dim, "store_id", "store_key"), "store_id", "inner")
-    )
+    rows = daily.join(calendar_lookup(calendar), "_day", "inner")
+    rows = lookup_join(rows, current_rows(product_dim, "product_id", "product_key", "unit_price"), "product_id",
+                       "inner")
+    rows = lookup_join(rows, current_rows(store_dim, "store_id", "store_key"), "store_id", "inner")
     return rows.select(
         *GROUP, "date_key", "product_key", "store_key",
         year_month("_day").alias(MONTH),

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.money import dec, store_money
-from ..operators.joins import current_rows
+from ..operators.joins import current_rows, lookup_join
 from ..operators.keys import id_bucket, number_rows, number_rows_in_groups
 from .calendar import CALENDAR_SQL
 from .dimensions import CUSTOMER_FEED_PARTS, DIMENSION_PARTS, PRODUCT_PARTS
@@ -92,8 +92,9 @@ def classify_order_lines(order_headers: DataFrame, order_details: DataFrame, cal
     ``loaded_orders`` (one ``order_id`` column) are left out entirely.
 
     Plan shape: the product lookup runs first on the raw lines (a broadcast
-    when the current products are small, else a sort-merge join whose hot
-    products adaptive execution splits).  Lines and orders are then
+    when the current products are few, else a join that sets hot products
+    apart, see :func:`starloom.operators.joins.lookup_join`); customers,
+    employees and stores are looked up the same way on the orders.  Lines and orders are then
     hash-partitioned by (``_bucket``, ``order_id``), ``_bucket`` being a
     range of order ids; the deduplication, the order join and the key
     numbering all reuse that one partitioning, so the lines cross the
@@ -106,19 +107,18 @@ def classify_order_lines(order_headers: DataFrame, order_details: DataFrame, cal
         headers = headers.join(done, "order_id", "left_anti")
         lines = lines.join(done, "order_id", "left_anti")
 
+    orders = headers.withColumn("_day", F.to_date("order_date")).join(calendar_lookup(calendar), "_day", "left")
+    orders = lookup_join(orders, current_rows(customer_dim, "customer_id", "customer_key"), "customer_id")
+    orders = lookup_join(orders, current_rows(employee_dim, "employee_id", "employee_key"), "employee_id")
+    orders = lookup_join(orders, current_rows(store_dim, "store_id", "store_key"), "store_id")
     orders = (
-        headers.withColumn("_day", F.to_date("order_date"))
-        .join(calendar_lookup(calendar), "_day", "left")
-        .join(current_rows(customer_dim, "customer_id", "customer_key"), "customer_id", "left")
-        .join(current_rows(employee_dim, "employee_id", "employee_key"), "employee_id", "left")
-        .join(current_rows(store_dim, "store_id", "store_key"), "store_id", "left")
-        .select("order_id", "order_date", "date_key", "customer_key", "employee_key", "store_key",
-                F.lit(True).alias("_has_order"))
+        orders.select("order_id", "order_date", "date_key", "customer_key", "employee_key", "store_key",
+                      F.lit(True).alias("_has_order"))
         .withColumn("_bucket", order_bucket())
         .repartition("_bucket", "order_id")
     )
     keyed_lines = (
-        lines.join(current_rows(product_dim, "product_id", "product_key"), "product_id", "left")
+        lookup_join(lines, current_rows(product_dim, "product_id", "product_key"), "product_id")
         .withColumn("_bucket", order_bucket())
         .repartition("_bucket", "order_id")
         .distinct()

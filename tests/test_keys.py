@@ -23,3 +23,18 @@ def test_number_rows_does_not_depend_on_partitions(spark):
     a = number_rows(df.repartition(1), "k", ["g", "id"], ["g", id_bucket("id", 6)])
     b = number_rows(df.repartition(13), "k", ["g", "id"], ["g", id_bucket("id", 6)])
     assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
+
+
+def test_lookup_join_sets_hot_keys_apart_and_keeps_every_row(spark):
+    from starloom.operators.joins import lookup_join
+
+    probe = spark.range(0, 20000).select(
+        F.when(F.col("id") % 3 == 0, F.lit(1)).when(F.col("id") % 101 == 0, F.lit(None))
+        .otherwise(F.col("id") % 500).cast("long").alias("k"), F.col("id"))
+    lookup = spark.range(0, 400).select(F.col("id").alias("k"), (F.col("id") * 10).alias("v"))
+    split = lookup_join(probe, lookup, "k", max_rows=10)
+    plain = probe.join(lookup, "k", "left")
+    assert sorted(map(tuple, split.select("id", "k", "v").collect())) == \
+        sorted(map(tuple, plain.select("id", "k", "v").collect()))
+    plan = split._jdf.queryExecution().executedPlan().toString()
+    assert "Union" in plan and "BroadcastHashJoin" in plan
