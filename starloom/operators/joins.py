@@ -20,16 +20,6 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 2_000_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Hint ``df`` for broadcast if it has at most ``max_rows`` rows.
-
-    Counting is one job; call it on small, already-narrow frames (a lookup
-    of key columns), never on a fact.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def current_rows(dimension: DataFrame, business_key: str, surrogate_key: str, *extra: str) -> DataFrame:
     """The current version of each business key: the lookup a fact load uses."""
     return dimension.where(F.col("is_current")).select(business_key, surrogate_key, *extra)

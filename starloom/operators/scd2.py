@@ -121,11 +121,6 @@ def change_list(dimension: DataFrame, spec: Scd2Spec) -> DataFrame:
     return paired.where(F.col("version") > 1)
 
 
-def empty_dimension(like: DataFrame, spec: Scd2Spec) -> DataFrame:
-    """An empty dimension with the schema of ``like`` (a dimension frame)."""
-    return like.select(*spec.columns).limit(0)
-
-
 def new_members(dimension: DataFrame, snapshot: DataFrame, spec: Scd2Spec, as_of: dt.date) -> DataFrame:
     """Snapshot rows whose key has no current row: they open a version.
 

@@ -115,3 +115,26 @@ def test_store_versions_point_at_the_manager_version_of_their_start(spark, tiny_
         if s.manager_key is not None:
             e = by_key[s.manager_key]
             assert e.effective_date <= s.effective_date <= e.expiry_date
+
+
+def test_star_views_answer_sql(spark, tiny_dir):
+    star = jobs._star(spark, tiny_dir)
+    star.register_views()
+    by_sql = spark.sql(
+        "SELECT d.month_name, p.category_name, CAST(sum(f.sales_amount) AS DECIMAL(20,2)) AS total_sales "
+        "FROM fact_sales f JOIN dim_date d USING (date_key) JOIN dim_product p USING (product_key) "
+        "GROUP BY d.month_name, p.category_name")
+    assert sorted(map(tuple, by_sql.collect())) == sorted(map(tuple, jobs.sales_by_category_month(spark, tiny_dir).collect()))
+
+
+def test_compacting_a_table_keeps_rows_in_fewer_files(spark, tiny_dir, fresh_dir):
+    from starloom.plans.upkeep import compact
+
+    wh = Warehouse(spark, fresh_dir)
+    lines = Sources(spark, tiny_dir).order_details
+    wh.write("order_details", lines.repartition(6))
+    before = sorted(map(tuple, wh.read("order_details").collect()), key=repr)
+    assert len(wh.read("order_details").inputFiles()) == 6
+    compacted = compact(wh, "order_details")
+    assert len(compacted.inputFiles()) == 1
+    assert sorted(map(tuple, compacted.collect()), key=repr) == before
