@@ -307,7 +307,7 @@ def archive_old_facts(spark: SparkSession, source_dir: str, root: str | None = N
     star = _star(spark, source_dir)
     wh = new_warehouse(spark, "archive", root)
     if not wh.has("fact_sales"):
-        wh.write("fact_sales", star.fact_sales)
+        write_partitioned_facts(wh, "fact_sales", star.fact_sales, star.dim_date)
     return archive_before(wh, "fact_sales", "fact_sales_archive", star.dim_date, cutoff)
 
 

@@ -63,21 +63,35 @@ def compact(wh: Warehouse, name: str, target_bytes: int = TARGET_FILE_BYTES) ->
 def archive_before(wh: Warehouse, fact: str, archive: str, calendar: DataFrame, cutoff: dt.date) -> DataFrame:
     """Move facts dated before ``cutoff`` into ``archive`` and keep the rest active.
 
-    The archive is written first; the active table is then replaced by its
-    complement.  Facts already archived are never archived twice, so a rerun
-    moves nothing.  Returns the archive.
+    The archive is written first.  When the fact table is partitioned by
+    ``year_month``, months wholly before the cutoff are dropped from it by one
+    partition commit and only the month the cutoff falls in is rewritten;
+    otherwise the active table is replaced by its complement.  Facts already
+    archived are never archived twice, so a rerun moves nothing.  Returns the
+    archive, in fact columns.
     """
     dates = F.broadcast(calendar.select("date_key", "full_date"))
     active = wh.read(fact)
+    columns = [c for c in active.columns if c != "year_month"]
     old = active.join(dates, "date_key").where(F.col("full_date") < F.lit(cutoff)).select(*active.columns)
     if old.limit(1).count() == 0:
-        return wh.read(archive) if wh.has(archive) else old
+        return wh.read(archive).select(*columns) if wh.has(archive) else old.select(*columns)
     already = wh.read(archive) if wh.has(archive) else None
     moved = old if already is None else old.join(already.select("sales_key"), "sales_key", "left_anti")
-    archived = wh.write(archive, moved, action="append" if already is not None else "replace")
-    remaining = active.join(archived.select("sales_key"), "sales_key", "left_anti")
-    wh.write(fact, remaining)
-    return wh.read(archive)
+    archived = wh.write(archive, moved.select(*columns), action="append" if already is not None else "replace")
+    if "year_month" in active.columns:
+        cut_month = cutoff.strftime("%Y-%m")
+        # One value per month: bounded by the calendar.
+        months = [r[0] for r in old.select("year_month").distinct().collect()]
+        wh.drop_partitions(fact, "year_month", [m for m in months if m < cut_month])
+        if cut_month in months:
+            boundary = wh.read(fact).where(F.col("year_month") == cut_month)
+            remaining = boundary.join(archived.select("sales_key"), "sales_key", "left_anti")
+            wh.write(fact, remaining.select(*active.columns), action="replace_partitions", partition_by=["year_month"])
+    else:
+        remaining = active.join(archived.select("sales_key"), "sales_key", "left_anti")
+        wh.write(fact, remaining)
+    return wh.read(archive).select(*columns)
 
 
 def table_sizes(wh: Warehouse, names) -> DataFrame:

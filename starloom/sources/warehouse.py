@@ -7,7 +7,7 @@ reads destroys it.  So every write goes to a fresh directory
 ``<root>/_registry``, itself a small Parquet table.  Readers resolve a table
 through the registry: its latest ``replace`` commit plus any later
 ``append`` commits, minus the partitions that a later
-``replace_partitions`` commit rewrote.  A write that stopped part-way never reaches the
+``replace_partitions`` commit rewrote or a ``drop_partitions`` commit removed.  A write that stopped part-way never reaches the
 registry, so readers never see it and a restarted load simply writes again.
 
 Each commit records a ``fingerprint`` of the inputs it was built from; a
@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 REGISTRY_SCHEMA = ("table_name string, commit_id string, action string, path string, row_count bigint, "
                    "fingerprint string, partition_by string, partitions string")
 ACTIONS = ("replace", "append", "replace_partitions")
+PARTITION_ACTIONS = ("replace_partitions", "drop_partitions")
 
 
 class CheckFailed(RuntimeError):
@@ -93,7 +94,7 @@ class Warehouse:
 
     def row_count(self, name: str) -> int:
         live = self.live_commits(name)
-        if any(c.action == "replace_partitions" for c in live):
+        if any(c.action in PARTITION_ACTIONS for c in live):
             return self.read(name).count()
         return sum(c.row_count for c in live)
 
@@ -108,16 +109,16 @@ class Warehouse:
         live = self.live_commits(name)
         if not live:
             raise KeyError(f"table {name} has no committed data in {self.root}")
-        plain = [c.path for c in live if not c.partition_by]
+        plain = [c.path for c in live if not c.partition_by and c.path]
         # Unpartitioned versions and appends are one scan over all their folders, however
         # many commits (micro-batches) there are; partitioned ones keep their directory layout,
         # and each drops the partitions that a later commit rewrote.
         frames = [self.spark.read.parquet(*plain)] if plain else []
         for i, c in enumerate(live):
-            if not c.partition_by:
+            if not c.partition_by or not c.path:
                 continue
             frame = self.spark.read.parquet(c.path)
-            rewritten = sorted({v for later in live[i + 1:] if later.action == "replace_partitions"
+            rewritten = sorted({v for later in live[i + 1:] if later.action in PARTITION_ACTIONS
                                 for v in later.partitions.split("\x1f") if later.partitions})
             if rewritten:
                 frame = frame.where(~F.col(c.partition_by).isin(rewritten))
@@ -175,6 +176,15 @@ class Warehouse:
         self._register(Commit(name, commit_id, action, path, count, fingerprint, ",".join(partition_by), partitions))
         return self.read(name)
 
+    def drop_partitions(self, name: str, column: str, values, fingerprint: str = "") -> DataFrame:
+        """Remove whole partitions of a partitioned table with one commit (no data is rewritten)."""
+        values = sorted({str(v) for v in values})
+        if not values:
+            return self.read(name)
+        commit_id = f"{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
+        self._register(Commit(name, commit_id, "drop_partitions", "", 0, fingerprint, column, "\x1f".join(values)))
+        return self.read(name)
+
     def _register(self, commit: Commit) -> None:
         with self._lock:
             row = self.spark.createDataFrame([commit.__dict__], REGISTRY_SCHEMA)

@@ -138,3 +138,21 @@ def test_compacting_a_table_keeps_rows_in_fewer_files(spark, tiny_dir, fresh_dir
     compacted = compact(wh, "order_details")
     assert len(compacted.inputFiles()) == 1
     assert sorted(map(tuple, compacted.collect()), key=repr) == before
+
+
+def test_archive_drops_whole_months_of_a_partitioned_table(spark, tiny_dir, fresh_dir):
+    star = jobs._star(spark, tiny_dir)
+    wh = Warehouse(spark, fresh_dir)
+    write_partitioned_facts(wh, "fact_sales", star.fact_sales, star.dim_date)
+    everything = sorted(tuple(r) for r in star.fact_sales.collect())
+    cutoff = dt.date(2021, 3, 15)
+    archived = archive_before(wh, "fact_sales", "fact_sales_archive", star.dim_date, cutoff)
+    remaining = wh.read("fact_sales")
+    dates = {r.date_key: r.full_date for r in star.dim_date.collect()}
+    assert all(dates[r.date_key] < cutoff for r in archived.collect())
+    assert all(dates[r.date_key] >= cutoff for r in remaining.collect())
+    combined = sorted(tuple(r) for r in archived.collect()) + sorted(tuple(r) for r in remaining.drop("year_month").collect())
+    assert sorted(combined) == everything
+    assert any(c.action == "drop_partitions" for c in Warehouse(spark, fresh_dir).commits())
+    again = archive_before(wh, "fact_sales", "fact_sales_archive", star.dim_date, cutoff)
+    assert again.count() == archived.count() and wh.read("fact_sales").count() == remaining.count()
