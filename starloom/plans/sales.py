@@ -238,17 +238,11 @@ def classify_staged_lines(stg_orders: DataFrame, stg_items: DataFrame, calendar:
         done = loaded_orders.select("order_id").distinct()
         orders = orders.join(done, "order_id", "left_anti")
         items = items.join(done, "order_id", "left_anti")
-    orders = (
-        orders.withColumn("_day", F.col("order_date"))
-        .join(calendar_lookup(calendar), "_day", "left")
-        .join(current_rows(customer_dim, "customer_id", "customer_key"), "customer_id", "left")
-        .select("order_id", F.col("order_date").alias("_day"), "date_key", "customer_key",
-                F.lit(True).alias("_has_order"))
-    )
-    joined = (
-        items.join(orders, "order_id", "inner")
-        .join(current_rows(product_dim, "product_id", "product_key"), "product_id", "left")
-    )
+    orders = orders.withColumn("_day", F.col("order_date")).join(calendar_lookup(calendar), "_day", "left")
+    orders = lookup_join(orders, current_rows(customer_dim, "customer_id", "customer_key"), "customer_id").select(
+        "order_id", F.col("order_date").alias("_day"), "date_key", "customer_key", F.lit(True).alias("_has_order"))
+    joined = lookup_join(items.join(orders, "order_id", "inner"),
+                         current_rows(product_dim, "product_id", "product_key"), "product_id")
     gross = F.col("unit_price") * F.col("quantity")
     sales = store_money(gross)
     profit = store_money(gross * dec(STAGED_PROFIT_MARGIN))
