@@ -71,7 +71,10 @@ def render_turn(role: str, text: str) -> tuple[str, int, int]:
     head = "<turn " + re.sub(r"([\\>])", r"\\\1", role) + ">"
     for escape in ESCAPES:
         rendered = head + escape(text) + END
-        found_role, found, start, end, stop = parse_turn(rendered)
+        try:
+            found_role, found, start, end, stop = parse_turn(rendered)
+        except ValueError:  # the text's last character swallows the end of the turn
+            continue
         if (found_role, found, stop) == (role, text, len(rendered)):
             return rendered, start, end
     raise AssertionError("escaping everything is always reversible")
