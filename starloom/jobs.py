@@ -41,6 +41,9 @@ def warehouse_dir(spark: SparkSession) -> str:
     configured = spark.conf.get("starloom.warehouse.dir", None)
     if configured:
         return configured.rstrip("/")
+    context = spark.sparkContext
+    if not context.master.startswith("local") and not context.getConf().contains("spark.sql.warehouse.dir"):
+        raise RuntimeError("No warehouse folder: set starloom.warehouse.dir to a folder every executor can reach")
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/starloom"
 
 

@@ -7,9 +7,9 @@ order, the set-based equivalent of a ``SERIAL`` column.  A global
 used.  Instead rows fall into buckets by an order-preserving function of
 the sort key; each bucket is numbered by a window partitioned on the
 bucket, and a bucket's offset is the running total of the smaller
-buckets' counts.  Only the per-bucket counts (one row per bucket) pass
-through a single task.  Buckets are pure functions of row values, so a
-recomputed task after an executor loss yields the same keys.
+buckets' counts.  Buckets are pure functions of row values, so a
+recomputed task after an executor loss yields the same keys.  The running
+total itself is taken in two levels, so that no task sees every bucket.
 """
 
 from __future__ import annotations
@@ -18,12 +18,31 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, StructType
+
+COARSE_BITS = 12  # buckets whose totals are taken together
 
 
 def _as_cols(cols) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cols]
 
 
+def running_offsets(counts: DataFrame, bucket: str, coarse: Column, n: str, name: str) -> DataFrame:
+    """(bucket, name): how many rows all smaller buckets hold, from one count per bucket.
+
+    Totals run in two levels.  ``coarse`` groups neighbouring buckets in order; only
+    one row per group passes through a single task, and the buckets of a group are
+    totalled beside those of other groups.
+    """
+    grouped = counts.select(bucket, F.col(n).alias("_count"), coarse.alias("_coarse"))
+    before = Window.orderBy("_coarse").rowsBetween(Window.unboundedPreceding, -1)
+    groups = grouped.groupBy("_coarse").agg(F.sum("_count").alias("_total")).select(
+        F.col("_coarse").alias("_of"), F.coalesce(F.sum("_total").over(before), F.lit(0)).alias("_before"))
+    inside = Window.partitionBy("_coarse").orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
+    return grouped.join(groups, F.col("_coarse").eqNullSafe(F.col("_of"))).select(
+        bucket, (F.col("_before") + F.coalesce(F.sum("_count").over(inside), F.lit(0))).alias(name))
+
+
 def number_rows(df: DataFrame, key: str, order: Sequence, buckets: Sequence = (),
                 start_after=0, bucket_col: str | None = None) -> DataFrame:
     """Add ``key`` = ``start_after`` + rank of each row in ``order``.
@@ -46,9 +65,11 @@ def number_rows(df: DataFrame, key: str, order: Sequence, buckets: Sequence = ()
         bucket = F.struct(*[c.alias(f"b{i}") for i, c in enumerate(_as_cols(buckets))])
         bucketed = df.withColumn("_bucket", bucket).repartition("_bucket")
     counts = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    # One row per bucket: the running total runs in one task over the buckets only.
-    running = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_bucket", F.coalesce(F.sum("_n").over(running), F.lit(0)).alias("_offset"))
+    first = bucketed.schema["_bucket"].dataType
+    first = first.fields[0].dataType if isinstance(first, StructType) else None
+    lead = F.col("_bucket")["b0"] if first is not None else F.col("_bucket")
+    coarse = F.shiftright(lead, COARSE_BITS) if isinstance(first, (IntegerType, LongType)) else lead
+    offsets = running_offsets(counts, "_bucket", coarse, "_n", "_offset")
     within = Window.partitionBy("_bucket").orderBy(*order_cols)
     start = start_after if isinstance(start_after, Column) else F.lit(int(start_after))
     return (
@@ -73,10 +94,7 @@ def number_rows_in_groups(df: DataFrame, key: str, bucket_col: str, group_col: s
     """
     per_group = df.groupBy(bucket_col, group_col).agg(F.count(F.lit(1)).alias("_n"))
     per_bucket = per_group.groupBy(bucket_col).agg(F.sum("_n").alias("_bn"))
-    # One row per bucket: the running total runs in one task over the buckets only.
-    before_bucket = Window.orderBy(bucket_col).rowsBetween(Window.unboundedPreceding, -1)
-    bucket_offsets = per_bucket.select(bucket_col, F.coalesce(F.sum("_bn").over(before_bucket), F.lit(0))
-                                       .alias("_boff"))
+    bucket_offsets = running_offsets(per_bucket, bucket_col, F.shiftright(bucket_col, COARSE_BITS), "_bn", "_boff")
     before_group = Window.partitionBy(bucket_col).orderBy(group_col).rowsBetween(Window.unboundedPreceding, -1)
     group_offsets = per_group.join(bucket_offsets, bucket_col).select(
         bucket_col, group_col,

@@ -187,7 +187,8 @@ def monthly_active_customers(src: Sources, rsd: float = 0.01) -> DataFrame:
         "order_id", "customer_id", "order_date").distinct()
     return headers.groupBy(F.year("order_date").alias("year"), F.month("order_date").alias("month")).agg(
         F.approx_count_distinct("customer_id", rsd).cast("double").alias("active_customers"),
-        F.count_distinct("order_id").alias("order_count"),
+        # Headers are distinct already; an exact distinct count beside the estimate would keep a sketch per order.
+        F.count(F.lit(1)).alias("order_count"),
     )
 
 

@@ -47,14 +47,11 @@ def reporting_chains(employees: DataFrame) -> DataFrame:
     for _ in range(rounds):
         target = state.select(F.col("employee_id").alias("anchor"), F.col("anchor").alias("_next"),
                               F.col("depth").alias("_d"), F.col("status").alias("_s"))
-        stepped = state.join(target, "anchor", "left")
-        open_ = F.col("status").isNull()
-        state = stepped.select(
-            "employee_id",
-            F.when(open_, F.col("_next")).otherwise(F.col("anchor")).alias("anchor"),
-            F.when(open_, F.col("depth") + F.col("_d")).otherwise(F.col("depth")).alias("depth"),
-            F.when(open_, F.col("_s")).otherwise(F.col("status")).alias("status"),
-        ).checkpoint()
+        # Resolved employees nearly all share the top manager as anchor; they stay out of the join.
+        stepped = state.where(F.col("status").isNull()).join(target, "anchor", "left").select(
+            "employee_id", F.col("_next").alias("anchor"), (F.col("depth") + F.col("_d")).alias("depth"),
+            F.col("_s").alias("status"))
+        state = state.where(F.col("status").isNotNull()).select(*stepped.columns).unionByName(stepped).checkpoint()
         if state.where(F.col("status").isNull() & (F.col("depth") < n)).limit(1).count() == 0:
             break
     resolved = F.col("status").isNotNull()

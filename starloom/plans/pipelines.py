@@ -17,8 +17,7 @@ import hashlib
 import json
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from functools import lru_cache, reduce
-from pathlib import Path
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -61,6 +60,8 @@ TABLE_RULES = {
                         ("store_key", "dim_store", "store_key")]),
 }
 QUARANTINE_TABLE = "quarantine_sales_lines"
+# Part of every table's fingerprint: raise it when a load rule changes, so that loaded tables are rebuilt.
+LOAD_RULES_VERSION = 2
 STAGING_TABLES = ("stg_orders", "stg_order_items")
 
 
@@ -129,21 +130,10 @@ def run_concurrently(tasks: dict[str, Callable[[], object]], workers: int = 4) -
         return {name: f.result() for name, f in futures.items()}
 
 
-@lru_cache(maxsize=1)
-def engine_version() -> str:
-    """Hash of the engine's own source files: a changed load rule invalidates loaded tables."""
-    root = Path(__file__).resolve().parents[1]
-    digest = hashlib.sha256()
-    for path in sorted(root.rglob("*.py")):
-        digest.update(path.relative_to(root).as_posix().encode())
-        digest.update(path.read_bytes())
-    return digest.hexdigest()[:16]
-
-
 def table_fingerprints(src: Sources, start: dt.date = DEFAULT_START,
                        end: dt.date = DEFAULT_END) -> Callable[[str], str]:
     """The fingerprint each table of a full load carries: sources, parameters, engine and table name."""
-    base = source_fingerprint(src, {"start": str(start), "end": str(end), "engine": engine_version()})
+    base = source_fingerprint(src, {"start": str(start), "end": str(end), "rules": LOAD_RULES_VERSION})
     return lambda name: hashlib.sha256(f"{base}:{name}".encode()).hexdigest()
 
 
@@ -247,6 +237,12 @@ def merge_customer_feed(src: Sources, wh: Warehouse, as_of: dt.date) -> DataFram
     return wh.write("dim_customer", merge_snapshot(dim, snapshot, dims.CUSTOMER_FEED, as_of))
 
 
+def quarantine(wh: Warehouse, rejected: DataFrame) -> None:
+    """Append rejected lines that the quarantine does not hold yet, so a rerun adds nothing."""
+    held = wh.read_or(QUARANTINE_TABLE)
+    wh.write(QUARANTINE_TABLE, rejected if held is None else rejected.select(*held.columns).subtract(held), action="append")
+
+
 def append_staged_facts(wh: Warehouse) -> DataFrame:
     """Append facts for staged orders that have none yet; returns the new fact table."""
     existing = wh.read_or("fact_sales")
@@ -254,9 +250,8 @@ def append_staged_facts(wh: Warehouse) -> DataFrame:
                                        wh.read("dim_product"), wh.read("dim_customer"),
                                        loaded_orders=existing)
     start = max_key(existing, "sales_key") if existing is not None else 0
-    wh.write(QUARANTINE_TABLE, classified.where(F.col("reason").isNotNull()).select(
-        "order_id", "product_id", "unit_price", "quantity", F.lit(None).cast("decimal(4,2)").alias("discount"),
-        "reason"), action="append")
+    quarantine(wh, classified.where(F.col("reason").isNotNull()).select(
+        "order_id", "product_id", "unit_price", "quantity", F.lit(None).cast("decimal(4,2)").alias("discount"), "reason"))
     return wh.write("fact_sales", staged_sales_facts(classified, start),
                     action="append" if existing is not None else "replace")
 
@@ -280,8 +275,7 @@ def append_sales_facts(src: Sources, wh: Warehouse) -> DataFrame:
     # Classified once, read twice (quarantine and facts); spills to disk when large.
     classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        wh.write(QUARANTINE_TABLE, rejected_lines(classified).where(F.col("reason") == "bad_amount"),
-                 action="append")
+        quarantine(wh, rejected_lines(classified).where(F.col("reason") == "bad_amount"))
         return wh.write("fact_sales", sales_facts(classified, start),
                         action="append" if existing is not None else "replace")
     finally:
@@ -333,6 +327,8 @@ def seed_star(wh: Warehouse, dimensions: dict[str, tuple[DataFrame, str, str]],
         key = TABLE_RULES[name][0] if name in TABLE_RULES else f"{name}_key"
         ids = [business_key for _, _, business_key in dimensions.values()]
         shaped = out.drop("full_date", *[c for c in ids if c in out.columns])
-        keyed = number_rows(shaped, key, shaped.columns, ["date_key"])
-        wh.write(name, keyed.select(key, *shaped.columns))
+        existing = wh.read_or(name)
+        start = max_key(existing, key) if existing is not None else 0
+        keyed = number_rows(shaped, key, shaped.columns, ["date_key"], start)
+        wh.write(name, keyed.select(key, *shaped.columns), action="append" if existing is not None else "replace")
     return table_counts(wh.spark, wh, [*dimensions, *facts])

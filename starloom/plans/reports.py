@@ -105,11 +105,13 @@ def sales_by_category_month(star: Star) -> DataFrame:
 
 def customer_purchases(star: Star) -> DataFrame:
     """Fact lines and spend per customer id across all its versions, highest spend first."""
+    # The fact key is unique, so its rows are counted per version before the join.
+    per_version = star.fact_sales.groupBy("customer_key").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("sales_amount").alias("sales_amount"))
     return (
-        star.fact_sales.join(_customers(star, "customer_id"), "customer_key")
+        per_version.join(_customers(star, "customer_id"), "customer_key")
         .groupBy("customer_id")
-        .agg(F.count_distinct("sales_key").alias("number_of_purchases"),
-             _sum_money("sales_amount", "total_spent"))
+        .agg(F.sum("lines").alias("number_of_purchases"), _sum_money("sales_amount", "total_spent"))
         .orderBy(F.desc_nulls_first("total_spent"), F.asc("customer_id"))
     )
 

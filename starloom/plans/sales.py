@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.money import dec, store_money
@@ -186,13 +186,20 @@ def missed_late_lines(classified: DataFrame, fact_sales: DataFrame) -> DataFrame
     The per-order guard skips every order with facts, so a line added to an
     order after its load is never picked up; this lists those lines.
     ``classified`` is :func:`classify_order_lines` over the current lines
-    without the guard.
+    without the guard.  Lines can agree in all that a fact keeps, for example if a
+    small discount rounds away; then as many are missed as there are more lines
+    than facts, those with the highest discounts.
     """
     loaded = fact_sales.select("order_id").distinct()
     match = ["order_id", "product_key", "unit_price", "quantity", "discount_amount", "sales_amount",
              "cost_amount", "profit_amount"]
     candidates = classified.where(F.col("reason").isNull()).join(loaded, "order_id", "left_semi")
-    return candidates.join(fact_sales.select(*match), match, "left_anti").select(*LINE_COLUMNS)
+    nth = F.row_number().over(Window.partitionBy(*match).orderBy("discount"))
+    held = fact_sales.groupBy(*match).agg(F.count(F.lit(1)).alias("_held"))
+    return (
+        candidates.withColumn("_nth", nth).join(held, match, "left")
+        .where(F.col("_nth") > F.coalesce("_held", F.lit(0))).select(*LINE_COLUMNS)
+    )
 
 
 # ------------------------------------------------------------- staged path

@@ -87,7 +87,10 @@ def archive_before(wh: Warehouse, fact: str, archive: str, calendar: DataFrame,
         if cut_month in months:
             boundary = wh.read(fact).where(F.col("year_month") == cut_month)
             remaining = boundary.join(archived.select("sales_key"), "sales_key", "left_anti")
-            wh.write(fact, remaining.select(*active.columns), action="replace_partitions", partition_by=["year_month"])
+            if remaining.isEmpty():
+                wh.drop_partitions(fact, "year_month", [cut_month])
+            else:
+                wh.write(fact, remaining.select(*active.columns), action="replace_partitions", partition_by=["year_month"])
     else:
         remaining = active.join(archived.select("sales_key"), "sales_key", "left_anti")
         wh.write(fact, remaining)

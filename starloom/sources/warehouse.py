@@ -111,18 +111,37 @@ class Warehouse:
             raise KeyError(f"table {name} has no committed data in {self.root}")
         plain = [c.path for c in live if not c.partition_by and c.path]
         # Unpartitioned versions and appends are one scan over all their folders, however
-        # many commits (micro-batches) there are; partitioned ones keep their directory layout,
-        # and each drops the partitions that a later commit rewrote.
+        # many commits (micro-batches) there are.  Of partitioned ones, those that no later
+        # commit rewrote in part share a scan as well.
         frames = [self.spark.read.parquet(*plain)] if plain else []
-        for i, c in enumerate(live):
+        whole: list[Commit] = []
+        rewritten_later: set[str] = set()
+        rewritten_by: dict[str, tuple[str, ...]] = {}
+        for c in reversed(live):
+            rewritten_by[c.commit_id] = tuple(sorted(rewritten_later))
+            if c.action in PARTITION_ACTIONS and c.partitions:
+                rewritten_later.update(c.partitions.split("\x1f"))
+        for c in live:
             if not c.partition_by or not c.path:
                 continue
+            own = set(c.partitions.split("\x1f")) if c.partitions else None
+            gone = rewritten_by[c.commit_id]
+            if own is not None and own <= set(gone):
+                continue  # every partition it wrote has been rewritten since
+            if not gone or (own is not None and own.isdisjoint(gone)):
+                whole.append(c)
+                continue
             frame = self.spark.read.parquet(c.path)
-            rewritten = sorted({v for later in live[i + 1:] if later.action in PARTITION_ACTIONS
-                                for v in later.partitions.split("\x1f") if later.partitions})
-            if rewritten:
-                frame = frame.where(~F.col(c.partition_by).isin(rewritten))
-            frames.append(frame)
+            frames.append(frame.where(~F.col(c.partition_by).isin(list(gone))))
+        if whole:
+            partition = F.regexp_extract(F.col("_metadata.file_path"), f"/{whole[0].partition_by}=([^/]+)/", 1)
+            if len(whole) == 1 or len({c.partition_by for c in whole}) > 1 or "," in whole[0].partition_by:
+                frames += [self.spark.read.parquet(c.path) for c in whole]
+            else:
+                column = whole[0].partition_by
+                kind = self.spark.read.parquet(whole[0].path).schema[column].dataType
+                files = self.spark.read.option("recursiveFileLookup", "true").parquet(*[c.path for c in whole])
+                frames.append(files.withColumn(column, F.url_decode(partition).cast(kind)))
         out = frames[0]
         for f in frames[1:]:
             out = out.unionByName(f)
@@ -156,18 +175,28 @@ class Warehouse:
         commit_id = f"{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
         path = f"{self.root}/{name}/{commit_id}"
         out = df
-        if files is not None:
-            out = out.repartition(files, *partition_by) if partition_by else out.repartition(files)
+        if files is not None and partition_by:
+            # Ranges, not a hash of the partition: a large partition gets several tasks.
+            out = out.repartitionByRange(files, *partition_by, *sort_within)
+        elif files is not None:
+            out = out.repartition(files)
         elif partition_by:
-            out = out.repartition(*partition_by)
+            # Rows of a partition meet in few tasks, and adaptive execution splits those that grow too large.
+            out = out.hint("rebalance", *partition_by)
         if sort_within:
             out = out.sortWithinPartitions(*partition_by, *sort_within)
         writer = out.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-        written = self.spark.read.parquet(path)
+        written = self.spark.read.schema(out.schema).parquet(path)
         count = check(written) if check is not None else written.count()
+        if partition_by and not count:
+            # Nothing in any partition leaves no file to read a schema from.
+            if action != "replace":
+                return self.read(name)
+            path, partition_by = f"{path}-empty", ()
+            df.limit(0).write.mode("errorifexists").parquet(path)
         partitions = ""
         if action == "replace_partitions":
             # One value per rewritten partition: bounded by the table's partition count.

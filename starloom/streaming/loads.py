@@ -14,9 +14,11 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.keys import max_key
 from ..operators.scd2 import merge_snapshot, replay_history
 from ..plans.dimensions import PRODUCT, product_snapshots
 from ..plans.inventory import MONTH, daily_inventory_rows, replace_rows
@@ -24,8 +26,6 @@ from ..plans.sales import LINE_COLUMNS, classify_order_lines, rejected_lines, sa
 from ..sources.tables import SOURCES
 from ..sources.warehouse import Warehouse
 
-BATCH_KEY_BITS = 32  # fact keys of micro-batch n start at n << 32
-
 
 def read_stream(spark: SparkSession, table: str, folder: str, files_per_batch: int = 1) -> DataFrame:
     """A source table as a stream of Parquet files arriving in ``folder``."""
@@ -108,9 +108,15 @@ def load_sales_batch(batch: DataFrame, batch_id: int, dimensions: dict[str, Data
     classified = classify_order_lines(headers, batch.select(*LINE_COLUMNS), dimensions["dim_date"],
                                       dimensions["dim_product"], dimensions["dim_customer"],
                                       dimensions["dim_employee"], dimensions["dim_store"])
-    wh.write("quarantine_sales_lines", rejected_lines(classified), action="append", fingerprint=tag)
-    wh.write("fact_sales", sales_facts(classified, start_after=batch_id << BATCH_KEY_BITS), action="append",
-             fingerprint=tag)
+    # Both writes read the classified lines; without this each would run the stateful plan again.
+    classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        if not _committed(wh, "quarantine_sales_lines", tag):
+            wh.write("quarantine_sales_lines", rejected_lines(classified), action="append", fingerprint=tag)
+        start = max_key(wh.read("fact_sales"), "sales_key") if wh.has("fact_sales") else 0
+        wh.write("fact_sales", sales_facts(classified, start_after=start), action="append", fingerprint=tag)
+    finally:
+        classified.unpersist()
 
 
 def run_sales_facts(spark: SparkSession, headers_folder: str, lines_folder: str, dimensions: dict[str, DataFrame],
@@ -145,11 +151,15 @@ def upsert_inventory_batch(batch: DataFrame, batch_id: int, dimensions: dict[str
     if _committed(wh, "fact_inventory", tag):
         return
     rows = daily_inventory_rows(batch, dimensions["dim_date"], dimensions["dim_product"], dimensions["dim_store"])
+    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     existing = wh.read_or("fact_inventory")
     start = 0 if existing is None else int(existing.agg(F.max("inventory_key")).first()[0] or 0)
     # Only the months this batch touches are rewritten.
-    wh.write("fact_inventory", replace_rows(existing, rows, start), action="replace_partitions",
-             partition_by=[MONTH], fingerprint=tag)
+    try:
+        wh.write("fact_inventory", replace_rows(existing, rows, start), action="replace_partitions",
+                 partition_by=[MONTH], fingerprint=tag)
+    finally:
+        rows.unpersist()
 
 
 def run_daily_inventory(spark: SparkSession, folder: str, dimensions: dict[str, DataFrame], wh: Warehouse,

@@ -32,7 +32,7 @@ def test_dimension_windows_are_partitioned(spark, tiny_dir):
     windows = [line for line in plan.splitlines() if "Window [" in line]
     assert windows
     # A window spec that starts with a sort order has no partition keys.  Only the
-    # per-bucket running total may be one; it sees one row per bucket.
+    # running total over groups of buckets may be one; it sees one row per group.
     unpartitioned = [w for w in windows if re.search(r"windowspecdefinition\([^,()]+ (ASC|DESC) ", w)]
     assert len(unpartitioned) == 1
-    assert "sum(_n" in unpartitioned[0]
+    assert "sum(_total" in unpartitioned[0]
