@@ -26,11 +26,3 @@ def dec(value) -> Column:
 def store_money(amount: Column) -> Column:
     """Round half away from zero to 2 places; NULL if it overflows money."""
     return F.round(amount, 2).try_cast(MONEY_TYPE)
-
-
-def gross(unit_price: Column, quantity: Column) -> Column:
-    return unit_price * quantity
-
-
-def overflows_money(amount: Column) -> Column:
-    return F.abs(amount) > F.lit(MONEY_MAX)

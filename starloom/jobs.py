@@ -23,7 +23,6 @@ from .plans.hierarchy import reporting_chains
 from .plans.inventory import MONTH, inventory_facts, negative_stock, stock_balances
 from .plans.pipelines import (
     QUARANTINE_TABLE, append_sales_facts, append_staged_facts, load_dimensions, run_full_load, stage_orders,
-    table_counts,
 )
 from .plans.sales import classify_order_lines
 from .plans.sales import missed_late_lines as late_lines
@@ -149,6 +148,11 @@ def negative_stock_days(spark: SparkSession, source_dir: str) -> DataFrame:
     return negative_stock(inventory_balance(spark, source_dir))
 
 
+def register_views(spark: SparkSession, source_dir: str) -> None:
+    """Let ``spark.sql`` query the loaded star and its report views by name."""
+    reports.register_views(_star(spark, source_dir))
+
+
 # ---------------------------------------------------------------- reports
 
 def daily_sales_view(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -320,10 +324,6 @@ def compact_table(spark: SparkSession, source_dir: str, root: str | None = None)
     return compact_into(new_warehouse(spark, "compact", root), "order_details", src.order_details)
 
 
-def warehouse_table_counts(spark: SparkSession, wh: Warehouse) -> DataFrame:
-    return table_counts(spark, wh, STAR_TABLES)
-
-
 def staged_sales_fact_load(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Stage orders since the mark (all of them into an empty warehouse) and load staged facts.
 

@@ -1,12 +1,10 @@
 """Join helpers for star lookups.
 
 A lookup side is broadcast only behind a row count checked here, so the
-hinted side has a proven bound.  Beyond that bound the join splits its hot
-keys: keys holding at least ``hot_share`` of the probe rows (so at most
-``1 / hot_share`` keys) join against a broadcast of just their lookup rows,
-and the remaining keys take an ordinary shuffle join, where no partition
-can hold more than ``hot_share`` of the rows for one key.  Adaptive
-execution can still split what is left.
+hinted side has a proven bound.  Beyond that bound it is a shuffle join in
+which hot keys are salted: rows of a key that holds at least ``hot_share`` of
+the source spread over ``SPREAD`` parts, and its one lookup row is copied to
+each.  Rows without a key spread as well.  The probe side is read once.
 """
 
 from __future__ import annotations
@@ -25,29 +23,33 @@ def current_rows(dimension: DataFrame, business_key: str, surrogate_key: str, *e
     return dimension.where(F.col("is_current")).select(business_key, surrogate_key, *extra)
 
 
-HOT_SHARE = 0.01  # a key with at least 1% of the probe rows is joined apart
+HOT_SHARE = 0.01  # a key with at least 1% of the source rows is salted
+SPREAD = 64  # parts of a salted key
 
 
-def lookup_join(probe: DataFrame, lookup: DataFrame, key: str, how: str = "left",
+def hot_keys(source: DataFrame, key: str, share: float = HOT_SHARE) -> list:
+    """Keys with about ``share`` of the rows or more: at most ``1 / share`` values, from one sketch."""
+    most = math.ceil(1 / share)
+    found = source.where(F.col(key).isNotNull()).agg(
+        F.count(F.lit(1)).alias("n"), F.expr(f"approx_top_k(`{key}`, {most}, {100 * most})").alias("top")).first()
+    return [t["item"] for t in found["top"] or [] if t["count"] >= share * found["n"]]
+
+
+def lookup_join(probe: DataFrame, lookup: DataFrame, key: str, how: str = "left", source: DataFrame | None = None,
                 max_rows: int = BROADCAST_ROW_LIMIT, hot_share: float = HOT_SHARE) -> DataFrame:
     """Join ``probe`` to ``lookup`` (one row per ``key``) without a hot partition.
 
-    A lookup of at most ``max_rows`` rows is broadcast.  A larger one is
-    joined in two parts: probe rows of hot keys against a broadcast of those
-    keys' lookup rows, the rest by a shuffle join.  Finding the hot keys is
-    one aggregation over the probe side's key column with partial
-    aggregation; at most ``1 / hot_share`` keys reach the driver.
+    A lookup of at most ``max_rows`` rows is broadcast.  For a larger one, hot keys are
+    found in the ``key`` column of ``source`` (default: ``probe``).  Pass the table that
+    the keys come from where ``probe`` is itself the result of joins, so that these do
+    not run again for it.  The hot keys only decide how rows are spread, never the result.
     """
     if lookup.limit(max_rows + 1).count() <= max_rows:
         return probe.join(F.broadcast(lookup), key, how)
-    counts = probe.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    total = counts.agg(F.sum("_n")).first()[0] or 0
-    # A key is hot from ceil(total * hot_share) rows on, so at most 1 / hot_share keys qualify.
-    threshold = max(1, math.ceil(total * hot_share))
-    hot = [r[0] for r in counts.where(F.col("_n") >= F.lit(threshold)).select(key).collect()]
-    if not hot:
-        return probe.join(lookup, key, how)
-    is_hot = F.col(key).isin(hot)
-    hot_rows = probe.where(is_hot).join(F.broadcast(lookup.where(is_hot)), key, how)
-    cold_rows = probe.where(~is_hot | F.col(key).isNull()).join(lookup, key, how)
-    return cold_rows.unionByName(hot_rows)
+    hot = hot_keys(probe if source is None else source, key, hot_share)
+    is_hot = F.col(key).isin(hot) if hot else F.lit(False)
+    whole, spread = F.lit(0).cast("long"), F.pmod(F.xxhash64(*probe.columns), F.lit(SPREAD).cast("long"))
+    parts = F.sequence(whole, F.lit(SPREAD - 1).cast("long"))
+    salted = probe.withColumn("_part", F.when(F.col(key).isNull() | is_hot, spread).otherwise(whole))
+    copies = lookup.withColumn("_part", F.explode(F.when(is_hot, parts).otherwise(F.array(whole))))
+    return salted.join(copies, [key, "_part"], how).drop("_part")

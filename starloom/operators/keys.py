@@ -65,11 +65,13 @@ def number_rows(df: DataFrame, key: str, order: Sequence, buckets: Sequence = ()
         bucket = F.struct(*[c.alias(f"b{i}") for i, c in enumerate(_as_cols(buckets))])
         bucketed = df.withColumn("_bucket", bucket).repartition("_bucket")
     counts = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    first = bucketed.schema["_bucket"].dataType
-    first = first.fields[0].dataType if isinstance(first, StructType) else None
-    lead = F.col("_bucket")["b0"] if first is not None else F.col("_bucket")
-    coarse = F.shiftright(lead, COARSE_BITS) if isinstance(first, (IntegerType, LongType)) else lead
-    offsets = running_offsets(counts, "_bucket", coarse, "_n", "_offset")
+    kind = bucketed.schema["_bucket"].dataType
+    parts = kind.fields if isinstance(kind, StructType) else []
+    lead = F.col("_bucket")["b0"] if parts else F.col("_bucket")
+    # Of several parts the first is the day or extract; a single id range is grouped with its neighbours.
+    if len(parts) == 1 and isinstance(parts[0].dataType, (IntegerType, LongType)):
+        lead = F.shiftright(lead, COARSE_BITS)
+    offsets = running_offsets(counts, "_bucket", lead, "_n", "_offset")
     within = Window.partitionBy("_bucket").orderBy(*order_cols)
     start = start_after if isinstance(start_after, Column) else F.lit(int(start_after))
     return (

@@ -20,7 +20,8 @@ def assign_order_ids(new_orders: DataFrame, start_after: int) -> DataFrame:
     ``client_ref`` beside the assigned ``new_order_id``.
     """
     refs = new_orders.withColumnRenamed("order_id", "client_ref")
-    return number_rows(refs, "new_order_id", ["order_date", "client_ref"], [F.to_date("order_date")], start_after)
+    minute = F.hour("order_date") * 60 + F.minute("order_date")  # a peak day is numbered by many tasks
+    return number_rows(refs, "new_order_id", ["order_date", "client_ref"], [F.to_date("order_date"), minute], start_after)
 
 
 def lines_with_ids(numbered_orders: DataFrame, new_lines: DataFrame) -> DataFrame:

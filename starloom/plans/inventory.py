@@ -31,6 +31,8 @@ GROUP = ["_day", "product_id", "store_id"]
 # The stored table is partitioned by the month of its day, so a refresh rewrites only the
 # months its movements touch.
 MONTH = "year_month"
+# Rows are numbered by day and range of 2**6 products, each with all its stores.
+INVENTORY_BUCKET_BITS = 6
 
 
 def distinct_movements(txns: DataFrame) -> DataFrame:
@@ -62,8 +64,8 @@ def daily_inventory_rows(daily: DataFrame, calendar: DataFrame, product_dim: Dat
     """
     rows = daily.join(calendar_lookup(calendar), "_day", "inner")
     rows = lookup_join(rows, current_rows(product_dim, "product_id", "product_key", "unit_price"), "product_id",
-                       "inner")
-    rows = lookup_join(rows, current_rows(store_dim, "store_id", "store_key"), "store_id", "inner")
+                       "inner", source=daily)
+    rows = lookup_join(rows, current_rows(store_dim, "store_id", "store_key"), "store_id", "inner", source=daily)
     return rows.select(
         *GROUP, "date_key", "product_key", "store_key",
         year_month("_day").alias(MONTH),
@@ -81,7 +83,7 @@ def _columns(df: DataFrame) -> list[str]:
 
 def key_inventory_facts(rows: DataFrame, start_after=0) -> DataFrame:
     keyed = number_rows(rows, "inventory_key", ["date_key", "product_key", "store_key"],
-                        ["date_key", id_bucket("product_key")], start_after)
+                        ["date_key", id_bucket("product_key", INVENTORY_BUCKET_BITS)], start_after)
     return keyed.select(*_columns(rows))
 
 

@@ -329,6 +329,7 @@ def seed_star(wh: Warehouse, dimensions: dict[str, tuple[DataFrame, str, str]],
         shaped = out.drop("full_date", *[c for c in ids if c in out.columns])
         existing = wh.read_or(name)
         start = max_key(existing, key) if existing is not None else 0
-        keyed = number_rows(shaped, key, shaped.columns, ["date_key"], start)
+        spread = F.pmod(F.xxhash64(*shaped.columns), F.lit(1024))  # a peak day is numbered by many tasks
+        keyed = number_rows(shaped, key, shaped.columns, ["date_key", spread], start)
         wh.write(name, keyed.select(key, *shaped.columns), action="append" if existing is not None else "replace")
     return table_counts(wh.spark, wh, [*dimensions, *facts])

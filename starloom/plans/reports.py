@@ -90,6 +90,14 @@ def sales_with_customer(star: Star) -> DataFrame:
     return star.fact_sales.join(star.dim_customer, "customer_key").select(*fact_cols, *cust_cols)
 
 
+def register_views(star: Star) -> None:
+    """Expose the star's tables and its three report views to SQL."""
+    star.register_views()
+    daily_sales(star).createOrReplaceTempView("vw_daily_sales")
+    inventory_status(star).createOrReplaceTempView("vw_inventory_status")
+    sales_analysis(star).createOrReplaceTempView("vw_sales_analysis")
+
+
 # ---------------------------------------------------------------- reports
 
 def sales_by_category_month(star: Star) -> DataFrame:

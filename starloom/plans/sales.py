@@ -92,8 +92,8 @@ def classify_order_lines(order_headers: DataFrame, order_details: DataFrame, cal
     ``loaded_orders`` (one ``order_id`` column) are left out entirely.
 
     Plan shape: the product lookup runs first on the raw lines (a broadcast
-    when the current products are few, else a join that sets hot products
-    apart, see :func:`starloom.operators.joins.lookup_join`); customers,
+    when the current products are few, else a join that spreads hot
+    products, see :func:`starloom.operators.joins.lookup_join`); customers,
     employees and stores are looked up the same way on the orders.  Lines and orders are then
     hash-partitioned by (``_bucket``, ``order_id``), ``_bucket`` being a
     range of order ids; the deduplication, the order join and the key
@@ -108,9 +108,12 @@ def classify_order_lines(order_headers: DataFrame, order_details: DataFrame, cal
         lines = lines.join(done, "order_id", "left_anti")
 
     orders = headers.withColumn("_day", F.to_date("order_date")).join(calendar_lookup(calendar), "_day", "left")
-    orders = lookup_join(orders, current_rows(customer_dim, "customer_id", "customer_key"), "customer_id")
-    orders = lookup_join(orders, current_rows(employee_dim, "employee_id", "employee_key"), "employee_id")
-    orders = lookup_join(orders, current_rows(store_dim, "store_id", "store_key"), "store_id")
+    orders = lookup_join(orders, current_rows(customer_dim, "customer_id", "customer_key"), "customer_id",
+                         source=order_headers)
+    orders = lookup_join(orders, current_rows(employee_dim, "employee_id", "employee_key"), "employee_id",
+                         source=order_headers)
+    orders = lookup_join(orders, current_rows(store_dim, "store_id", "store_key"), "store_id",
+                         source=order_headers)
     orders = (
         orders.select("order_id", "order_date", "date_key", "customer_key", "employee_key", "store_key",
                       F.lit(True).alias("_has_order"))
@@ -118,7 +121,7 @@ def classify_order_lines(order_headers: DataFrame, order_details: DataFrame, cal
         .repartition("_bucket", "order_id")
     )
     keyed_lines = (
-        lookup_join(lines, current_rows(product_dim, "product_id", "product_key"), "product_id")
+        lookup_join(lines, current_rows(product_dim, "product_id", "product_key"), "product_id", source=order_details)
         .withColumn("_bucket", order_bucket())
         .repartition("_bucket", "order_id")
         .distinct()
@@ -162,16 +165,9 @@ def key_sales_facts(facts: DataFrame, start_after=0) -> DataFrame:
     return keyed.select(*FACT_SALES_COLUMNS)
 
 
-def sales_facts(classified: DataFrame, start_after=0, keyed: bool = True) -> DataFrame:
-    """The loadable lines of :func:`classify_order_lines`, keyed, in fact layout.
-
-    With ``keyed=False`` the key column is NULL, which spares reports that
-    never read it the shuffle that numbering costs.
-    """
+def sales_facts(classified: DataFrame, start_after=0) -> DataFrame:
+    """The loadable lines of :func:`classify_order_lines`, keyed, in fact layout."""
     facts = classified.where(F.col("reason").isNull())
-    if not keyed:
-        return facts.select(F.lit(None).cast("long").alias("sales_key"),
-                            *[c for c in FACT_SALES_COLUMNS if c != "sales_key"])
     return key_sales_facts(facts.select(*[c for c in FACT_SALES_COLUMNS if c != "sales_key"], "product_id",
                                         "discount", "_bucket"), start_after)
 
@@ -246,10 +242,11 @@ def classify_staged_lines(stg_orders: DataFrame, stg_items: DataFrame, calendar:
         orders = orders.join(done, "order_id", "left_anti")
         items = items.join(done, "order_id", "left_anti")
     orders = orders.withColumn("_day", F.col("order_date")).join(calendar_lookup(calendar), "_day", "left")
-    orders = lookup_join(orders, current_rows(customer_dim, "customer_id", "customer_key"), "customer_id").select(
+    orders = lookup_join(orders, current_rows(customer_dim, "customer_id", "customer_key"), "customer_id",
+                         source=stg_orders).select(
         "order_id", F.col("order_date").alias("_day"), "date_key", "customer_key", F.lit(True).alias("_has_order"))
     joined = lookup_join(items.join(orders, "order_id", "inner"),
-                         current_rows(product_dim, "product_id", "product_key"), "product_id")
+                         current_rows(product_dim, "product_id", "product_key"), "product_id", source=stg_items)
     gross = F.col("unit_price") * F.col("quantity")
     sales = store_money(gross)
     profit = store_money(gross * dec(STAGED_PROFIT_MARGIN))

@@ -1,11 +1,4 @@
-"""The star schema as a set of DataFrames, and how to build it from sources.
-
-:func:`build_star` composes the whole load lazily: calendar, the four
-type-2 dimensions, sales facts and inventory facts.  Each table is only
-planned when a report first asks for it, and nothing runs until a report
-asks for rows, so Catalyst sees each report's full plan and prunes every
-column the report does not read.
-"""
+"""The star schema as a set of DataFrames, and its dimensions built from sources."""
 
 from __future__ import annotations
 
@@ -17,8 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from ..sources.tables import Sources
 from . import dimensions as dims
 from .calendar import DEFAULT_END, DEFAULT_START, calendar_dimension
-from .inventory import inventory_facts
-from .sales import classify_order_lines, sales_facts
 
 STAR_TABLES = ("dim_date", "dim_product", "dim_customer", "dim_employee", "dim_store", "fact_sales",
                "fact_inventory")
@@ -61,46 +52,3 @@ def build_dimensions(spark: SparkSession, src: Sources, start: dt.date = DEFAULT
         "dim_employee": employee,
         "dim_store": dims.store_dimension(src, employee),
     }
-
-
-def classified_sales(src: Sources, d: dict[str, DataFrame]) -> DataFrame:
-    return classify_order_lines(src.order_headers, src.order_details, d["dim_date"], d["dim_product"],
-                                d["dim_customer"], d["dim_employee"], d["dim_store"])
-
-
-def build_star(spark: SparkSession, src: Sources, start: dt.date = DEFAULT_START,
-               end: dt.date = DEFAULT_END, sales_keys: bool = True) -> Star:
-    """The whole warehouse from raw sources, as lazily planned DataFrames.
-
-    Fact loads look keys up in the current dimension rows only, so they use
-    dimension versions before the supervisor and manager references are
-    resolved (the keys are the same).  ``sales_keys=False`` leaves
-    ``fact_sales.sales_key`` NULL for reports that never read it.
-    """
-    cache: dict[str, DataFrame] = {}
-
-    def once(name: str, build: Callable[[], DataFrame]) -> Callable[[], DataFrame]:
-        def get() -> DataFrame:
-            if name not in cache:
-                cache[name] = build()
-            return cache[name]
-        return get
-
-    calendar = once("dim_date", lambda: calendar_dimension(spark, start, end))
-    product = once("dim_product", lambda: dims.product_dimension(src))
-    customer = once("dim_customer", lambda: dims.customer_dimension(src))
-    employee_versions = once("employee_versions", lambda: dims.employee_versions(src))
-    employee = once("dim_employee", lambda: dims.with_supervisor_keys(employee_versions()))
-    store_versions = once("store_versions", lambda: dims.store_versions(src))
-    store = once("dim_store", lambda: dims.with_manager_keys(store_versions(), employee()))
-
-    def facts() -> DataFrame:
-        classified = classify_order_lines(src.order_headers, src.order_details, calendar(), product(), customer(),
-                                          employee_versions(), store_versions())
-        return sales_facts(classified, keyed=sales_keys)
-
-    def inventory() -> DataFrame:
-        return inventory_facts(src.inventory_transactions, calendar(), product(), store_versions())
-
-    return Star(dim_date=calendar, dim_product=product, dim_customer=customer, dim_employee=employee,
-                dim_store=store, fact_sales=facts, fact_inventory=inventory)

@@ -104,3 +104,25 @@ def table_sizes(wh: Warehouse, names) -> DataFrame:
         if wh.has(n):
             rows.append((n, *wh.size(n)))
     return wh.spark.createDataFrame(rows, "table_name string, row_count bigint, file_count bigint, total_bytes bigint")
+
+
+def superseded_sizes(wh: Warehouse) -> DataFrame:
+    """``table_name, path, file_count, total_bytes`` of each version that no reader needs any more.
+
+    Deleting these folders frees their space.  A version of which only some partitions
+    were rewritten since is still read and not listed.
+    """
+    live = {path for name in wh.tables() for path in wh.paths(name)}
+    old = [(c.table_name, c.path) for c in wh.commits() if c.path and c.path not in live]
+    versions = wh.spark.createDataFrame(old, "table_name string, path string")
+    if not old:
+        return versions.select("*", F.lit(0).cast("long").alias("file_count"), F.lit(0).cast("long").alias("total_bytes"))
+    files = wh.spark.read.format("binaryFile").option("recursiveFileLookup", "true").load([path for _, path in old])
+    commit = F.concat_ws("/", "table_name", F.element_at(F.split("path", "/"), -1))
+    return (
+        versions.withColumn("_commit", commit)
+        .join(files.select(F.regexp_extract("path", r"([^/]+/\d{20}-[0-9a-f]{12}(-empty)?)/", 1).alias("_commit"), "length"),
+              "_commit", "left")
+        .groupBy("table_name", "path").agg(F.count("length").alias("file_count"),
+                                           F.coalesce(F.sum("length"), F.lit(0)).alias("total_bytes"))
+    )

@@ -12,8 +12,6 @@ their state for every key, as the loads require, in the state store
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,29 +57,34 @@ def run_order_dedup(spark: SparkSession, folder: str, sink: str, checkpoint: str
 
 # ------------------------------------------------------- product dimension
 
-def merged_extracts(wh: Warehouse, table: str = "dim_product") -> list[dt.date]:
-    return sorted(dt.date.fromisoformat(c.fingerprint[6:]) for c in wh.commits()
-                  if c.table_name == table and c.fingerprint.startswith("as_of="))
+OPEN_EXTRACT = "open_product_extract"
 
 
 def merge_product_batch(batch: DataFrame, categories: DataFrame, wh: Warehouse) -> None:
     """Merge every extract in a micro-batch, in date order, into ``dim_product``.
 
-    An extract dated before the last merged one is a re-delivery and is
-    skipped; one on the last merged date merges again, which changes nothing
-    for rows already merged.
+    An extract may arrive in several files and micro-batches.  The rows received of the
+    latest one are kept, and each further part merges all of them into the dimension as
+    it stood before that extract, so keys and versions are those of one merge.  Parts
+    delivered again change nothing; an extract dated before the latest one is a
+    re-delivery and is skipped.
     """
     dates = sorted(r[0] for r in batch.select("extract_date").distinct().collect())
     for as_of in dates:
-        done = merged_extracts(wh)
-        if done and as_of < done[-1]:
+        tag = f"as_of={as_of.isoformat()}"
+        versions = [c for c in wh.commits() if c.table_name == "dim_product"]
+        if any(c.fingerprint.startswith("as_of=") and c.fingerprint > tag for c in versions):
             continue
-        snapshot = product_snapshots(batch.where(F.col("extract_date") == F.lit(as_of)), categories)
-        if wh.has("dim_product"):
-            merged = merge_snapshot(wh.read("dim_product"), snapshot, PRODUCT, as_of)
+        part = batch.where(F.col("extract_date") == F.lit(as_of))
+        received = wh.write(OPEN_EXTRACT, part, fingerprint=tag,
+                            action="append" if wh.fingerprint(OPEN_EXTRACT) == tag else "replace")
+        snapshot = product_snapshots(received, categories)
+        before = [c.path for c in versions if c.fingerprint != tag]
+        if before:
+            merged = merge_snapshot(wh.spark.read.parquet(before[-1]), snapshot, PRODUCT, as_of)
         else:
             merged = replay_history(snapshot, PRODUCT)
-        wh.write("dim_product", merged, fingerprint=f"as_of={as_of.isoformat()}")
+        wh.write("dim_product", merged, fingerprint=tag)
 
 
 def run_product_dimension(spark: SparkSession, folder: str, categories: DataFrame, wh: Warehouse,

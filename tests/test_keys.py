@@ -25,7 +25,7 @@ def test_number_rows_does_not_depend_on_partitions(spark):
     assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
 
 
-def test_lookup_join_sets_hot_keys_apart_and_keeps_every_row(spark):
+def test_lookup_join_spreads_hot_keys_and_keeps_every_row(spark):
     from starloom.operators.joins import lookup_join
 
     probe = spark.range(0, 20000).select(
@@ -36,5 +36,17 @@ def test_lookup_join_sets_hot_keys_apart_and_keeps_every_row(spark):
     plain = probe.join(lookup, "k", "left")
     assert sorted(map(tuple, split.select("id", "k", "v").collect())) == \
         sorted(map(tuple, plain.select("id", "k", "v").collect()))
-    plan = split._jdf.queryExecution().executedPlan().toString()
-    assert "Union" in plan and "BroadcastHashJoin" in plan
+    chained = probe
+    for name in ("v1", "v2", "v3"):
+        chained = lookup_join(chained, lookup.withColumnRenamed("v", name), "k", max_rows=10, source=probe)
+    plan = chained._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Range (0, 20000") == 1 and plan.count("Range (0, 400") == 3
+    assert chained.count() == 20000
+
+
+def test_hot_keys_are_those_above_the_share(spark):
+    from starloom.operators.joins import hot_keys
+
+    rows = spark.range(0, 30000).select(F.when(F.col("id") % 3 == 0, F.lit(-1)).when(F.col("id") % 3 == 1, F.col("id")).alias("k"))
+    assert hot_keys(rows, "k") == [-1]
+    assert hot_keys(rows.limit(0), "k") == []

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from starloom import jobs
 from starloom.plans import dimensions as dims
+from starloom.plans.audits import star_referential_integrity
 from starloom.plans.calendar import calendar_dimension
 from starloom.plans.pipelines import append_sales_facts, run_full_load, table_check
-from starloom.plans.star import STAR_TABLES, build_dimensions
-from starloom.plans.upkeep import archive_before, write_partitioned_facts
+from starloom.plans.star import STAR_TABLES, Star, build_dimensions
+from starloom.plans.upkeep import archive_before, superseded_sizes, write_partitioned_facts
 from starloom.sources.tables import Sources
 from starloom.sources.warehouse import CheckFailed, Warehouse
 
@@ -118,8 +119,11 @@ def test_store_versions_point_at_the_manager_version_of_their_start(spark, tiny_
 
 
 def test_star_views_answer_sql(spark, tiny_dir):
-    star = jobs._star(spark, tiny_dir)
-    star.register_views()
+    jobs.register_views(spark, tiny_dir)
+    for view, report in (("vw_daily_sales", jobs.daily_sales_view), ("vw_inventory_status", jobs.inventory_status_view),
+                         ("vw_sales_analysis", jobs.sales_analysis_view)):
+        named, direct = spark.sql(f"SELECT * FROM {view}"), report(spark, tiny_dir)
+        assert sorted(map(tuple, named.collect()), key=repr) == sorted(map(tuple, direct.collect()), key=repr)
     by_sql = spark.sql(
         "SELECT d.month_name, p.category_name, CAST(sum(f.sales_amount) AS DECIMAL(20,2)) AS total_sales "
         "FROM fact_sales f JOIN dim_date d USING (date_key) JOIN dim_product p USING (product_key) "
@@ -156,3 +160,41 @@ def test_archive_drops_whole_months_of_a_partitioned_table(spark, tiny_dir, fres
     assert any(c.action == "drop_partitions" for c in Warehouse(spark, fresh_dir).commits())
     again = archive_before(wh, "fact_sales", "fact_sales_archive", star.dim_date, cutoff)
     assert again.count() == archived.count() and wh.read("fact_sales").count() == remaining.count()
+
+
+def test_superseded_versions_are_listed_with_their_bytes(spark, fresh_dir):
+    wh = Warehouse(spark, fresh_dir)
+    wh.write("numbers", spark.range(10))
+    assert superseded_sizes(wh).count() == 0
+    first = wh.paths("numbers")[0]
+    wh.write("numbers", spark.range(20))
+    wh.write("numbers", spark.range(5), action="append")
+    (old,) = superseded_sizes(wh).collect()
+    assert (old.table_name, old.path) == ("numbers", first) and old.file_count > 0 and old.total_bytes > 0
+
+
+def test_table_sizes_and_references_of_the_loaded_star(spark, tiny_dir):
+    star = jobs._star(spark, tiny_dir)
+    sizes = {r.table_name: r for r in jobs.table_size_report(spark, tiny_dir).collect()}
+    assert {n: r.row_count for n, r in sizes.items()} == {n: star.table(n).count() for n in STAR_TABLES}
+    assert all(r.total_bytes > 0 and r.file_count > 0 for r in sizes.values())
+    assert jobs.star_referential_integrity(spark, tiny_dir).count() == 0
+    broken = Star(**{n: star.table(n) for n in STAR_TABLES if n != "dim_store"}, dim_store=star.dim_store.limit(0))
+    orphans = star_referential_integrity(broken).groupBy("table_name", "column_name").agg(F.sum("row_count")).collect()
+    assert {tuple(r) for r in orphans} == {(n, "store_key", sizes[n].row_count) for n in ("fact_sales", "fact_inventory")}
+
+
+def test_merge_steps_agree_with_the_replayed_history(spark, tiny_dir):
+    history = jobs.product_dimension_history(spark, tiny_dir).collect()
+    latest = max(r.effective_date for r in history)
+    opened = {(r.product_id, r.version): r.unit_price for r in history if r.effective_date == latest}
+    closed = {r.product_key: r for r in history if r.expiry_date == latest - dt.timedelta(days=1)}
+    new = {(r.product_id, r.version): r.unit_price for r in jobs.scd2_new_members(spark, tiny_dir).collect()}
+    successors = {(r.product_id, r.version): r.unit_price for r in jobs.scd2_new_versions(spark, tiny_dir).collect()}
+    assert {v for _, v in new} <= {1} and not new.keys() & successors.keys() and new | successors == opened
+    assert {r.product_key: r for r in jobs.scd2_expire(spark, tiny_dir).collect()} == closed
+    changes = jobs.scd2_detect_changes(spark, tiny_dir).collect()
+    assert {r.product_key for r in changes} == closed.keys() and successors
+    for r in changes:
+        assert (r.old_product_name, r.old_category_name, r.old_unit_price) != (r.new_product_name, r.new_category_name, r.new_unit_price)
+        assert r.old_unit_price == closed[r.product_key].unit_price and r.new_unit_price == opened[r.product_id, r.old_version + 1]

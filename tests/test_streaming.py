@@ -4,8 +4,11 @@ import datetime as dt
 import tempfile
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from starloom.plans.calendar import calendar_dimension
-from starloom.sources.tables import SOURCES
+from starloom.plans.dimensions import product_dimension
+from starloom.sources.tables import SOURCES, Sources
 from starloom.sources.warehouse import Warehouse
 from starloom.streaming import loads
 
@@ -56,3 +59,14 @@ def test_daily_inventory_takes_late_rows_and_restarts_cleanly(spark, scratch_roo
     keys = sorted(r.inventory_key for r in got.collect())
     again = loads.run_daily_inventory(spark, f"{root}/in/*", dims, Warehouse(spark, f"{root}/wh"), f"{root}/chk")
     assert sorted(r.inventory_key for r in again.collect()) == keys and again.count() == 2
+
+
+def test_product_extracts_in_several_files_equal_the_replay(spark, tiny_dir, scratch_root):
+    root = tempfile.mkdtemp(prefix="run-", dir=scratch_root)
+    src = Sources(spark, tiny_dir)
+    dates = sorted(r[0] for r in src.products.select("extract_date").distinct().collect())[:3]
+    for i, day in enumerate(dates):
+        src.products.where(F.col("extract_date") == F.lit(day)).repartition(2).write.parquet(f"{root}/in/{i}")
+    got = loads.run_product_dimension(spark, f"{root}/in/*", src.categories, Warehouse(spark, f"{root}/wh"), f"{root}/chk")
+    whole = product_dimension(src.with_tables(products=src.products.where(F.col("extract_date") <= F.lit(dates[-1]))))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, whole.collect()))
