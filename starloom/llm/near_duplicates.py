@@ -211,10 +211,19 @@ def duplicate_components(documents: DataFrame) -> DataFrame:
 
 
 def first_of_each_component(documents: DataFrame) -> DataFrame:
-    """``documents`` without the near-duplicates of an earlier document, with the same columns."""
-    found = duplicate_components(documents).where(F.col("doc_id") != F.col("component_id"))
-    return checked_join(documents, cut_lineage(found.select("doc_id").distinct()), "doc_id", "left_anti").select(
-        *[F.col(f"`{c}`") for c in documents.columns])
+    """``documents`` without the near-duplicates of an earlier document, with the same columns.
+
+    Of rows that repeat both doc_id and text, one stays.  Rows without a doc_id all
+    stay, as nothing tells them apart.
+    """
+    found = cut_lineage(duplicate_components(documents).select("doc_id", "component_id"))
+    later = cut_lineage(found.where(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct())
+    repeated = cut_lineage(found.where(F.col("doc_id").isNotNull()).groupBy("doc_id").count().where(F.col("count") > 1).select("doc_id"))
+    kept = checked_join(documents, later, "doc_id", "left_anti")
+    if not repeated.isEmpty():
+        kept = checked_join(kept, repeated, "doc_id", "left_anti").unionByName(
+            checked_join(kept, repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]))
+    return kept.select(*[F.col(f"`{c}`") for c in documents.columns])
 
 
 def near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -160,6 +160,14 @@ def test_near_duplicates_equal_brute_force(spark, odd_rows):
     assert all(r["n_shingles"] == len(sets[r["doc_id"]]) for r in out)
 
 
+def test_one_of_each_group_stays(spark):
+    text = prose(random.Random(3), 80)
+    rows = [(1, text, "a"), (1, text, "a"), (2, text, "a"), (3, "", "a"), (3, "", "a"), (4, None, "a"), (None, "alone", "b")]
+    out = near_duplicates.first_of_each_component(documents(spark, rows))
+    assert sorted((r["doc_id"] or 0, r["text"]) for r in out.where("text is not null").collect()) == [(0, "alone"), (1, text), (3, "")]
+    assert out.where("doc_id = 4").count() == 1
+
+
 def test_components_of_chains_and_stars(spark):
     rng = random.Random(8)
     chain = [(i, i + 1) for i in range(60)]
