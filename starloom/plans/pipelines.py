@@ -23,7 +23,6 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.checks import orphan_keys
 from ..operators.keys import max_key, number_rows
 from ..operators.scd2 import merge_snapshot
 from ..sources.tables import SOURCE_NAMES, Sources
@@ -68,9 +67,8 @@ STAGING_TABLES = ("stg_orders", "stg_order_items")
 def table_check(wh: Warehouse, name: str) -> Callable[[DataFrame], int]:
     """The pre-commit check of ``name``; returns the row count it saw.
 
-    One aggregate checks key uniqueness and required columns; one more job
-    checks every dimension reference at once (a union of anti-joins, each
-    stopping at its first orphan).
+    One aggregate checks key uniqueness and required columns; one more scan
+    checks every dimension reference at once.
     """
     key, required, refs = TABLE_RULES[name]
 
@@ -85,15 +83,18 @@ def table_check(wh: Warehouse, name: str) -> Callable[[DataFrame], int]:
         nulls = [c for c in required if stats[f"null_{c}"]]
         if nulls:
             raise CheckFailed(f"{name}: NULL in required columns {nulls}")
-        probes = []
-        for col, dim, dim_key in refs:
-            parent = written if dim == name else wh.read(dim)
-            probes.append(orphan_keys(written, col, parent, dim_key).limit(1)
-                          .select(F.lit(f"{col}->{dim}").alias("ref")))
-        if probes:
-            bad = [r["ref"] for r in reduce(lambda a, b: a.unionByName(b), probes).collect()]
+        if refs:
+            # Every reference as (name, key) pairs: one scan, and repeats collapse before the shuffle.
+            pairs = F.array(*[F.struct(F.lit(f"{col}->{dim}").alias("ref"), F.col(col).cast("long").alias("key"))
+                              for col, dim, _ in refs])
+            used = written.select(F.explode(pairs).alias("p")).select("p.*").where(F.col("key").isNotNull()).distinct()
+            held = reduce(DataFrame.unionByName, [
+                (written if dim == name else wh.read(dim))
+                .select(F.lit(f"{col}->{dim}").alias("ref"), F.col(dim_key).cast("long").alias("key"))
+                for col, dim, dim_key in refs])
+            bad = sorted(r["ref"] for r in used.join(held, ["ref", "key"], "left_anti").select("ref").distinct().collect())
             if bad:
-                raise CheckFailed(f"{name}: keys missing from their dimension: {sorted(set(bad))}")
+                raise CheckFailed(f"{name}: keys missing from their dimension: {bad}")
         return int(stats["rows"])
 
     return check

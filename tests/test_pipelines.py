@@ -55,6 +55,18 @@ def test_failed_check_commits_nothing(spark, fresh_dir):
     assert not Warehouse(spark, fresh_dir).has("dim_date")
 
 
+def test_check_names_references_without_a_parent(spark, fresh_dir):
+    wh = Warehouse(spark, fresh_dir)
+    columns = ("store_key long, store_id int, store_name string, effective_date date, expiry_date date, "
+               "is_current boolean, version int, manager_key long")
+    day = dt.date(2024, 1, 1)
+    wh.write("dim_employee", spark.createDataFrame([(7,)], "employee_key int"))
+    stores = [(1, 1, "a", day, day, True, 1, 7), (2, 2, "b", day, day, True, 1, None)]
+    assert table_check(wh, "dim_store")(spark.createDataFrame(stores, columns)) == 2
+    with pytest.raises(CheckFailed, match="manager_key->dim_employee"):
+        table_check(wh, "dim_store")(spark.createDataFrame([*stores, (3, 3, "c", day, day, True, 1, 8)], columns))
+
+
 def test_incremental_sales_keep_prior_keys_and_equal_a_full_load(spark, tiny_dir, fresh_dir):
     src = Sources(spark, tiny_dir)
     wh = Warehouse(spark, fresh_dir)
