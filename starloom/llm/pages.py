@@ -31,6 +31,7 @@ LEAST_WORDS = 50  # that a class name needs to be judged
 BOILERPLATE_ODDS = 20  # outside to inside, from which on a class name is boilerplate
 TAG_COST = 0.01
 ARTICLE = ("article", "main")
+HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 
 # Elements whose content is never part of an article.
 BOILERPLATE_TAGS = frozenset((
@@ -86,7 +87,7 @@ def _pieces(page: str) -> Iterator[tuple[str, str, tuple[str, ...]]]:
 
 def _placed(page: str, outside_names: frozenset[str]) -> Iterator[tuple[str, str, bool, bool, frozenset[str]]]:
     """Each piece with whether it stands in an article, in boilerplate, and the class words around it."""
-    around: list[tuple[str, bool, bool, frozenset[str]]] = [("", False, False, frozenset())]
+    around: list[tuple[str, bool, bool, bool, frozenset[str]]] = [("", False, False, False, frozenset())]
     for kind, content, names in _pieces(page):
         if kind == "tag" and content[0] == "/":
             for depth in range(len(around) - 1, 0, -1):
@@ -94,12 +95,16 @@ def _placed(page: str, outside_names: frozenset[str]) -> Iterator[tuple[str, str
                     del around[depth:]
                     break
         elif kind == "tag" and content not in VOID:
-            _, article, junk, known = around[-1]
-            junk = junk or content in BOILERPLATE_TAGS or (content == "header" and not article) \
-                or not BOILERPLATE_NAMES.isdisjoint(names) or not outside_names.isdisjoint(names)
+            _, article, junk, named, known = around[-1]
+            junk = junk or content in BOILERPLATE_TAGS or (content == "header" and not article)
+            if content in ARTICLE and not article:
+                named = False  # the names around an article speak of the page's layout
+            elif content not in HEADINGS:  # whose names repeat their text
+                named = named or not BOILERPLATE_NAMES.isdisjoint(names) or not outside_names.isdisjoint(names)
             if content not in ("html", "body"):
-                around.append((content, article or content in ARTICLE, junk, known.union(names) if names else known))
-        yield kind, content, *around[-1][1:]
+                around.append((content, article or content in ARTICLE, junk, named, known.union(names) if names else known))
+        _, article, junk, named, known = around[-1]
+        yield kind, content, article, junk or named, known
 
 
 def main_text(page: str | None, weights: Weights) -> str:

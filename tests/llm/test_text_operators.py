@@ -234,6 +234,12 @@ def test_page_text_is_the_article():
     assert pages.main_text(None, pages.Weights()) == pages.main_text("", pages.Weights()) == pages.main_text("<p", pages.Weights()).strip("<p")
 
 
+def test_names_of_layout_and_headings_keep_the_article():
+    page = """<div class="layout has-sidebar"><ul class="menu"><li>Home</li></ul><article><h1>Tall trees</h1><p>They grow slowly.</p>
+    <h2 id="related-work">Related work</h2><p>Others grow fast.</p></article></div>"""
+    assert pages.main_text(page, pages.Weights()) == "Tall trees\n\nThey grow slowly.\n\nRelated work\n\nOthers grow fast."
+
+
 def test_language_on_held_out_text(spark):
     rng = random.Random(12)
     syllables = {"aa": ["ka", "lo", "mi", "tu"], "bb": ["schr", "ung", "eit", "öch"], "cc": ["ción", "ñar", "que", "os"]}
