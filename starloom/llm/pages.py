@@ -114,7 +114,9 @@ def main_text(page: str | None, weights: Weights) -> str:
     marked = re.search(r"<(?:article|main)\b", page, re.IGNORECASE) is not None
     pieces, total, start, best, region = [], 0.0, 0, 0.0, (0, 0)
     for kind, content, article, junk, _ in _placed(page, weights.outside_names):
-        if kind == "tag":
+        if marked and article and (junk or kind == "tag"):
+            score = 0.0  # nothing that is left out anyway may move the region's borders
+        elif kind == "tag":
             score = -TAG_COST
         else:
             score = len(content.split()) * (

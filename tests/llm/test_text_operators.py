@@ -240,6 +240,12 @@ def test_names_of_layout_and_headings_keep_the_article():
     assert pages.main_text(page, pages.Weights()) == "Tall trees\n\nThey grow slowly.\n\nRelated work\n\nOthers grow fast."
 
 
+def test_boilerplate_in_an_article_moves_no_border():
+    page = f"""<article><h1>Tall trees</h1><form>{"field " * 60}</form><p>They grow slowly in the shade of others.</p>
+    <aside>{"beside " * 100}</aside><p>This is the last one.</p></article>"""
+    assert pages.main_text(page, pages.Weights()) == "Tall trees\n\nThey grow slowly in the shade of others.\n\nThis is the last one."
+
+
 def test_language_on_held_out_text(spark):
     rng = random.Random(12)
     syllables = {"aa": ["ka", "lo", "mi", "tu"], "bb": ["schr", "ung", "eit", "öch"], "cc": ["ción", "ñar", "que", "os"]}
