@@ -40,6 +40,7 @@ HIGHEST = 4095  # registers run from 0 to this
 PLAUSIBLE = 0.72  # estimates have a deviation of 0.033 at 85%; this is four of them less
 BUCKET_BLOCK = 4_000  # sketches of a bucket in one block
 FAMILY_BLOCK = 2_000_000  # shingles of a family in one block
+FAMILY_TEXTS = 2_000  # texts of a family in one block, as all pairs of two blocks are held at once
 COLUMNS_AT_ONCE = 4_096
 
 _SEEDS = numbered(REGISTERS, 3)
@@ -175,6 +176,12 @@ def _in_pieces(rows: DataFrame, work, *group: str) -> DataFrame:
     return pieces.repartition("piece").sortWithinPartitions("piece").mapInPandas(work, "a long, b long")
 
 
+def family_blocks(members: DataFrame) -> DataFrame:
+    """(component, blocks) for members (component, n_shingles), bounded by their texts and their shingles."""
+    return members.groupBy("component").agg(F.greatest(
+        F.ceil(F.sum("n_shingles") / FAMILY_BLOCK), F.ceil(F.count(F.lit(1)) / FAMILY_TEXTS)).alias("blocks"))
+
+
 def duplicate_components(documents: DataFrame) -> DataFrame:
     """(doc_id, n_shingles, component_id) of every document.
 
@@ -199,9 +206,7 @@ def duplicate_components(documents: DataFrame) -> DataFrame:
     plausible = _in_pieces(met.join(firsts.select("id", "n_shingles", "registers"), "id"), _plausible, "bucket")
     families = components(plausible)
 
-    weights = checked_join(firsts.select("id", "n_shingles"), families, "id").groupBy("component").agg(
-        F.ceil(F.sum("n_shingles") / FAMILY_BLOCK).alias("blocks"))
-    kin = cut_lineage(families.join(weights, "component"))
+    kin = cut_lineage(families.join(family_blocks(checked_join(firsts.select("id", "n_shingles"), families, "id")), "component"))
     texts = checked_join(docs.withColumnRenamed("doc_id", "id"), kin, "id").select("id", "text", "component", "blocks")
     linked = components(_in_pieces(texts, _verified, "component"))
 

@@ -160,6 +160,15 @@ def test_near_duplicates_equal_brute_force(spark, odd_rows):
     assert all(r["n_shingles"] == len(sets[r["doc_id"]]) for r in out)
 
 
+def test_large_families_are_compared_in_blocks(spark, monkeypatch):
+    short = spark.range(50_000).select(F.lit(1).alias("component"), F.lit(21).alias("n_shingles"))
+    assert near_duplicates.family_blocks(short).first()["blocks"] == 25
+    monkeypatch.setattr(near_duplicates, "FAMILY_TEXTS", 10)
+    text = prose(random.Random(4), 80)
+    rows = [(i, f"{text} number{i}", "a") for i in range(60)]
+    assert {r["component_id"] for r in near_duplicates.duplicate_components(documents(spark, rows)).collect()} == {0}
+
+
 def test_one_of_each_group_stays(spark):
     text = prose(random.Random(3), 80)
     rows = [(1, text, "a"), (1, text, "a"), (2, text, "a"), (3, "", "a"), (3, "", "a"), (4, None, "a"), (None, "alone", "b")]
