@@ -1,7 +1,8 @@
 """Finding benchmark questions in documents, even with other names and numbers.
 
 Texts are reduced to templates: numbers, names and units become typed
-placeholders, punctuation and case go.  Windows of five template words are hashed
+placeholders, punctuation and case go.  A run of capitalised words is one name, so
+``Anna`` and ``Mary Jane`` look alike.  Windows of five template words are hashed
 and joined with those of the benchmark.  A document that holds at least 80% of an
 item's windows is a candidate.  Its slots are then compared: where the item says
 ``Anna`` twice, a re-parameterised copy says one other name twice.  A document
@@ -31,23 +32,45 @@ UNITS = (
 )
 
 
-def _words(text: Column) -> Column:
-    """The text without punctuation, words parted by one space."""
-    return F.trim(F.regexp_replace(F.regexp_replace(text, r"[^\p{L}\p{N}\s]+", ""), r"\s+", " "))
+# Joins the words of one name; a code point that no text may hold.
+JOINT = "\ufdd0"
+_CAPITALISED = r"\p{Lu}[\p{Lu}'’-]*\p{Ll}[\p{L}\p{N}'’-]*"
+# Two capitals or more are an acronym, unless words around them are all capitals too.
+_ACRONYM = r"(?=\p{Lu}{2})(?<!\p{Lu}{2}[^\p{L}]{1,9})\p{Lu}{2,}(?![\p{L}\p{N}])(?![^\p{L}]{1,9}\p{Lu}{2})"
+_NAME_PART = rf"(?:{_CAPITALISED}|{_ACRONYM})"
+_INITIAL = r"\p{Lu}\.? "
+_WITHIN_NAME = rf"(?=\p{{Lu}})(?<![\p{{L}}\p{{N}}'’-])({_NAME_PART}|\G(?!^)\p{{Lu}}\.?) (?=(?:{_INITIAL}){{0,2}}{_NAME_PART})"
+
+
+def _words(text: Column, runs: bool = True) -> Column:
+    """The text without punctuation, words parted by one space and those of one name by JOINT."""
+    joined = F.regexp_replace(text, _WITHIN_NAME, f"$1{JOINT}") if runs else text
+    return F.trim(F.regexp_replace(F.regexp_replace(joined, rf"[^\p{{L}}\p{{N}}\s{JOINT}]+", ""), r"\s+", " "))
 
 
 def _template(words: Column, names: bool = True) -> Column:
     """``words`` with placeholders, word for word."""
-    named = F.regexp_replace(words, r"(?<!\S)\p{Lu}\p{Ll}+(?!\S)", NAME) if names else words
+    named = F.regexp_replace(words, rf"(?<!\S)(?:\p{{Lu}}+\p{{Ll}}\S*|\p{{Lu}}{{2,}}{JOINT}\S+|{_ACRONYM})(?!\S)", NAME) if names else words
     numbered = F.regexp_replace(named, r"(?<!\S)\p{N}\S*", NUMBER)
     measured = F.regexp_replace(numbered, rf"(?<=(?:^| ){NUMBER} )(?i:{'|'.join(UNITS)})(?!\S)", UNIT)
     return F.lower(measured)
 
 
-def template_words(texts: DataFrame, names: bool = True) -> DataFrame:
-    """``texts`` with ``words`` and their ``template``, two arrays of equal length, for ``text``."""
-    cleaned = texts.withColumn("words", _words(F.col("text")))
-    return cleaned.withColumn("template", F.split(_template(F.col("words"), names), " ", -1)).withColumn("words", F.split("words", " ", -1))
+def template_words(texts: DataFrame, runs: bool = True) -> DataFrame:
+    """``texts`` with ``words`` and their ``template``, two arrays of equal length, for ``text``.
+
+    With ``runs`` a name of several words is one element, else each of its words is.
+    """
+    cleaned = texts.withColumn("words", _words(F.col("text"), runs))
+    return cleaned.withColumn("template", F.split(_template(F.col("words")), " ", -1)).withColumn("words", F.split("words", " ", -1))
+
+
+def _plain_words(items: DataFrame) -> DataFrame:
+    """Items of ``template_words`` with their names as words, and in ``element`` where each word stood."""
+    parted = F.flatten(F.transform("words", lambda w, i: F.transform(F.split(w, JOINT), lambda part: F.struct(part.alias("word"), i.alias("element")))))
+    plain = items.withColumn("parted", parted).withColumn("words", F.col("parted.word"))
+    return plain.withColumn("template", F.split(_template(F.array_join("words", " "), names=False), " ", -1)) \
+        .withColumn("element", F.col("parted.element")).drop("parted")
 
 
 def _windows(template: str) -> Column:
@@ -66,17 +89,32 @@ def leaked_items(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     empty result.
     """
     given = benchmark.select("item_id", "text").where(F.col("text").isNotNull())
+    docs = documents.select("doc_id", "text").where(F.col("text").isNotNull())
+    # Items that are hardly more than names have too few elements, so their names count word for word.
+    few = F.size(F.split(_words(F.col("text")), " ", -1)) < WINDOW
+    short = cut_lineage(given.where(few & (F.size(F.split(_words(F.col("text"), runs=False), " ", -1)) >= WINDOW)))
+    found = _leaked(docs, given.where(~few), runs=True)
+    return found if short.isEmpty() else found.unionByName(_leaked(docs, short, runs=False))
+
+
+def _leaked(docs: DataFrame, given: DataFrame, runs: bool) -> DataFrame:
+    named = template_words(given, runs).withColumn("element", F.sequence(F.lit(0), F.size("words") - 1))
     # Text all in capitals shows no names, so items are also looked for with their names as words.
-    items = template_words(given).unionByName(template_words(given, names=False))
+    # Both forms count the same places: those of the elements with names.
+    last = F.size("template") - WINDOW
+    items = named.withColumn("last", last).withColumn("form", F.lit(0))
+    items = items.unionByName(_plain_words(items).withColumn("form", F.lit(1)))
     items = cut_lineage(
-        items.select("item_id", "words", "template", F.posexplode(_windows("template")).alias("item_at", "window"))
-        .select("item_id", "item_at", "window", F.slice("words", F.col("item_at") + 1, WINDOW).alias("item_words"),
-                F.slice("template", F.col("item_at") + 1, WINDOW).alias("item_template")).distinct())
+        items.select("item_id", "form", "words", "template", "element", "last", F.posexplode(_windows("template")).alias("place", "window"))
+        .select("item_id", F.least(F.col("element")[F.col("place")], "last").alias("item_at"), "window", F.struct(
+            "form", "place", F.slice("words", F.col("place") + 1, WINDOW).alias("item_words"),
+            F.slice("template", F.col("place") + 1, WINDOW).alias("item_template")).alias("read"))
+        .groupBy("item_id", "item_at", "window").agg(F.min("read").alias("read"))
+        .select("item_id", "item_at", "window", "read.place", "read.item_words", "read.item_template"))
     totals = items.groupBy("item_id").agg(F.count_distinct("item_at").alias("windows"))
 
-    docs = documents.select("doc_id", "text").where(F.col("text").isNotNull())
-    placed = template_words(docs).select("doc_id", F.posexplode(_windows("template")).alias("at", "window"))
-    met = cut_lineage(checked_join(placed, items.select("item_id", "item_at", "window").distinct(), "window").distinct())
+    placed = template_words(docs, runs).select("doc_id", F.posexplode(_windows("template")).alias("at", "window"))
+    met = cut_lineage(checked_join(placed, items.select("item_id", "item_at", "place", "window"), "window").distinct())
     near = cut_lineage(
         checked_join(met.groupBy("doc_id", "item_id").agg(F.count_distinct("item_at").alias("held")), cut_lineage(totals), "item_id")
         .select("doc_id", "item_id", (F.col("held") / F.col("windows")).alias("share")).where(F.col("share") >= LEAST_SHARE))
@@ -84,8 +122,8 @@ def leaked_items(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     # Slots: what the document says where the item has a name, number or unit.
     places = cut_lineage(met.join(near.select("doc_id", "item_id"), ["doc_id", "item_id"]))
     read = checked_join(docs, cut_lineage(near.select("doc_id").distinct()), "doc_id")
-    read = template_words(read).join(places, "doc_id").select(
-        "doc_id", "item_id", "item_at", "window", (F.col("at") - F.col("item_at")).alias("shift"), F.slice("words", F.col("at") + 1, WINDOW).alias("doc_words"))
+    read = template_words(read, runs).join(places, "doc_id").select(
+        "doc_id", "item_id", "item_at", "window", (F.col("at") - F.col("place")).alias("shift"), F.slice("words", F.col("at") + 1, WINDOW).alias("doc_words"))
     slots = (
         checked_join(read, items, ["item_id", "item_at", "window"])
         .select("doc_id", "item_id", "shift", F.explode(F.arrays_zip("item_words", "item_template", "doc_words")).alias("s"))

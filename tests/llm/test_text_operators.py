@@ -232,6 +232,18 @@ def test_leaks_survive_new_names_and_numbers(spark):
     assert out[2]["consistency"] == 1.0 and 7 not in out or out[7]["consistency"] < 1.0
 
 
+def test_leaks_survive_names_of_other_lengths(spark):
+    item = "How far does Anna walk if she goes 3 km north and 4 km east"
+    names = ["Anna", "Mary Jane", "Ronald McDonald", "O'Brien", "NASA", "John F. Kennedy", "Ana Maria Lopez Garcia"]
+    rows = [(i, f"so it was. {item.replace('Anna', name)}? nobody knew.", "a") for i, name in enumerate(names)]
+    title = "Who Wrote The Great Gatsby"
+    rows += [(20, item.upper(), "a"), (21, item.lower(), "a"), (22, f"they ask: {title}?", "a")]
+    benchmark = spark.createDataFrame([(1, item), (2, title)], "item_id long, text string")
+    out = {(r["doc_id"], r["item_id"]): r for r in decontamination.leaked_items(documents(spark, rows), benchmark).collect()}
+    assert set(out) == {*((i, 1) for i in range(len(names))), (20, 1), (21, 1), (22, 2)}
+    assert all(r["share"] == r["consistency"] == 1.0 for r in out.values())
+
+
 def test_page_text_is_the_article():
     page = """<html><head><title>T</title><script>var t="</p>";</script></head><body><header>Site</header>
     <nav><ul><li><a href="/">Home</a></li></ul></nav><div class="ad">Buy now</div>
