@@ -16,14 +16,17 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .plans import audits, reports
+from .plans import audits, insights, members, reports
 from .plans import dimensions as dims
+from .plans.calendar import DEFAULT_END, DEFAULT_START, activity_range, extend_calendar
 from .plans.calendar import calendar_dimension as _calendar
+from .plans.fulfilment import load_fulfilment
 from .plans.hierarchy import reporting_chains
-from .plans.inventory import MONTH, inventory_facts, negative_stock, stock_balances
+from .plans.inventory import MONTH, inventory_facts, negative_stock, refresh_on_order, stock_balances
 from .plans.pipelines import (
     QUARANTINE_TABLE, append_sales_facts, append_staged_facts, load_dimensions, run_full_load, stage_orders,
 )
+from .plans.restatement import restate_sales
 from .plans.sales import classify_order_lines
 from .plans.sales import missed_late_lines as late_lines
 from .plans.star import STAR_TABLES, Star
@@ -71,6 +74,29 @@ def _star(spark: SparkSession, source_dir: str) -> Star:
 
 # ------------------------------------------------------------- dimensions
 
+def calendar_dimension(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """The calendar, extended to every day with an order or a stock movement; keys never move."""
+    wh = new_warehouse(spark, "calendar", root)
+    calendar = extend_calendar(wh, DEFAULT_START, DEFAULT_END)
+    active = activity_range(Sources(spark, source_dir))
+    return extend_calendar(wh, *active) if active else calendar
+
+
+def customer_feed_into_customers(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """One customer dimension from the full extracts and the web shop; the full extracts win."""
+    wh = new_warehouse(spark, "all_customers", root)
+    return wh.write("dim_customer", dims.customer_dimension_of_all_sources(Sources(spark, source_dir)))
+
+
+def erase_former_customers(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """The customer dimension without the personal data of customers who left."""
+    src = Sources(spark, source_dir)
+    wh = new_warehouse(spark, "erasure", root)
+    if not wh.has("dim_customer"):
+        wh.write("dim_customer", dims.customer_dimension(src))
+    return members.erase_customers(wh, members.former_customers(wh.read("dim_customer"), src.customers))
+
+
 def product_dimension_history(spark: SparkSession, source_dir: str) -> DataFrame:
     return dims.product_dimension(Sources(spark, source_dir))
 
@@ -139,6 +165,40 @@ def inventory_fact_load(spark: SparkSession, source_dir: str, root: str | None =
     return wh.write("fact_inventory", facts, partition_by=[MONTH]).drop(MONTH)
 
 
+def inventory_on_order(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Daily inventory facts with the quantity on order that day, from purchase orders not yet received."""
+    src = Sources(spark, source_dir)
+    wh = new_warehouse(spark, "on_order", root)
+    load_dimensions(spark, src, wh)
+    if not wh.has("fact_inventory"):
+        wh.write("fact_inventory", inventory_facts(src.inventory_transactions, wh.read("dim_date"), wh.read("dim_product"),
+                                                   wh.read("dim_store"), with_month=True), partition_by=[MONTH])
+    return refresh_on_order(wh, src.purchase_orders).select(
+        "date_key", "product_key", "store_key", "quantity_on_hand", F.col("quantity_on_order").cast("long"))
+
+
+def order_fulfilment_fact_load(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """One fact per order that follows it from order to shipment."""
+    src = Sources(spark, source_dir)
+    wh = new_warehouse(spark, "fulfilment", root)
+    load_dimensions(spark, src, wh)
+    return load_fulfilment(src, wh)
+
+
+def sales_fact_point_in_time(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """The loaded sales, bound to the dimension versions valid on their order date."""
+    return restate_sales(_star(spark, source_dir), new_warehouse(spark, "point_in_time", root))
+
+
+def load_sales_of_unknown_members(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Sales facts without the loss of a sale: members that no extract lists get a placeholder."""
+    src = Sources(spark, source_dir)
+    wh = new_warehouse(spark, "all_sales", root)
+    if not wh.has("dim_store"):
+        load_dimensions(spark, src, wh)
+    return members.load_sales_of_unknown_members(src, wh)
+
+
 def inventory_balance(spark: SparkSession, source_dir: str) -> DataFrame:
     star = _star(spark, source_dir)
     return stock_balances(star.fact_inventory, star.dim_date, star.dim_product, star.dim_store)
@@ -153,8 +213,26 @@ def register_views(spark: SparkSession, source_dir: str) -> None:
     reports.register_views(_star(spark, source_dir))
 
 
+def report_views_in_sql(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish the three report views to SQL, and total each of them by its name."""
+    reports.publish_views(loaded_warehouse(spark, source_dir))
+    return spark.sql(reports.VIEW_TOTALS)
+
+
 # ---------------------------------------------------------------- reports
 
+def customer_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    return insights.cohort_retention(_star(spark, source_dir))
+
+
+def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    return insights.products_bought_together(_star(spark, source_dir))
+
+
+def stock_ageing(spark: SparkSession, source_dir: str) -> DataFrame:
+    return insights.stock_ageing(_star(spark, source_dir))
+
+
 def daily_sales_view(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.daily_sales(_star(spark, source_dir))
 

@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions import calendar as cal
+from ..sources.tables import Sources
+from ..sources.warehouse import Warehouse
 
 DEFAULT_START = dt.date(2020, 1, 1)
 DEFAULT_END = dt.date(2025, 12, 31)
@@ -69,6 +71,23 @@ def calendar_dimension(spark: SparkSession, start=DEFAULT_START, end=DEFAULT_END
     )
 
 
+def extend_calendar(wh: Warehouse, start, end) -> DataFrame:
+    """Add the missing days of ``start``..``end`` to ``dim_date``; rows already there keep their keys."""
+    existing = wh.read_or("dim_date")
+    missing = calendar_dimension(wh.spark, start, end, existing)
+    if existing is not None and missing.isEmpty():
+        return existing
+    return wh.write("dim_date", missing, action="append")
+
+
+def activity_range(src: Sources) -> tuple[dt.date, dt.date] | None:
+    """The first and last day with an order or a stock movement; None without any."""
+    days = src.order_headers.select(F.to_date("order_date").alias("day")).unionByName(
+        src.inventory_transactions.select(F.to_date("transaction_date").alias("day")))
+    first, last = days.agg(F.min("day"), F.max("day")).first()
+    return None if first is None else (first, last)
+
+
 # Reference SQL: the default calendar, 2020-01-01 through 2025-12-31.
 CALENDAR_SQL = """
 SELECT CAST(row_number() OVER (ORDER BY d) AS BIGINT) AS date_key,
@@ -85,3 +104,24 @@ SELECT CAST(row_number() OVER (ORDER BY d) AS BIGINT) AS date_key,
        false AS is_holiday
 FROM generate_series(DATE '2020-01-01', DATE '2025-12-31', INTERVAL 1 DAY) AS t(d)
 """
+
+# The default calendar, then every other day of activity numbered after it.
+CALENDAR_DIMENSION_SQL = f"""
+WITH calendar_dimension AS ({CALENDAR_SQL}),
+activity AS (
+  SELECT CAST(order_date AS DATE) AS day FROM order_headers
+  UNION ALL SELECT CAST(transaction_date AS DATE) FROM inventory_transactions
+),
+added AS (
+  SELECT CAST(d AS DATE) AS d
+  FROM generate_series((SELECT min(day) FROM activity), (SELECT max(day) FROM activity), INTERVAL 1 DAY) AS t(d)
+  WHERE CAST(d AS DATE) NOT IN (SELECT full_date FROM calendar_dimension)
+)
+SELECT * FROM calendar_dimension
+UNION ALL
+SELECT CAST((SELECT max(date_key) FROM calendar_dimension) + row_number() OVER (ORDER BY d) AS BIGINT), d,
+       CAST(year(d) AS INTEGER), CAST(quarter(d) AS INTEGER), CAST(month(d) AS INTEGER),
+       rpad(monthname(d), 9, ' '), CAST(day(d) AS INTEGER), CAST(weekofyear(d) AS INTEGER),
+       CAST(dayofweek(d) AS INTEGER), rpad(dayname(d), 9, ' '), dayofweek(d) IN (0, 6), false
+FROM added
+"""

@@ -10,7 +10,7 @@ incremental merge and the streaming load apply one extract at a time.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.names import name_part
@@ -37,6 +37,11 @@ CUSTOMER_FEED = Scd2Spec(
     tracked=("first_name", "last_name", "email"),
     attributes=("first_name", "last_name", "email"),
 )
+CUSTOMER_OF_ALL_SOURCES = Scd2Spec(
+    business_key="customer_id", surrogate_key="customer_key",
+    tracked=("source", "first_name", "last_name", "email"),
+    attributes=(*CUSTOMER.attributes, "source"),
+)
 EMPLOYEE = Scd2Spec(
     business_key="employee_id", surrogate_key="employee_key",
     tracked=("first_name", "last_name", "title", "hire_date", "reports_to"),
@@ -118,6 +123,32 @@ def customer_feed_dimension(src: Sources) -> DataFrame:
     return replay_history(customer_feed_snapshots(src.customer_feed), CUSTOMER_FEED)
 
 
+def customer_snapshots_of_all_sources(customers: DataFrame, feed: DataFrame, signups: DataFrame) -> DataFrame:
+    """Customer rows of the full extracts and of the web shop, with the ``source`` that each is from.
+
+    The full extracts win: from the first one that holds a customer's names, the web
+    shop's rows of that customer no longer count.  On one date the feed goes before
+    the sign-ups.
+    """
+    day = ["customer_id", "extract_date"]
+    fed = customer_feed_snapshots(feed)
+    shop = fed.unionByName(customer_feed_snapshots(signups).join(fed.select(*day), day, "left_anti"))
+    rows = (
+        customer_snapshots(customers).withColumn("source", F.lit("customers"))
+        .unionByName(shop.withColumn("source", F.lit("feed")), allowMissingColumns=True)
+    )
+    listed = F.min(F.when(F.col("source") == "customers", F.col("extract_date"))).over(Window.partitionBy("customer_id"))
+    return rows.withColumn("_listed", listed).where(
+        (F.col("source") == "customers") | F.col("_listed").isNull() | (F.col("extract_date") < F.col("_listed"))
+    ).drop("_listed")
+
+
+def customer_dimension_of_all_sources(src: Sources) -> DataFrame:
+    """One customer dimension from the full extracts, the web-shop feed and its sign-ups."""
+    return replay_history(customer_snapshots_of_all_sources(src.customers, src.customer_feed, src.web_signups),
+                          CUSTOMER_OF_ALL_SOURCES)
+
+
 def employee_versions(src: Sources) -> DataFrame:
     """Employee versions still holding the supervisor's business id."""
     return replay_history(employee_snapshots(src.employees), EMPLOYEE)
@@ -291,3 +322,27 @@ SELECT n.effective_date AS extract_date, n.product_id, o.version AS old_version,
 FROM product_dimension AS n
 JOIN product_dimension AS o ON o.product_id = n.product_id AND o.version = n.version - 1
 """)
+CUSTOMERS_OF_ALL_SOURCES_SQL = """
+SELECT customer_id, first_name, last_name, email, phone, address, city, state, country, postal_code,
+       'customers' AS source, extract_date
+FROM customer_source
+UNION ALL
+SELECT f.customer_id, split_part(f.name, ' ', 1), split_part(f.name, ' ', 2), f.email,
+       NULL, NULL, NULL, NULL, NULL, NULL, 'feed', f.extract_date
+FROM (
+  SELECT DISTINCT customer_id, name, email, extract_date FROM customer_feed WHERE name IS NOT NULL
+  UNION ALL
+  SELECT DISTINCT customer_id, name, email, extract_date FROM web_signups AS w
+  WHERE name IS NOT NULL AND NOT EXISTS (
+    SELECT 1 FROM customer_feed AS c
+    WHERE c.name IS NOT NULL AND c.customer_id = w.customer_id AND c.extract_date = w.extract_date)
+) AS f
+LEFT JOIN (SELECT customer_id, min(extract_date) AS listed FROM customer_source GROUP BY customer_id) AS l
+  ON l.customer_id = f.customer_id
+WHERE l.listed IS NULL OR f.extract_date < l.listed
+"""
+CUSTOMER_FEED_INTO_CUSTOMERS_SQL = with_parts(
+    [CUSTOMER_PARTS[0], ("customers_of_all_sources", CUSTOMERS_OF_ALL_SOURCES_SQL)],
+    _history_sql("customers_of_all_sources", "customer_id", ["source", "first_name", "last_name", "email"],
+                 ["first_name", "last_name", "email", "phone", "address", "city", "state", "country", "postal_code",
+                  "source"], "customer_key"))

@@ -13,6 +13,7 @@ movement, and a hot product or store collapses map-side.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,6 +21,7 @@ from ..functions.calendar import year_month
 from ..functions.money import store_money
 from ..operators.joins import current_rows, lookup_join
 from ..operators.keys import id_bucket, number_rows
+from ..sources.warehouse import Warehouse
 from .calendar import CALENDAR_SQL
 from .dimensions import PRODUCT_PARTS, STORE_PARTS
 from .sales import calendar_lookup
@@ -172,6 +174,62 @@ def negative_stock(balances: DataFrame) -> DataFrame:
     )
 
 
+def open_quantities(facts: DataFrame, purchase_orders: DataFrame, calendar: DataFrame, product_dim: DataFrame,
+                    store_dim: DataFrame) -> DataFrame:
+    """``facts`` with ``quantity_on_order``: what was ordered up to their day and had not arrived by then.
+
+    An order adds its quantity on the day it is placed and takes it away on the day it
+    arrives; one that arrives no later than that is never open.  Both are summed per
+    day, product and store, so a running total over days replaces a range join, and
+    the busiest pair has at most a few rows per day.
+    """
+    pair = ["product_id", "store_id"]
+    orders = purchase_orders.distinct().where(
+        F.col("product_id").isNotNull() & F.col("store_id").isNotNull()
+        & (F.col("received_date").isNull() | (F.col("received_date") > F.col("order_date"))))
+    steps = F.explode(F.array(F.struct(F.col("order_date").alias("day"), F.col("quantity").alias("step")),
+                              F.struct(F.col("received_date").alias("day"), (-F.col("quantity")).alias("step"))))
+    changes = (
+        orders.select(*pair, steps.alias("s")).select(*pair, "s.day", "s.step").where(F.col("day").isNotNull())
+        .groupBy(*pair, "day").agg(F.sum("step").alias("step"))
+    )
+    days = (
+        facts.select("inventory_key", "date_key", "product_key", "store_key")
+        .join(calendar.select("date_key", F.col("full_date").alias("day")), "date_key")
+        .join(product_dim.select("product_key", "product_id"), "product_key")
+        .join(store_dim.select("store_key", "store_id"), "store_key")
+        .select(*pair, "day", F.lit(0).cast("long").alias("step"), "inventory_key")
+    )
+    upto = Window.partitionBy(*pair).orderBy("day").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    on_order = (
+        days.unionByName(changes.withColumn("inventory_key", F.lit(None).cast("long")))
+        .withColumn("quantity_on_order", F.sum("step").over(upto).cast("int"))
+        .where(F.col("inventory_key").isNotNull())
+        .select("inventory_key", "quantity_on_order")
+    )
+    return facts.drop("quantity_on_order").join(on_order, "inventory_key").select(*facts.columns)
+
+
+def refresh_on_order(wh: Warehouse, purchase_orders: DataFrame) -> DataFrame:
+    """Bring ``quantity_on_order`` in ``fact_inventory`` up to date; returns the table.
+
+    Only months in which a quantity changes are rewritten, so a rerun writes nothing.
+    """
+    facts = wh.read("fact_inventory")
+    current = open_quantities(facts, purchase_orders, wh.read("dim_date"), wh.read("dim_product"),
+                              wh.read("dim_store")).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        before = facts.select("inventory_key", F.col("quantity_on_order").alias("_before"))
+        stale = current.join(before, "inventory_key").where(~F.col("quantity_on_order").eqNullSafe(F.col("_before")))
+        months = [r[0] for r in stale.select(MONTH).distinct().collect()]  # one value per month
+        if not months:
+            return facts
+        return wh.write("fact_inventory", current.where(F.col(MONTH).isin(months)), action="replace_partitions",
+                        partition_by=[MONTH])
+    finally:
+        current.unpersist()
+
+
 # ------------------------------------------------------------ reference SQL
 
 INVENTORY_FACTS_SQL = """
@@ -212,3 +270,15 @@ SELECT product_id, store_id, min(full_date) AS first_negative_date, count(*) AS
        min(balance) AS lowest_balance
 FROM balances WHERE balance < 0 GROUP BY product_id, store_id
 """)
+INVENTORY_ON_ORDER_SQL = with_parts(INVENTORY_PARTS, """
+SELECT f.date_key, f.product_key, f.store_key, f.quantity_on_hand,
+       CAST(coalesce(sum(o.quantity), 0) AS BIGINT) AS quantity_on_order
+FROM inventory_facts AS f
+JOIN calendar_dimension AS d ON d.date_key = f.date_key
+JOIN product_dimension AS p ON p.product_key = f.product_key
+JOIN store_dimension AS s ON s.store_key = f.store_key
+LEFT JOIN (SELECT DISTINCT * FROM purchase_orders) AS o
+  ON o.product_id = p.product_id AND o.store_id = s.store_id AND o.order_date <= d.full_date
+ AND (o.received_date IS NULL OR o.received_date > d.full_date)
+GROUP BY f.inventory_key, f.date_key, f.product_key, f.store_key, f.quantity_on_hand
+""")

@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.names import full_name
+from ..sources.warehouse import Warehouse
 from .inventory import INVENTORY_PARTS
 from .sales import SALES_PARTS
 from .sqltext import with_parts
-from .star import Star
+from .star import STAR_TABLES, Star
 
 TOTAL = "decimal(20,2)"
 
@@ -98,6 +99,33 @@ def register_views(star: Star) -> None:
     sales_analysis(star).createOrReplaceTempView("vw_sales_analysis")
 
 
+def publish_views(wh: Warehouse) -> None:
+    """Register the views over the tables of ``wh``, and again after each commit to it.
+
+    So facts that are loaded later through the same warehouse object show in them.
+    """
+    def register(table: str) -> None:
+        if table in STAR_TABLES:
+            register_views(Star(**{name: wh.read(name) for name in STAR_TABLES}))
+
+    register("fact_sales")
+    wh.after_commit(register)
+
+
+# Rows and totals of the three views, read by their names.
+VIEW_TOTALS = """
+SELECT 'vw_daily_sales' AS view_name, count(*) AS row_count, sum(quantity) AS total_quantity,
+       CAST(sum(sales_amount) AS DECIMAL(30,2)) AS total_amount
+FROM vw_daily_sales
+UNION ALL
+SELECT 'vw_inventory_status', count(*), sum(quantity_on_hand), CAST(sum(stock_value) AS DECIMAL(30,2))
+FROM vw_inventory_status
+UNION ALL
+SELECT 'vw_sales_analysis', count(*), sum(total_quantity), CAST(sum(total_sales) AS DECIMAL(30,2))
+FROM vw_sales_analysis
+"""
+
+
 # ---------------------------------------------------------------- reports
 
 def sales_by_category_month(star: Star) -> DataFrame:
@@ -410,3 +438,6 @@ JOIN calendar_dimension AS d ON d.date_key = f.date_key
 JOIN product_dimension AS p ON p.product_key = f.product_key
 GROUP BY ALL
 """)
+REPORT_VIEWS_IN_SQL = with_parts(
+    [("vw_daily_sales", DAILY_SALES_VIEW_SQL), ("vw_inventory_status", INVENTORY_STATUS_VIEW_SQL),
+     ("vw_sales_analysis", SALES_ANALYSIS_VIEW_SQL)], VIEW_TOTALS)

@@ -10,12 +10,13 @@ switches readers only after the write has finished.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.calendar import year_month
-from ..sources.warehouse import Warehouse
+from ..sources.warehouse import Warehouse, data_files
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
@@ -113,7 +114,7 @@ def superseded_sizes(wh: Warehouse) -> DataFrame:
     were rewritten since is still read and not listed.
     """
     live = {path for name in wh.tables() for path in wh.paths(name)}
-    old = [(c.table_name, c.path) for c in wh.commits() if c.path and c.path not in live]
+    old = [(name, path) for name in wh.tables() for path in wh.stored_paths(name) if path not in live]
     versions = wh.spark.createDataFrame(old, "table_name string, path string")
     if not old:
         return versions.select("*", F.lit(0).cast("long").alias("file_count"), F.lit(0).cast("long").alias("total_bytes"))
@@ -126,3 +127,20 @@ def superseded_sizes(wh: Warehouse) -> DataFrame:
         .groupBy("table_name", "path").agg(F.count("length").alias("file_count"),
                                            F.coalesce(F.sum("length"), F.lit(0)).alias("total_bytes"))
     )
+
+
+def reclaimable_space(wh: Warehouse) -> DataFrame:
+    """``table_name, superseded_rows, file_count, total_bytes`` of the files that no reader uses any more.
+
+    Counted by file, so partitions that were rewritten since are included.  Tables
+    without such files give no row.  Only row counts and file sizes are read.
+    """
+    found = []
+    for name in wh.tables():
+        stored = wh.spark.read.option("recursiveFileLookup", "true").parquet(*wh.stored_paths(name))
+        unused = data_files(stored).join(wh.files(name), "path", "left_anti")
+        found.append(unused.groupBy().agg(
+            F.lit(name).alias("table_name"), F.sum("n").alias("superseded_rows"), F.count(F.lit(1)).alias("file_count"),
+            F.sum("bytes").alias("total_bytes")).where(F.col("file_count") > 0))
+    none = wh.spark.createDataFrame([], "table_name string, superseded_rows bigint, file_count bigint, total_bytes bigint")
+    return reduce(DataFrame.unionByName, found, none)

@@ -116,6 +116,22 @@ SOURCES: dict[str, SourceTable] = {
 
 SOURCE_NAMES = tuple(SOURCES)
 
+# Further deliveries that single jobs take in beside the regular load.
+DELIVERIES: dict[str, SourceTable] = {
+    t.name: t
+    for t in [
+        SourceTable("web_signups", SOURCES["customer_feed"].columns, max_length={"email": 100}),
+        SourceTable("late_order_lines", (*SOURCES["order_details"].columns, ("created_at", TS)),
+                    required=SOURCES["order_details"].required),
+        SourceTable(
+            "purchase_orders",
+            _cols(("purchase_order_id", L), ("supplier_id", L), ("store_id", L), ("product_id", L), ("quantity", I),
+                  ("order_date", D), ("received_date", D), ("created_at", TS)),
+            required=("quantity", "order_date"),
+        ),
+    ]
+}
+
 
 def conform(df: DataFrame, table: SourceTable) -> DataFrame:
     """Project ``df`` onto the declared columns and types, in declared order."""
@@ -146,10 +162,11 @@ class Sources:
     def table(self, name: str) -> DataFrame:
         if name not in self._frames:
             raw = self.spark.read.parquet(self.path(name))
-            self._frames[name] = conform(raw, SOURCES[name]) if name in SOURCES else raw
+            declared = SOURCES.get(name) or DELIVERIES.get(name)
+            self._frames[name] = conform(raw, declared) if declared else raw
         return self._frames[name]
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name.startswith("_") or name not in SOURCES:
+        if name.startswith("_") or name not in {**SOURCES, **DELIVERIES}:
             raise AttributeError(name)
         return self.table(name)

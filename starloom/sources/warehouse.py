@@ -3,8 +3,9 @@
 Parquet has no in-place update, and overwriting a path that the same plan
 reads destroys it.  So every write goes to a fresh directory
 ``<root>/<table>/<commit_id>``, and only after the Spark job has finished
-(and the table's checks have passed) is one row appended to the registry
-``<root>/_registry``, itself a small Parquet table.  Readers resolve a table
+(and the table's checks have passed) is one row added to the registry
+``<root>/_registry``: one folder per commit, so that sessions which load the
+same warehouse at the same time never write to one place.  Readers resolve a table
 through the registry: its latest ``replace`` commit plus any later
 ``append`` commits, minus the partitions that a later
 ``replace_partitions`` commit rewrote or a ``drop_partitions`` commit removed.  A write that stopped part-way never reaches the
@@ -12,7 +13,8 @@ registry, so readers never see it and a restarted load simply writes again.
 
 Each commit records a ``fingerprint`` of the inputs it was built from; a
 load whose table already carries the current fingerprint skips it, which is
-what makes a rerun change nothing.  Nothing is ever deleted.
+what makes a rerun change nothing.  Superseded versions stay on disk, unless a
+job asks to delete those that it wrote itself.
 """
 
 from __future__ import annotations
@@ -22,6 +24,7 @@ import time
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -49,6 +52,12 @@ class Commit:
     partitions: str = ""
 
 
+def data_files(rows: DataFrame) -> DataFrame:
+    """``path, bytes, n`` of the files behind a scan; no column is read."""
+    return rows.groupBy(F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_size").alias("bytes")).agg(
+        F.count(F.lit(1)).alias("n"))
+
+
 class Warehouse:
     """A folder of versioned Parquet tables and the registry that names them."""
 
@@ -58,6 +67,8 @@ class Warehouse:
         self._commits: list[Commit] | None = None
         # Writes of different tables may run as concurrent Spark jobs; commits are serialized.
         self._lock = threading.RLock()
+        self._written: set[str] = set()  # folders this object wrote, the only ones it may delete
+        self._listeners: list[Callable[[str], None]] = []
 
     # ------------------------------------------------------------ registry
     @property
@@ -72,7 +83,8 @@ class Warehouse:
     def _load_commits(self) -> list[Commit]:
         if self._commits is None:
             try:
-                rows = self.spark.read.option("mergeSchema", "true").parquet(self.registry_path).collect()
+                registry = self.spark.read.option("mergeSchema", "true").option("recursiveFileLookup", "true")
+                rows = registry.parquet(self.registry_path).collect()
             except AnalysisException:
                 rows = []
             commits = [Commit(**{**r.asDict(), "partitions": r.asDict().get("partitions") or ""}) for r in rows]
@@ -106,6 +118,10 @@ class Warehouse:
 
     # --------------------------------------------------------------- reads
     def read(self, name: str) -> DataFrame:
+        return reduce(DataFrame.unionByName, self.scans(name))
+
+    def scans(self, name: str) -> list[DataFrame]:
+        """The scans that together give the rows of ``name``; each still knows its files."""
         live = self.live_commits(name)
         if not live:
             raise KeyError(f"table {name} has no committed data in {self.root}")
@@ -142,10 +158,11 @@ class Warehouse:
                 kind = self.spark.read.parquet(whole[0].path).schema[column].dataType
                 files = self.spark.read.option("recursiveFileLookup", "true").parquet(*[c.path for c in whole])
                 frames.append(files.withColumn(column, F.url_decode(partition).cast(kind)))
-        out = frames[0]
-        for f in frames[1:]:
-            out = out.unionByName(f)
-        return out
+        return frames
+
+    def files(self, name: str) -> DataFrame:
+        """``path, bytes, n`` of the data files that readers of ``name`` use: size, and how many rows they give."""
+        return reduce(DataFrame.unionByName, map(data_files, self.scans(name)))
 
     def read_or(self, name: str, default: DataFrame | None = None) -> DataFrame | None:
         return self.read(name) if self.has(name) else default
@@ -153,13 +170,14 @@ class Warehouse:
     # -------------------------------------------------------------- writes
     def write(self, name: str, df: DataFrame, action: str = "replace", fingerprint: str = "",
               partition_by: Sequence[str] = (), sort_within: Sequence[str] = (),
-              files: int | None = None,
+              files: int | None = None, replaced: Sequence[str] = (),
               check: Callable[[DataFrame], int] | None = None) -> DataFrame:
         """Write ``df`` as a new version (or an append) of ``name`` and commit it.
 
         ``action`` is ``replace`` (a new version), ``append`` (rows added) or
         ``replace_partitions`` (``df`` holds the full new content of every
-        partition it touches; other partitions stay as they are).
+        partition it touches; other partitions stay as they are).  Partitions
+        named in ``replaced`` are replaced too, even if ``df`` has no row for them.
         ``partition_by`` lays the table out in directories; ``sort_within``
         clusters rows inside each file; ``files`` sets the number of output
         tasks for a compacted layout.  ``check`` receives the written rows,
@@ -189,19 +207,21 @@ class Warehouse:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
+        self._written.add(path)
         written = self.spark.read.schema(out.schema).parquet(path)
         count = check(written) if check is not None else written.count()
         if partition_by and not count:
             # Nothing in any partition leaves no file to read a schema from.
             if action != "replace":
-                return self.read(name)
+                return self.drop_partitions(name, partition_by[0], replaced, fingerprint)
             path, partition_by = f"{path}-empty", ()
             df.limit(0).write.mode("errorifexists").parquet(path)
+            self._written.add(path)
         partitions = ""
         if action == "replace_partitions":
             # One value per rewritten partition: bounded by the table's partition count.
-            values = [str(r[0]) for r in written.select(partition_by[0]).distinct().collect()]
-            partitions = "\x1f".join(sorted(values))
+            values = {str(r[0]) for r in written.select(partition_by[0]).distinct().collect()}
+            partitions = "\x1f".join(sorted(values | set(replaced)))
         self._register(Commit(name, commit_id, action, path, count, fingerprint, ",".join(partition_by), partitions))
         return self.read(name)
 
@@ -217,16 +237,42 @@ class Warehouse:
     def _register(self, commit: Commit) -> None:
         with self._lock:
             row = self.spark.createDataFrame([commit.__dict__], REGISTRY_SCHEMA)
-            row.coalesce(1).write.mode("append").parquet(self.registry_path)
+            row.coalesce(1).write.parquet(f"{self.registry_path}/{commit.commit_id}")
             if self._commits is not None:
                 self._commits.append(commit)
+            for listener in self._listeners:
+                listener(commit.table_name)
+
+    def after_commit(self, listener: Callable[[str], None]) -> None:
+        """Call ``listener`` with the table's name after each commit made through this object."""
+        self._listeners.append(listener)
+
+    # ----------------------------------------------------- stored versions
+    def stored_paths(self, name: str) -> list[str]:
+        """The folders of every version of ``name`` that is still stored, read or not."""
+        mine = [c for c in self.commits() if c.table_name == name]
+        deleted = {p for c in mine if c.action == "delete" for p in c.partitions.split("\x1f")}
+        return [c.path for c in mine if c.path and c.path not in deleted]
+
+    def delete_superseded(self, name: str) -> list[str]:
+        """Delete the versions of ``name`` that this object wrote and no reader needs any more.
+
+        Returns the superseded folders that are left because another run wrote
+        them; deleting those is up to an operator.
+        """
+        live = set(self.paths(name))
+        old = [p for p in self.stored_paths(name) if p not in live]
+        mine = [p for p in old if p in self._written]
+        jvm, conf = self.spark._jvm, self.spark._jsc.hadoopConfiguration()
+        for path in mine:
+            folder = jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(conf).delete(folder, True)
+        if mine:
+            commit_id = f"{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
+            self._register(Commit(name, commit_id, "delete", "", 0, "", "", "\x1f".join(mine)))
+        return [p for p in old if p not in self._written]
 
     def size(self, name: str) -> tuple[int, int, int]:
         """(rows, data files, bytes) of the live version of ``name``."""
-        files = (
-            self.read(name).select(F.col("_metadata.file_path").alias("p"), F.col("_metadata.file_size").alias("b"))
-            .groupBy("p").agg(F.first("b").alias("b"))
-            .agg(F.count(F.lit(1)).alias("files"), F.sum("b").alias("bytes"))
-            .first()
-        )
+        files = self.files(name).agg(F.count(F.lit(1)).alias("files"), F.sum("bytes").alias("bytes")).first()
         return self.row_count(name), int(files["files"] or 0), int(files["bytes"] or 0)

@@ -13,7 +13,7 @@ from pathlib import Path
 import duckdb
 
 TABLES = ("categories", "products", "customers", "customer_feed", "employees", "stores", "order_headers",
-          "order_details", "inventory_transactions")
+          "order_details", "inventory_transactions", "web_signups", "late_order_lines", "purchase_orders")
 
 
 def data_root() -> Path:

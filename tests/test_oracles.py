@@ -4,9 +4,20 @@ import pytest
 import support
 
 from starloom import jobs
-from starloom.plans import audits, dimensions, inventory, reports, sales
+from starloom.plans import (
+    audits, calendar, dimensions, fulfilment, insights, inventory, reports, restatement, sales,
+)
 
 CASES = {
+    "calendar_dimension": calendar.CALENDAR_DIMENSION_SQL,
+    "customer_feed_into_customers": dimensions.CUSTOMER_FEED_INTO_CUSTOMERS_SQL,
+    "sales_fact_point_in_time": restatement.SALES_FACT_POINT_IN_TIME_SQL,
+    "order_fulfilment_fact_load": fulfilment.ORDER_FULFILMENT_SQL,
+    "inventory_on_order": inventory.INVENTORY_ON_ORDER_SQL,
+    "report_views_in_sql": reports.REPORT_VIEWS_IN_SQL,
+    "customer_cohort_retention": insights.CUSTOMER_COHORT_RETENTION_SQL,
+    "products_bought_together": insights.PRODUCTS_BOUGHT_TOGETHER_SQL,
+    "stock_ageing": insights.STOCK_AGEING_SQL,
     "product_dimension_history": dimensions.PRODUCT_DIMENSION_HISTORY_SQL,
     "customer_dimension_history": dimensions.CUSTOMER_DIMENSION_HISTORY_SQL,
     "employee_dimension_history": dimensions.EMPLOYEE_DIMENSION_HISTORY_SQL,

@@ -4,6 +4,7 @@ import datetime as dt
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from starloom.operators.scd2 import OPEN_END, Scd2Spec, merge_snapshot, replay_history
 from starloom.plans.audits import dimension_history_audit
@@ -21,17 +22,18 @@ def _rows(df):
     return sorted(tuple(r) for r in df.collect())
 
 
-@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(extracts)
-def test_replay_equals_merging_extract_by_extract(spark, series):
-    data = [(k, n, e, note, DATES[i]) for i, ex in enumerate(series) for k, (n, e, note) in ex.items()]
+@settings(max_examples=3, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(extracts, min_size=1, max_size=30))
+def test_replay_equals_merging_extract_by_extract(spark, many_series):
+    # Each series has ids of its own, so that one run covers all of them.
+    data = [(10 * s + k, n, e, note, DATES[i]) for s, series in enumerate(many_series)
+            for i, extract in enumerate(series) for k, (n, e, note) in extract.items()]
     snaps = spark.createDataFrame(data, SCHEMA)
-    replayed = replay_history(snaps, SPEC)
-    first = [r for r in data if r[4] == DATES[0]]
-    merged = replay_history(spark.createDataFrame(first, SCHEMA), SPEC)
-    for i in range(1, len(series)):
-        snapshot = spark.createDataFrame([r for r in data if r[4] == DATES[i]], SCHEMA).drop("extract_date")
-        merged = merge_snapshot(merged, snapshot, SPEC, DATES[i])
+    replayed = replay_history(snaps, SPEC).checkpoint()
+    merged = replay_history(snaps.where(F.col("extract_date") == F.lit(DATES[0])), SPEC).checkpoint()
+    for day in DATES[1:]:
+        snapshot = snaps.where(F.col("extract_date") == F.lit(day)).drop("extract_date")
+        merged = merge_snapshot(merged, snapshot, SPEC, day).checkpoint()
     got = _rows(replayed)
     assert got == _rows(merged)
     # Invariants: one current row per id, contiguous intervals, dense keys from 1.
