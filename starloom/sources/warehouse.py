@@ -30,8 +30,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-REGISTRY_SCHEMA = ("table_name string, commit_id string, action string, path string, row_count bigint, "
-                   "fingerprint string, partition_by string, partitions string")
+REGISTRY_TYPES = {"table_name": "string", "commit_id": "string", "action": "string", "path": "string",
+                  "row_count": "bigint", "fingerprint": "string", "partition_by": "string", "partitions": "string"}
 ACTIONS = ("replace", "append", "replace_partitions")
 PARTITION_ACTIONS = ("replace_partitions", "drop_partitions")
 
@@ -236,8 +236,9 @@ class Warehouse:
 
     def _register(self, commit: Commit) -> None:
         with self._lock:
-            row = self.spark.createDataFrame([commit.__dict__], REGISTRY_SCHEMA)
-            row.coalesce(1).write.parquet(f"{self.registry_path}/{commit.commit_id}")
+            row = self.spark.range(1, numPartitions=1).select(
+                *[F.lit(getattr(commit, name)).cast(kind).alias(name) for name, kind in REGISTRY_TYPES.items()])
+            row.write.parquet(f"{self.registry_path}/{commit.commit_id}")
             if self._commits is not None:
                 self._commits.append(commit)
             for listener in self._listeners:
