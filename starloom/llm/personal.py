@@ -27,6 +27,7 @@ ROUNDS = 3
 TRUSTED = 0.8
 LEAST_SEEDS = 5  # different seeds that a pattern needs
 CONTEXT_CHARS = 120  # how far back the two words in front are looked for
+PATTERNS_AT_ONCE = 200_000  # patterns whose uses one pass over the texts counts
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -74,10 +75,7 @@ def pattern_spans(text: str) -> list[tuple[str, int, int]]:
 
 
 def _mentions(text: str, seeds: list[tuple[str, int, int]]) -> list[dict]:
-    """Seeds and other identifier-like strings, each with the two words in front.
-
-    ``seen`` is how often the text has those words at all, given once per text.
-    """
+    """Seeds and other identifier-like strings, each with the two words in front."""
     taken = sorted((s, e) for _, s, e in seeds)
     others, k = [], 0
     for m in _OTHER.finditer(text):
@@ -85,16 +83,11 @@ def _mentions(text: str, seeds: list[tuple[str, int, int]]) -> list[dict]:
             k += 1
         if k == len(taken) or taken[k][0] >= m.end():
             others.append((None, *m.span()))
-    if not seeds and not others:
-        return []
-    words = text.lower().split()
-    pairs, told, out = Counter(zip(words, words[1:], strict=False)), Counter(), []
+    out = []
     for kind, start, end in [*seeds, *others]:
         front = tuple(text[max(0, start - CONTEXT_CHARS):start].lower().split()[-2:])
         if len(front) == 2 and any(c.isalpha() for c in front[0] + front[1]):
-            told[front] += 1
-            out.append({"pattern": " ".join(front), "kind": kind, "value": text[start:end], "start": start, "end": end,
-                        "seen": pairs[front] if told[front] == 1 else 0})
+            out.append({"pattern": " ".join(front), "kind": kind, "value": text[start:end], "start": start, "end": end})
     return out
 
 
@@ -109,7 +102,7 @@ def _scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 SPANS = "array<struct<kind:string,start:long,end:long>>"
-MENTIONS = "array<struct<pattern:string,kind:string,value:string,start:long,end:long,seen:long>>"
+MENTIONS = "array<struct<pattern:string,kind:string,value:string,start:long,end:long>>"
 
 
 def scan_texts(documents: DataFrame) -> DataFrame:
@@ -119,15 +112,47 @@ def scan_texts(documents: DataFrame) -> DataFrame:
     return docs.mapInPandas(_scan, f"doc_id {kind}, base {SPANS}, mentions {MENTIONS}")
 
 
-def discovered_values(mentions: DataFrame, rounds: int = ROUNDS) -> DataFrame:
+def pattern_uses(documents: DataFrame, patterns: DataFrame) -> DataFrame:
+    """(pattern, seen): how often all texts have the two words of each pattern, identifier or not.
+
+    Tasks look the words up in a set of bounded size; more patterns take more passes.
+    """
+    def counter(known: frozenset[tuple[str, ...]]):
+        def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            seen: Counter[tuple[str, ...]] = Counter()
+            for rows in batches:
+                for text in rows["text"].dropna():
+                    words = text.lower().split()
+                    seen.update(filter(known.__contains__, zip(words, words[1:], strict=False)))
+            yield pd.DataFrame({"pattern": [" ".join(p) for p in seen], "seen": list(seen.values())}).astype({"seen": "int64"})
+        return count
+
+    texts = documents.select(F.col("text").cast("string").alias("text"))
+    slices = -(-patterns.count() // PATTERNS_AT_ONCE)
+    counted = patterns.select("pattern", F.lit(0).cast("long").alias("seen"))
+    for i in range(slices):
+        some = patterns.where(F.pmod(F.xxhash64("pattern"), F.lit(slices)) == i)
+        known = frozenset(tuple(r["pattern"].split(" ")) for r in some.collect())
+        counted = counted.unionByName(texts.mapInPandas(counter(known), "pattern string, seen long"))
+    return counted.groupBy("pattern").agg(F.sum("seen").alias("seen"))
+
+
+def discovered_values(documents: DataFrame, mentions: DataFrame, rounds: int = ROUNDS) -> DataFrame:
     """(value, kind) of identifiers that only trusted contexts reveal.
 
     Works on counts per (pattern, value), so a frequent pattern is summed where
-    it is read.  A pattern needs ``LEAST_SEEDS`` different seeds of a kind.
+    it is read.  A pattern needs ``LEAST_SEEDS`` different seeds of a kind, and its
+    uses are counted over all ``documents``, those without an identifier included.
     """
     edges = cut_lineage(mentions.groupBy("pattern", "value", F.col("kind").alias("seed_kind")).agg(
-        F.count(F.lit(1)).alias("n"), F.sum("seen").alias("seen")))
-    size = edges.groupBy("pattern").agg(F.greatest(F.sum("n"), F.sum("seen")).alias("uses"))
+        F.count(F.lit(1)).alias("n")))
+    seeded = cut_lineage(
+        edges.where(F.col("seed_kind").isNotNull()).groupBy("pattern", "seed_kind").agg(F.count(F.lit(1)).alias("seeds"))
+        .where(F.col("seeds") >= LEAST_SEEDS).select("pattern").distinct())
+    size = (
+        edges.groupBy("pattern").agg(F.sum("n").alias("n")).join(pattern_uses(documents, seeded), "pattern")
+        .select("pattern", F.greatest("n", "seen").alias("uses"))
+    )
     useful = cut_lineage(
         edges.where(F.col("seed_kind").isNotNull())
         .groupBy("pattern", F.col("seed_kind").alias("kind"))
@@ -158,7 +183,7 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
     """
     scanned = cut_lineage(scan_texts(documents))
     mentions = scanned.select("doc_id", F.explode("mentions").alias("m")).select("doc_id", "m.*")
-    known = discovered_values(mentions)
+    known = discovered_values(documents, mentions)
     extra = cut_lineage(
         checked_join(mentions.where(F.col("kind").isNull()).drop("kind"), known, "value")
         .groupBy("doc_id").agg(F.collect_set(F.struct("kind", "start", "end")).alias("extra")))

@@ -139,6 +139,15 @@ def test_contexts_reveal_unusual_identifiers(spark):
     assert all(len(found[i]) == 1 for i in range(20))
 
 
+def test_contexts_common_in_plain_text_reveal_nothing(spark):
+    rng = random.Random(8)
+    rows = [(i, f"please call: +1 (555) 010-{1000 + i} {prose(rng, 8)}", "a") for i in range(20)]
+    rows += [(i, f"{prose(rng, 5)} please call: the office {prose(rng, 5)}", "a") for i in range(100, 140)]
+    rows.append((200, "please call: 555.0199.77 today", "a"))
+    found = {r["doc_id"]: r["found"] for r in personal.find_personal_data(documents(spark, rows)).collect()}
+    assert found[200] == [] and all(len(found[i]) == 1 for i in range(20))
+
+
 def test_near_duplicates_equal_brute_force(spark, odd_rows):
     rng = random.Random(7)
     rows = list(odd_rows)
