@@ -27,7 +27,7 @@ from .plans.pipelines import (
     QUARANTINE_TABLE, append_sales_facts, append_staged_facts, load_dimensions, run_full_load, stage_orders,
 )
 from .plans.restatement import restate_sales
-from .plans.sales import classify_order_lines
+from .plans.sales import LINE_COLUMNS, classify_order_lines
 from .plans.sales import missed_late_lines as late_lines
 from .plans.star import STAR_TABLES, Star
 from .plans.upkeep import archive_before, compact_into, table_sizes, write_partitioned_facts
@@ -421,10 +421,14 @@ def source_typed_load(spark: SparkSession, source_dir: str, root: str | None = N
     return load_typed_sources(Sources(spark, source_dir), new_warehouse(spark, "typed", root))
 
 
-def missed_late_lines(spark: SparkSession, source_dir: str, wh: Warehouse) -> DataFrame:
-    """Lines of already loaded orders that the loaded facts do not hold."""
+def missed_late_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Late lines of loaded orders that the loaded facts do not hold."""
     src = Sources(spark, source_dir)
-    classified = classify_order_lines(src.order_headers, src.order_details, wh.read("dim_date"),
+    wh = loaded_warehouse(spark, source_dir)
+    late = src.late_order_lines.select(*LINE_COLUMNS)
+    orders = late.select("order_id").distinct()
+    lines = src.order_details.join(orders, "order_id", "left_semi").unionByName(late)
+    classified = classify_order_lines(src.order_headers.join(orders, "order_id", "left_semi"), lines, wh.read("dim_date"),
                                       wh.read("dim_product"), wh.read("dim_customer"), wh.read("dim_employee"),
                                       wh.read("dim_store"))
     return late_lines(classified, wh.read("fact_sales"))

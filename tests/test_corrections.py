@@ -1,7 +1,7 @@
 """Jobs that correct loaded data: late extracts and lines, unknown members, erasure, restated history."""
 
 import datetime as dt
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
@@ -80,6 +80,20 @@ def test_late_lines_rebuild_their_orders_only(spark, src, regular, fresh_dir):
     assert wh.read(QUARANTINE_TABLE).count() == held
 
 
+def test_missed_late_lines_are_those_without_a_fact(spark, src, tiny_dir):
+    star = jobs._star(spark, tiny_dir)
+    products = {r.product_id: r.product_key for r in star.dim_product.where("is_current").collect()}
+    loaded = Counter((r.order_id, r.product_key, r.unit_price, r.quantity) for r in star.fact_sales.collect())
+    orders = {key[0] for key in loaded}
+    lines = {tuple(r) for df in (src.order_details, src.late_order_lines) for r in df.select(*LINE_COLUMNS).collect()}
+    late = {r.order_id for r in src.late_order_lines.select("order_id").collect()}
+    due = Counter((o, products[p], price, n) for o, p, price, n, discount in lines
+                  if o in orders & late and p in products and None not in (price, n, discount) and abs(price * n) < 10 ** 8)
+    missed = Counter((r.order_id, products[r.product_id], r.unit_price, r.quantity)
+                     for r in jobs.missed_late_lines(spark, tiny_dir).collect())
+    assert missed == due - loaded and missed
+
+
 def rows_sorted(facts):
     return sorted(tuple(r)[1:] for r in facts.collect())
 
