@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -36,7 +37,7 @@ SEED = 7
 
 UNDETERMINED = "und"
 LETTER = r"\p{L}"
-CLEARER_THAN_CHANCE = 1.2  # times the chance of a blind guess; below that, no language fits a text
+SURELY_NOISE = 0.9  # probability from which a text counts as noise
 WINDOWS_AT_ONCE = 128
 
 
@@ -129,11 +130,18 @@ def train(windows: np.ndarray, labels: np.ndarray, languages: list[str]) -> Byte
     return net
 
 
-def train_on(labelled: DataFrame) -> ByteNetwork | None:
+def scrambled(piece: str) -> str:
+    """The characters of ``piece`` in random order, the same for the same piece."""
+    return "".join(np.random.default_rng(crc32(piece.encode("utf-8", "replace"))).permutation(list(piece)))
+
+
+def train_on(labelled: DataFrame, with_noise: bool = False) -> ByteNetwork | None:
     """Fit a network on (text, lang) rows, or None if no row has a label and a letter.
 
     At most TRAIN_TEXTS texts per language reach the driver, as pieces of
-    TRAIN_WINDOWS windows each, spread over the text.
+    TRAIN_WINDOWS windows each, spread over the text.  With ``with_noise`` the
+    network also learns each piece with its characters scrambled, as the
+    undetermined language.
     """
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(LETTER)).select("text", "lang")
     counts = {r["lang"]: r["count"] for r in usable.groupBy("lang").count().collect()}
@@ -151,10 +159,14 @@ def train_on(labelled: DataFrame) -> ByteNetwork | None:
         sample = part if sample is None else sample.unionByName(part)
     languages = sorted(counts)
     windows, labels = [], []
+    if with_noise:
+        languages.append(UNDETERMINED)
     for row in sample.collect():
         for piece in set(row["pieces"]) - {""}:
-            windows.append(text_windows(piece.encode("utf-8", "replace")[:WINDOW])[0])
-            labels.append((languages.index(row["lang"]), piece))
+            given = [(piece, row["lang"])] + ([(scrambled(piece), UNDETERMINED)] if with_noise else [])
+            for text, lang in given:
+                windows.append(text_windows(text.encode("utf-8", "replace")[:WINDOW])[0])
+                labels.append((languages.index(lang), text))
     order = sorted(range(len(windows)), key=lambda i: labels[i])
     return train(np.array([windows[i] for i in order]), np.array([labels[i][0] for i in order]), languages)
 
@@ -204,18 +216,20 @@ def held_out(doc_id="doc_id"):
 def known_language(documents: DataFrame, network: ByteNetwork | None) -> DataFrame:
     """The rows of ``documents`` whose language is clear, with the same columns.
 
-    Rejected are texts without a letter, and those that fit no language better than
-    a blind guess.  Short texts are kept, even if their language is doubtful.
+    Rejected are texts without a letter, and those that a network trained with noise
+    takes for noise, surely and over at least one window.  Short texts are kept, even
+    if their language is doubtful.
     """
     if network is None:
         return documents.where(F.lit(False))
-    judge, least = predictor(network), CLEARER_THAN_CHANCE / max(2, len(network.languages))
+    judge = predictor(network)
 
     @F.pandas_udf("boolean")
     def accepted(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for text in texts:
             found = next(judge(iter([pd.DataFrame({"text": text})])))
-            yield (found["lang_pred"] != UNDETERMINED) & (found["score"] >= least)
+            doubtful = (found["score"] < SURELY_NOISE) | (text.str.len() < WINDOW)
+            yield (found["lang_pred"] != UNDETERMINED) | ((found["score"] > 0) & doubtful)
 
     return documents.where(accepted(F.col("text").cast("string")))
 

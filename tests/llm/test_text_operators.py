@@ -296,6 +296,17 @@ def r_is_held_out(i: int) -> bool:
     return zlib.crc32(str(i).encode()) % 4 == 2
 
 
+def test_noise_has_no_language(spark):
+    rng = random.Random(10)
+    tongues = {"en": ["the", "with", "thing", "which", "over"], "fr": ["eau", "leur", "que", "était", "vieux"]}
+    texts = [(" ".join(rng.choice(tongues[lang]) for _ in range(n)), lang) for lang in tongues for n in [3, *[120] * 60]]
+    rows = [(i, t, lang) for i, (t, lang) in enumerate(texts)]
+    rows += [(1000 + i, "".join(rng.choice("abcdefghijklmnopqrstuvwxyz  ") for _ in range(600)), "en") for i in range(20)]
+    docs = spark.createDataFrame([(i, t, lang, "a", len(t), 7, "x") for i, t, lang in rows], DOCS)
+    network = language.train_on(docs.where("doc_id < 1000"), with_noise=True)
+    assert {r["doc_id"] for r in language.known_language(docs, network).collect()} == set(range(len(texts)))
+
+
 def test_empty_tables(spark):
     docs = documents(spark, []).limit(0)
     chats = spark.createDataFrame([], "conv_id long, turn long, role string, text string")
