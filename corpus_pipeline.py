@@ -22,7 +22,7 @@ from starloom.session import checkpoint_dir
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a recognisable language."""
-    return known_language(docs, train_on(docs.where(~held_out())))
+    return known_language(docs, train_on(docs.where(~held_out()), with_noise=True))
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
