@@ -184,6 +184,7 @@ def test_a_changed_order_replaces_its_row(spark, src, fresh_dir):
     whole = load_fulfilment(src, wh)
     commits = len(wh.commits())
     assert rows(load_fulfilment(src, wh)) == rows(whole) and len(wh.commits()) == commits
+    # Made up for the test: a status entered carelessly, and new dates.
     some = whole.orderBy("order_id").first().order_id
     changed = F.col("order_id") == some
     day = F.lit(dt.datetime(2024, 6, 1)).cast("timestamp_ntz")
