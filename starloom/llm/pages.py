@@ -1,14 +1,17 @@
 """Main text of web pages as the maximum-scoring stretch of their words and tags.
 
 A page is read as a sequence of words and tags.  Words score by where they stand
-and tags cost a little; one scan over the sequence finds the contiguous region
-with the highest total.  Within it, text in menus, adverts, forms, comments and
-the like is left out.
+and tags cost; one scan over the sequence finds the contiguous region with the
+highest total.  Within it, text in menus, adverts, forms, comments and the like is
+left out.
 
 The weights come from labelled pages: those that mark their article with an
 ``article`` or ``main`` element.  About ``LABELLED_PAGES`` of them are read to
-count how often words stand inside or outside of it, by the names and classes of
-the elements around them.  Names that mean boilerplate anywhere are given.
+count how often tags, and words by the element that holds them, stand inside or
+outside of it.  The logarithm of the ratio of the two shares is their score on pages
+that mark nothing: running text scores above zero, and link lists, dense in tags,
+below.  Class names are judged by the same counts; names that mean boilerplate
+anywhere are given.
 """
 
 from __future__ import annotations
@@ -19,6 +22,7 @@ import re
 from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -29,7 +33,8 @@ from .common import read_table
 LABELLED_PAGES = 1_000  # about as many are drawn for the weights
 LEAST_WORDS = 50  # that a class name needs to be judged
 BOILERPLATE_ODDS = 20  # outside to inside, from which on a class name is boilerplate
-TAG_COST = 0.01
+LEAST_TAG_COST = 0.01
+MOST_TAG_COST = 3.0
 ARTICLE = ("article", "main")
 HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 
@@ -61,14 +66,31 @@ _PARTS = re.compile(r"[a-z]+|[0-9]+")
 
 @dataclass
 class Weights:
-    """Scores of a word inside a marked article, beside one, and on a page without one."""
+    """Scores of words inside a marked article and beside one, and of words and tags on a page without one.
+
+    ``holders`` has the scores of words by the element that holds them, ``tags`` those of
+    opening tags; ``word`` and ``tag`` are for elements in neither.
+    """
     inside: float = 1.0
     beside: float = -1.0
-    unmarked: float = 1.0
     boilerplate: float = -0.1
+    word: float = 1.0
+    tag: float = -0.5
+    holders: dict[str, float] = field(default_factory=lambda: {"a": -1.0})
+    tags: dict[str, float] = field(default_factory=lambda: {"a": -MOST_TAG_COST})
     outside_names: frozenset[str] = field(default_factory=frozenset)
 
 
+class Place(NamedTuple):
+    """An open element and what it and the elements around it say of its content."""
+    element: str = ""
+    holder: str = ""  # the nearest block or link
+    article: bool = False
+    junk: bool = False  # by the kind of an element
+    named: bool = False  # by the name of an element
+    names: frozenset[str] = frozenset()
+
+
 def _pieces(page: str) -> Iterator[tuple[str, str, tuple[str, ...]]]:
     """(text or tag, content, class words) in page order; the tag's content is its name, with / at its end."""
     at = 0
@@ -85,26 +107,51 @@ def _pieces(page: str) -> Iterator[tuple[str, str, tuple[str, ...]]]:
         yield "text", html.unescape(page[at:]), ()
 
 
-def _placed(page: str, outside_names: frozenset[str]) -> Iterator[tuple[str, str, bool, bool, frozenset[str]]]:
-    """Each piece with whether it stands in an article, in boilerplate, and the class words around it."""
-    around: list[tuple[str, bool, bool, bool, frozenset[str]]] = [("", False, False, False, frozenset())]
-    for kind, content, names in _pieces(page):
+def _closed(around: list[Place], element: str) -> int:
+    """The depth that an end tag closes, or the number of open elements if it closes none."""
+    return next((depth for depth in range(len(around) - 1, 0, -1) if around[depth].element == element), len(around))
+
+
+def _layout_elements(page: str) -> frozenset[int]:
+    """Numbers of the opening tags whose elements hold the main heading and most words of the page.
+
+    Their names speak of the page's layout, as in "has-sidebar".
+    """
+    around, opened, words, headings, spans = [Place()], [(0, 0, 0)], 0, 0, []
+    for number, (kind, content, _) in enumerate(_pieces(page)):
+        if kind == "text":
+            words += len(content.split())
+        elif content[0] == "/":
+            depth = _closed(around, content[1:])
+            spans += [(n, words - w, headings - h) for n, w, h in opened[depth:]]
+            del around[depth:], opened[depth:]
+        elif content not in VOID:
+            around.append(Place(content))
+            opened.append((number, words, headings))
+            headings += content == "h1"
+    spans += [(n, words - w, headings - h) for n, w, h in opened[1:]]
+    return frozenset(n for n, held, heads in spans if heads and 2 * held > words)
+
+
+def _placed(page: str, outside_names: frozenset[str],
+            layout: frozenset[int] = frozenset()) -> Iterator[tuple[str, str, Place]]:
+    """Each piece with its place; names of the opening tags numbered in ``layout`` say nothing."""
+    around = [Place()]
+    for number, (kind, content, names) in enumerate(_pieces(page)):
         if kind == "tag" and content[0] == "/":
-            for depth in range(len(around) - 1, 0, -1):
-                if around[depth][0] == content[1:]:
-                    del around[depth:]
-                    break
+            del around[_closed(around, content[1:]):]
         elif kind == "tag" and content not in VOID:
-            _, article, junk, named, known = around[-1]
+            _, holder, article, junk, named, known = around[-1]
             junk = junk or content in BOILERPLATE_TAGS or (content == "header" and not article)
             if content in ARTICLE and not article:
                 named = False  # the names around an article speak of the page's layout
-            elif content not in HEADINGS:  # whose names repeat their text
+            elif content not in HEADINGS and number not in layout:  # headings' names repeat their text
                 named = named or not BOILERPLATE_NAMES.isdisjoint(names) or not outside_names.isdisjoint(names)
             if content not in ("html", "body"):
-                around.append((content, article or content in ARTICLE, junk, named, known.union(names) if names else known))
-        _, article, junk, named, known = around[-1]
-        yield kind, content, article, junk or named, known
+                around.append(Place(
+                    content, content if content in BLOCKS or content == "a" else holder, article or content in ARTICLE,
+                    junk, named, known.union(names) if names else known))
+        yield kind, content, around[-1]
 
 
 def main_text(page: str | None, weights: Weights) -> str:
@@ -112,16 +159,19 @@ def main_text(page: str | None, weights: Weights) -> str:
     if not page:
         return ""
     marked = re.search(r"<(?:article|main)\b", page, re.IGNORECASE) is not None
+    layout = frozenset() if marked else _layout_elements(page)
     pieces, total, start, best, region = [], 0.0, 0, 0.0, (0, 0)
-    for kind, content, article, junk, _ in _placed(page, weights.outside_names):
-        if marked and article and (junk or kind == "tag"):
+    for kind, content, place in _placed(page, weights.outside_names, layout):
+        junk = place.junk or place.named
+        if marked and place.article and (junk or kind == "tag"):
             score = 0.0  # nothing that is left out anyway may move the region's borders
         elif kind == "tag":
-            score = -TAG_COST
+            score = -LEAST_TAG_COST if marked or junk or content[0] == "/" else weights.tags.get(content, weights.tag)
         else:
             score = len(content.split()) * (
-                weights.boilerplate if junk else weights.unmarked if not marked else weights.inside if article else weights.beside)
-        pieces.append((kind, content, junk or (marked and not article)))
+                weights.boilerplate if junk else weights.holders.get(place.holder, weights.word) if not marked
+                else weights.inside if place.article else weights.beside)
+        pieces.append((kind, content, junk or (marked and not place.article)))
         total += score
         if total <= 0:
             total, start = 0.0, len(pieces)
@@ -142,19 +192,30 @@ def main_text(page: str | None, weights: Weights) -> str:
 
 
 def _counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Words inside and outside of the marked articles, in all ("") and by class word."""
+    """Counts inside and outside of the marked articles.
+
+    Kinds: "all" words outside of boilerplate, words by "class" word around them and by
+    "holder", and opening "tag"s.
+    """
     for rows in batches:
         inside, outside = Counter(), Counter()
         for page in rows["html"]:
-            for kind, content, article, junk, names in _placed(page, frozenset()):
-                if kind == "text" and (n := len(content.split())):
-                    into = inside if article else outside
-                    if not junk:
-                        into[""] += n
-                    for name in names:
-                        into[name] += n
-        names = list(inside.keys() | outside.keys())
-        yield pd.DataFrame({"name": names, "inside": [inside[n] for n in names], "outside": [outside[n] for n in names]})
+            for kind, content, place in _placed(page, frozenset()):
+                into = inside if place.article else outside
+                if kind == "tag":
+                    if content[0] != "/":
+                        into["tag", content] += 1
+                elif n := len(content.split()):
+                    if not (place.junk or place.named):
+                        into["all", ""] += n
+                    if place.holder:
+                        into["holder", place.holder] += n
+                    for name in place.names:
+                        into["class", name] += n
+        keys = list(inside.keys() | outside.keys())
+        yield pd.DataFrame({
+            "kind": [k for k, _ in keys], "name": [n for _, n in keys],
+            "inside": [inside[k] for k in keys], "outside": [outside[k] for k in keys]})
 
 
 def learn_weights(pages: DataFrame) -> Weights:
@@ -164,14 +225,23 @@ def learn_weights(pages: DataFrame) -> Weights:
     if not count:
         return Weights()
     drawn = labelled.where(F.pmod(F.xxhash64("html"), F.lit(1 << 20)) < min(1.0, LABELLED_PAGES / count) * (1 << 20))
-    counts = drawn.mapInPandas(_counted, "name string, inside long, outside long").groupBy("name").agg(
-        F.sum("inside").alias("inside"), F.sum("outside").alias("outside")).collect()
-    inside, outside = next(((r["inside"], r["outside"]) for r in counts if r["name"] == ""), (1, 0))
-    odds = math.log((inside + 1) / (outside + 1))
+    counts: dict[str, dict[str, tuple[int, int]]] = {"all": {}, "class": {}, "holder": {}, "tag": {}}
+    for r in drawn.mapInPandas(_counted, "kind string, name string, inside long, outside long").groupBy(
+            "kind", "name").agg(F.sum("inside").alias("inside"), F.sum("outside").alias("outside")).collect():
+        counts[r["kind"]][r["name"]] = r["inside"], r["outside"]
+    inside, outside = counts["all"].get("", (1, 0))
+    pieces = [*counts["holder"].values(), *counts["tag"].values()]
+    all_inside, all_outside = (sum(p[side] for p in pieces) + len(pieces) for side in (0, 1))
+
+    def score(within: int, without: int) -> float:
+        return math.log((within + 1) / all_inside) - math.log((without + 1) / all_outside)
+
     return Weights(
-        inside=1.0, beside=-max(0.1, min(1.0, odds)),
-        outside_names=frozenset(r["name"] for r in counts if r["name"] and r["outside"] >= LEAST_WORDS
-                                and r["outside"] >= BOILERPLATE_ODDS * max(1, r["inside"])))
+        inside=1.0, beside=-max(0.1, min(1.0, math.log((inside + 1) / (outside + 1)))),
+        holders={h: max(-1.0, min(1.0, score(*n))) for h, n in counts["holder"].items() if sum(n) >= LEAST_WORDS},
+        tags={t: max(-MOST_TAG_COST, min(-LEAST_TAG_COST, score(*n))) for t, n in counts["tag"].items()},
+        outside_names=frozenset(name for name, (within, without) in counts["class"].items()
+                                if without >= LEAST_WORDS and without >= BOILERPLATE_ODDS * max(1, within)))
 
 
 def extract_pages(pages: DataFrame, weights: Weights) -> DataFrame:

@@ -276,6 +276,29 @@ def test_boilerplate_in_an_article_moves_no_border():
     assert pages.main_text(page, pages.Weights()) == "Tall trees\n\nThey grow slowly in the shade of others.\n\nThis is the last one."
 
 
+def test_page_text_without_marks_by_learned_weights(spark):
+    def page(n, article, menu, advert):
+        text = "".join(f"<p>Paragraph {i} of story {n} tells what happened on that day.</p>" for i in range(1 + n % 5))
+        links = "".join(f"<li><a href='/{i}'>Topic {i}</a></li>" for i in range(8))
+        return (f"<body><{menu}><ul>{links}</ul></{menu}><div{advert}>Buy {n} of these now and save a lot of money</div>"
+                f"<{article}><h1>Story {n}</h1>{text}</{article}><div><ul>{links}</ul></div></body>")
+
+    marked = [page(n, "article", "nav", ' class="ad"') for n in range(40)]
+    weights = pages.learn_weights(spark.createDataFrame(
+        [(n, None, html) for n, html in enumerate(marked)], "page_id long, url string, html string"))
+    for n in range(40, 60):
+        expected = "\n\n".join([f"Story {n}"] + [
+            f"Paragraph {i} of story {n} tells what happened on that day." for i in range(1 + n % 5)])
+        assert pages.main_text(page(n, "article", "nav", ' class="ad"'), weights) == expected
+        assert pages.main_text(page(n, "div", "div", ""), weights) == expected
+
+
+def test_page_text_ignores_names_of_the_layout_and_menus_without_names():
+    page = """<div class="page has-sidebar"><table><tr><td><a>Home</a></td><td><a>News</a></td></tr></table><div><h1>Tall trees</h1>
+    <p>They grow slowly in the shade of others.</p></div><div class="comments"><p>I like them</p></div></div>"""
+    assert pages.main_text(page, pages.Weights()) == "Tall trees\n\nThey grow slowly in the shade of others."
+
+
 def test_language_on_held_out_text(spark):
     rng = random.Random(12)
     syllables = {"aa": ["ka", "lo", "mi", "tu"], "bb": ["schr", "ung", "eit", "öch"], "cc": ["ción", "ñar", "que", "os"]}
