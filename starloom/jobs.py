@@ -26,6 +26,7 @@ from .plans.inventory import MONTH, inventory_facts, negative_stock, refresh_on_
 from .plans.pipelines import (
     QUARANTINE_TABLE, append_sales_facts, append_staged_facts, load_dimensions, run_full_load, stage_orders,
 )
+from .plans.replenishment import replenishment_needs as _replenishment
 from .plans.restatement import restate_sales
 from .plans.sales import LINE_COLUMNS, classify_order_lines
 from .plans.sales import missed_late_lines as late_lines
@@ -225,6 +226,18 @@ def customer_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame
     return insights.cohort_retention(_star(spark, source_dir))
 
 
+def customer_churn_by_cohort(spark: SparkSession, source_dir: str) -> DataFrame:
+    return insights.churn_by_cohort(_star(spark, source_dir))
+
+
+def sales_around_price_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    return insights.sales_around_price_changes(_star(spark, source_dir))
+
+
+def replenishment_needs(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _replenishment(_star(spark, source_dir), Sources(spark, source_dir).purchase_orders)
+
+
 def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
     return insights.products_bought_together(_star(spark, source_dir))
 

@@ -1,4 +1,4 @@
-"""Analyses of the star beyond plain totals: returning customers, baskets and the age of stock.
+"""Analyses of the star beyond plain totals: returning and lost customers, baskets, price changes, the age of stock.
 
 All of them follow business ids, since surrogate keys change between versions.
 """
@@ -44,6 +44,80 @@ def cohort_retention(star: Star) -> DataFrame:
     )
 
 
+def churn_by_cohort(star: Star, as_of: dt.date = DEFAULT_END, months: int = 12) -> DataFrame:
+    """Customers by the month of their first purchase, and how many have not bought for ``months``.
+
+    A customer is lost if the last purchase lies that long or longer before ``as_of``.
+    ``lost_sales`` is all they ever bought.  Later sales are left out.
+    """
+    span = (F.min("first_day").alias("first_day"), F.max("last_day").alias("last_day"), F.sum("sales").alias("sales"))
+    per_version = (
+        star.fact_sales.join(star.dim_date.select("date_key", "full_date"), "date_key")
+        .where(F.col("full_date") <= F.lit(as_of)).groupBy("customer_key")
+        .agg(F.min("full_date").alias("first_day"), F.max("full_date").alias("last_day"), F.sum("sales_amount").alias("sales"))
+    )
+    per_customer = (
+        per_version.join(star.dim_customer.select("customer_key", "customer_id"), "customer_key")
+        .groupBy("customer_id").agg(*span)
+    )
+    lost = F.col("last_day") <= F.add_months(F.lit(as_of), -months)
+    return (
+        per_customer.groupBy(F.date_format("first_day", "yyyy-MM").alias("cohort_month"))
+        .agg(F.count(F.lit(1)).alias("cohort_size"), F.count_if(lost).alias("lost_customers"),
+             F.coalesce(F.sum(F.when(lost, F.col("sales"))), F.lit(0)).cast("decimal(20,2)").alias("lost_sales"))
+        .withColumn("lost_share", F.col("lost_customers") / F.col("cohort_size"))
+    )
+
+
+def sales_around_price_changes(star: Star, days: int = 90) -> DataFrame:
+    """Units and sales of a product in the ``days`` before and from each change of its list price.
+
+    ``days_before`` and ``days_after`` are the days of each side that the loaded sales
+    cover; changes without any on one side are left out.  ``units_ratio`` is units
+    a day after the change to those before it, null if none sold before.  A
+    product meets its few changes with one row per day, however often it sells.
+    """
+    by_version = Window.partitionBy("product_id").orderBy("version")
+    changes = (
+        star.dim_product.select(
+            "product_id", F.col("effective_date").alias("changed_on"), F.lag("unit_price").over(by_version).alias("old_price"),
+            F.col("unit_price").alias("new_price"))
+        .where(F.col("old_price") != F.col("new_price"))
+    )
+    per_version = (
+        star.fact_sales.groupBy("date_key", "product_key")
+        .agg(F.sum("quantity").alias("units"), F.sum("sales_amount").alias("sales"))
+        .join(star.dim_date.select("date_key", "full_date"), "date_key")
+    )
+    daily = (
+        per_version.join(star.dim_product.select("product_key", "product_id"), "product_key")
+        .groupBy("product_id", "full_date").agg(F.sum("units").alias("units"), F.sum("sales").alias("sales"))
+    )
+    covered = star.fact_sales.select("date_key").distinct().join(star.dim_date, "date_key").agg(
+        F.min("full_date").alias("first"), F.max("full_date").alias("last")).first()
+    offset = F.datediff("full_date", "changed_on")
+    before, after = offset.between(-days, -1), offset.between(0, days - 1)
+
+    def total(side: F.Column, measure: str, kind: str) -> F.Column:
+        return F.coalesce(F.sum(F.when(side, F.col(measure))), F.lit(0)).cast(kind)
+
+    return (
+        changes.withColumns({
+            "days_before": F.datediff("changed_on", F.lit(covered["first"]).cast("date")),
+            "days_after": F.datediff(F.lit(covered["last"]).cast("date"), "changed_on") + 1})
+        .where((F.col("days_before") > 0) & (F.col("days_after") > 0))  # neither holds without any sales
+        .withColumns({side: F.least(F.lit(days), side) for side in ("days_before", "days_after")})
+        .join(daily, "product_id", "left")
+        .groupBy("product_id", "changed_on", "old_price", "new_price", "days_before", "days_after")
+        .agg(total(before, "units", "long").alias("units_before"), total(after, "units", "long").alias("units_after"),
+             total(before, "sales", "decimal(20,2)").alias("sales_before"),
+             total(after, "sales", "decimal(20,2)").alias("sales_after"))
+        .withColumn("units_ratio", F.when(
+            F.col("units_before") != 0,
+            F.col("units_after") * F.col("days_before") / (F.col("units_before") * F.col("days_after"))))
+    )
+
+
 def products_bought_together(star: Star) -> DataFrame:
     """Pairs of products found in the same order, with their lift over chance.
 
@@ -119,6 +193,42 @@ SELECT printf('%04d-%02d', c.cohort // 12, c.cohort % 12 + 1) AS cohort_month,
 FROM monthly AS m JOIN cohorts AS c ON c.customer_id = m.customer_id
 GROUP BY c.cohort, m.m
 """)
+CUSTOMER_CHURN_BY_COHORT_SQL = with_parts([*SALES_PARTS, ("customers_bought", """
+SELECT c.customer_id, min(d.full_date) AS first_day, max(d.full_date) AS last_day, sum(f.sales_amount) AS sales
+FROM sales_facts AS f JOIN calendar_dimension AS d ON d.date_key = f.date_key
+JOIN customer_dimension AS c ON c.customer_key = f.customer_key
+GROUP BY c.customer_id
+""")], """
+SELECT strftime(first_day, '%Y-%m') AS cohort_month, count(*) AS cohort_size,
+       count(*) FILTER (WHERE last_day <= DATE '2024-12-31') AS lost_customers,
+       CAST(coalesce(sum(sales) FILTER (WHERE last_day <= DATE '2024-12-31'), 0) AS DECIMAL(20,2)) AS lost_sales,
+       count(*) FILTER (WHERE last_day <= DATE '2024-12-31') / count(*) AS lost_share
+FROM customers_bought GROUP BY 1
+""")
+SALES_AROUND_PRICE_CHANGES_SQL = with_parts([*SALES_PARTS, ("sold", """
+SELECT p.product_id, d.full_date, f.quantity, f.sales_amount
+FROM sales_facts AS f JOIN calendar_dimension AS d ON d.date_key = f.date_key
+JOIN product_dimension AS p ON p.product_key = f.product_key
+"""), ("changes", """
+SELECT n.product_id, n.effective_date AS changed_on, o.unit_price AS old_price, n.unit_price AS new_price,
+       least(90, n.effective_date - (SELECT min(full_date) FROM sold)) AS days_before,
+       least(90, (SELECT max(full_date) FROM sold) - n.effective_date + 1) AS days_after
+FROM product_dimension AS n JOIN product_dimension AS o ON o.product_id = n.product_id AND o.version = n.version - 1
+WHERE o.unit_price <> n.unit_price
+"""), ("sides", """
+SELECT c.*, coalesce(sum(s.quantity) FILTER (WHERE s.full_date < c.changed_on), 0) AS units_before,
+       coalesce(sum(s.quantity) FILTER (WHERE s.full_date >= c.changed_on), 0) AS units_after,
+       coalesce(sum(s.sales_amount) FILTER (WHERE s.full_date < c.changed_on), 0) AS sales_before,
+       coalesce(sum(s.sales_amount) FILTER (WHERE s.full_date >= c.changed_on), 0) AS sales_after
+FROM changes AS c LEFT JOIN sold AS s
+  ON s.product_id = c.product_id AND s.full_date >= c.changed_on - 90 AND s.full_date < c.changed_on + 90
+WHERE c.days_before > 0 AND c.days_after > 0
+GROUP BY ALL
+""")], """
+SELECT *, CASE WHEN units_before <> 0
+               THEN CAST(units_after * days_before AS DOUBLE) / (units_before * days_after) END AS units_ratio
+FROM sides
+""")
 PRODUCTS_BOUGHT_TOGETHER_SQL = with_parts([*SALES_PARTS, ("held", """
 SELECT DISTINCT f.order_id, p.product_id
 FROM sales_facts AS f JOIN product_dimension AS p ON p.product_key = f.product_key

@@ -5,7 +5,7 @@ import support
 
 from starloom import jobs
 from starloom.plans import (
-    audits, calendar, dimensions, fulfilment, insights, inventory, reports, restatement, sales,
+    audits, calendar, dimensions, fulfilment, insights, inventory, replenishment, reports, restatement, sales,
 )
 
 CASES = {
@@ -18,6 +18,9 @@ CASES = {
     "customer_cohort_retention": insights.CUSTOMER_COHORT_RETENTION_SQL,
     "products_bought_together": insights.PRODUCTS_BOUGHT_TOGETHER_SQL,
     "stock_ageing": insights.STOCK_AGEING_SQL,
+    "customer_churn_by_cohort": insights.CUSTOMER_CHURN_BY_COHORT_SQL,
+    "sales_around_price_changes": insights.SALES_AROUND_PRICE_CHANGES_SQL,
+    "replenishment_needs": replenishment.REPLENISHMENT_NEEDS_SQL,
     "product_dimension_history": dimensions.PRODUCT_DIMENSION_HISTORY_SQL,
     "customer_dimension_history": dimensions.CUSTOMER_DIMENSION_HISTORY_SQL,
     "employee_dimension_history": dimensions.EMPLOYEE_DIMENSION_HISTORY_SQL,
