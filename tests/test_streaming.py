@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from starloom.plans.calendar import calendar_dimension
 from starloom.plans.dimensions import product_dimension
+from starloom.plans.pipelines import load_dimensions
+from starloom.plans.sales import classify_order_lines, sales_facts
 from starloom.sources.tables import SOURCES, Sources
 from starloom.sources.warehouse import Warehouse
 from starloom.streaming import loads
@@ -70,3 +72,30 @@ def test_product_extracts_in_several_files_equal_the_replay(spark, tiny_dir, scr
     got = loads.run_product_dimension(spark, f"{root}/in/*", src.categories, Warehouse(spark, f"{root}/wh"), f"{root}/chk")
     whole = product_dimension(src.with_tables(products=src.products.where(F.col("extract_date") <= F.lit(dates[-1]))))
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, whole.collect()))
+
+
+def test_sales_stream_equals_the_batch_load_across_a_restart(spark, tiny_dir, scratch_root):
+    root = tempfile.mkdtemp(prefix="run-", dir=scratch_root)
+    src, wh = Sources(spark, tiny_dir), Warehouse(spark, f"{root}/wh")
+    load_dimensions(spark, src, wh)
+    dims = {n: wh.read(n) for n in ("dim_date", "dim_product", "dim_customer", "dim_employee", "dim_store")}
+    early = F.col("order_id") % 2 == 0
+
+    def deliver(name, headers, lines):
+        headers.coalesce(1).write.parquet(f"{root}/headers/{name}")
+        lines.coalesce(1).write.parquet(f"{root}/lines/{name}")
+
+    def load():
+        return loads.run_sales_facts(spark, f"{root}/headers/*", f"{root}/lines/*", dims, Warehouse(spark, f"{root}/wh"),
+                                     f"{root}/chk")
+
+    # All lines come first, half of them before their header; some rows are delivered again after the restart.
+    deliver("0001", src.order_headers.where(early), src.order_details)
+    part = load().count()
+    deliver("0002", src.order_headers, src.order_details.where(early))
+    streamed = load()
+    whole = sales_facts(classify_order_lines(src.order_headers, src.order_details, *dims.values()))
+    got, expected = (sorted(map(repr, df.drop("sales_key").collect())) for df in (streamed, whole))
+    assert 0 < part < len(got)
+    assert got == expected
+    assert streamed.select("sales_key").distinct().count() == len(got)
