@@ -16,7 +16,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .plans import audits, insights, members, reports
+from .plans import audits, insights, members, replenishment, reports
 from .plans import dimensions as dims
 from .plans.calendar import DEFAULT_END, DEFAULT_START, activity_range, extend_calendar
 from .plans.calendar import calendar_dimension as _calendar
@@ -26,7 +26,6 @@ from .plans.inventory import MONTH, inventory_facts, negative_stock, refresh_on_
 from .plans.pipelines import (
     QUARANTINE_TABLE, append_sales_facts, append_staged_facts, load_dimensions, run_full_load, stage_orders,
 )
-from .plans.replenishment import replenishment_needs as _replenishment
 from .plans.restatement import restate_sales
 from .plans.sales import LINE_COLUMNS, classify_order_lines
 from .plans.sales import missed_late_lines as late_lines
@@ -235,7 +234,11 @@ def sales_around_price_changes(spark: SparkSession, source_dir: str) -> DataFram
 
 
 def replenishment_needs(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _replenishment(_star(spark, source_dir), Sources(spark, source_dir).purchase_orders)
+    return replenishment.replenishment_needs(_star(spark, source_dir), Sources(spark, source_dir).purchase_orders)
+
+
+def supplier_delivery_times(spark: SparkSession, source_dir: str) -> DataFrame:
+    return replenishment.supplier_delivery_times(Sources(spark, source_dir).purchase_orders)
 
 
 def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""What to order for each store: stock, open purchase orders, demand and delivery times."""
+"""Purchasing: what to order for each store, and how long suppliers take to deliver."""
 
 from __future__ import annotations
 
@@ -60,8 +60,38 @@ def replenishment_needs(star: Star, purchase_orders: DataFrame, as_of: dt.date =
     )
 
 
+def supplier_delivery_times(purchase_orders: DataFrame) -> DataFrame:
+    """Purchase orders by supplier and year, with the days they took to arrive.
+
+    Orders received before they were placed count as ``orders_misdated`` and tell no
+    delivery time; those not received are open.  Orders without a supplier form a
+    group of their own.  Days take few distinct values, so exact percentiles stay small
+    however many orders a supplier has.
+    """
+    days = F.datediff("received_date", "order_date")
+    taken = F.when(days >= 0, days)
+    return (
+        purchase_orders.distinct().groupBy("supplier_id", F.year("order_date").alias("year"))
+        .agg(F.count(F.lit(1)).alias("orders"), F.sum("quantity").alias("units_ordered"),
+             F.count_if(F.col("received_date").isNull()).alias("orders_open"),
+             F.count_if(days < 0).alias("orders_misdated"),
+             F.avg(taken).alias("average_days"), F.percentile(taken, 0.5).alias("median_days"),
+             F.percentile(taken, 0.9).alias("days_of_nine_in_ten"))
+    )
+
+
 # ------------------------------------------------------------ reference SQL
 
+SUPPLIER_DELIVERY_TIMES_SQL = """
+SELECT supplier_id, year(order_date) AS year, count(*) AS orders, CAST(sum(quantity) AS BIGINT) AS units_ordered,
+       count(*) FILTER (WHERE received_date IS NULL) AS orders_open,
+       count(*) FILTER (WHERE received_date < order_date) AS orders_misdated,
+       avg(received_date - order_date) FILTER (WHERE received_date >= order_date) AS average_days,
+       quantile_cont(received_date - order_date, 0.5) FILTER (WHERE received_date >= order_date) AS median_days,
+       quantile_cont(received_date - order_date, 0.9) FILTER (WHERE received_date >= order_date) AS days_of_nine_in_ten
+FROM (SELECT DISTINCT * FROM purchase_orders)
+GROUP BY 1, 2
+"""
 REPLENISHMENT_NEEDS_SQL = with_parts([*INVENTORY_PARTS, ("placed", """
 SELECT DISTINCT * FROM purchase_orders WHERE order_date <= DATE '2025-12-31'
 """), ("delivered", """

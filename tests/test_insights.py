@@ -7,7 +7,7 @@ import pytest
 
 from starloom.plans.calendar import calendar_dimension
 from starloom.plans.insights import churn_by_cohort, sales_around_price_changes
-from starloom.plans.replenishment import replenishment_needs
+from starloom.plans.replenishment import replenishment_needs, supplier_delivery_times
 from starloom.plans.star import STAR_TABLES, Star
 
 START, END = dt.date(2023, 1, 1), dt.date(2023, 12, 31)
@@ -74,3 +74,13 @@ def test_replenishment_covers_demand_until_delivery(spark):
     row, = replenishment_needs(star, orders, day, demand_days=20).collect()
     assert (row.stock_on_hand, row.units_on_order, row.units_needed, row.units_to_order) == (9, 3, 16, 4)
     assert replenishment_needs(star, orders.limit(0), day).count() == 0
+
+
+def test_supplier_delivery_times_leave_out_misdated_and_open_orders(spark):
+    at, day = dt.datetime(2023, 12, 1), dt.date(2023, 11, 10)
+    received = [dt.date(2023, 11, 12), dt.date(2023, 11, 16), dt.date(2023, 11, 1), None]
+    orders = [(i, 7, 1, 1, 5, day, r, at) for i, r in enumerate(received)]
+    unknown = (9, None, 1, 1, 2, day, None, at)
+    got = {r.supplier_id: tuple(r)[1:] for r in supplier_delivery_times(
+        spark.createDataFrame([*orders, orders[0], unknown], ORDERS)).collect()}
+    assert got == {7: (2023, 4, 20, 1, 1, 4.0, 4.0, pytest.approx(5.6)), None: (2023, 1, 2, 1, 0, None, None, None)}

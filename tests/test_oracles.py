@@ -21,6 +21,7 @@ CASES = {
     "customer_churn_by_cohort": insights.CUSTOMER_CHURN_BY_COHORT_SQL,
     "sales_around_price_changes": insights.SALES_AROUND_PRICE_CHANGES_SQL,
     "replenishment_needs": replenishment.REPLENISHMENT_NEEDS_SQL,
+    "supplier_delivery_times": replenishment.SUPPLIER_DELIVERY_TIMES_SQL,
     "product_dimension_history": dimensions.PRODUCT_DIMENSION_HISTORY_SQL,
     "customer_dimension_history": dimensions.CUSTOMER_DIMENSION_HISTORY_SQL,
     "employee_dimension_history": dimensions.EMPLOYEE_DIMENSION_HISTORY_SQL,
