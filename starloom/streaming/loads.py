@@ -5,9 +5,10 @@ Progress lives in the query's checkpoint folder.  Sinks that are plain
 files use Spark's exactly-once file sink.  Sinks that update warehouse
 tables run in ``foreachBatch`` and tag each commit with the micro-batch id,
 so a batch replayed after a restart finds its commit and does nothing.
-None of the streams drops late rows: deduplication and daily totals keep
-their state for every key, as the loads require, in the state store
-(use the RocksDB provider for large state).
+None of the streams drops late rows.  Order deduplication keeps every order
+id and daily inventory its totals in the state store (use the RocksDB provider
+for large state).  Sales first add the rows of a micro-batch to a warehouse
+table of all arrivals, and look there for what the new rows complete.
 """
 
 from __future__ import annotations
@@ -95,23 +96,57 @@ def run_product_dimension(spark: SparkSession, folder: str, categories: DataFram
     return wh.read("dim_product")
 
 
+# --------------------------------------------------------------- arrivals
+
+ARRIVED_IN = "arrived_in"
+
+
+def keep_arrivals(batch: DataFrame, batch_id: int, table: str, wh: Warehouse) -> DataFrame:
+    """Add a micro-batch to the warehouse table of all arrivals, once; returns that table.
+
+    ``arrived_in`` is the micro-batch that a row came with.
+    """
+    tag = f"batch={batch_id}"
+    if not _committed(wh, table, tag):
+        wh.write(table, batch.withColumn(ARRIVED_IN, F.lit(batch_id).cast("long")), action="append", fingerprint=tag)
+    return wh.read(table)
+
+
 # ------------------------------------------------------------ sales facts
 
-def joined_order_lines(headers: DataFrame, lines: DataFrame) -> DataFrame:
-    """Lines joined to their header in either arrival order, each distinct line once."""
-    h = headers.select("order_id", "customer_id", "employee_id", "store_id", "order_date").dropDuplicates(["order_id"])
-    return lines.select(*LINE_COLUMNS).join(h, "order_id", "inner").dropDuplicates(LINE_COLUMNS)
+ARRIVED_SALES = "arrived_sales"
+HEADER_COLUMNS = ["order_id", "customer_id", "employee_id", "store_id", "order_date"]
+
+
+def headers_and_lines(headers: DataFrame, lines: DataFrame) -> DataFrame:
+    """Both feeds as one, told apart by ``is_header``."""
+    return headers.select(*HEADER_COLUMNS, F.lit(True).alias("is_header")).unionByName(
+        lines.select(*LINE_COLUMNS, F.lit(False).alias("is_header")), allowMissingColumns=True)
+
+
+def completed_lines(arrived: DataFrame, batch_id: int) -> DataFrame:
+    """Each distinct line whose header is here too, if the later of the two first came with this micro-batch."""
+    new = arrived.where(F.col(ARRIVED_IN) == batch_id).select("order_id").distinct()
+    touched = arrived.join(new, "order_id", "left_semi")
+    headers = touched.where("is_header").groupBy("order_id").agg(
+        F.min(F.struct(ARRIVED_IN, *HEADER_COLUMNS[1:])).alias("header"))
+    lines = touched.where(~F.col("is_header")).groupBy(*LINE_COLUMNS).agg(F.min(ARRIVED_IN).alias("line_in"))
+    return (
+        lines.join(headers, "order_id").where(F.greatest("line_in", f"header.{ARRIVED_IN}") == batch_id)
+        .select(*LINE_COLUMNS, *[f"header.{c}" for c in HEADER_COLUMNS[1:]])
+    )
 
 
 def load_sales_batch(batch: DataFrame, batch_id: int, dimensions: dict[str, DataFrame], wh: Warehouse) -> None:
     tag = f"batch={batch_id}"
     if _committed(wh, "fact_sales", tag):
         return
-    headers = batch.select("order_id", "customer_id", "employee_id", "store_id", "order_date").distinct()
-    classified = classify_order_lines(headers, batch.select(*LINE_COLUMNS), dimensions["dim_date"],
-                                      dimensions["dim_product"], dimensions["dim_customer"],
+    complete = completed_lines(keep_arrivals(batch, batch_id, ARRIVED_SALES, wh), batch_id)
+    complete = complete.persist(StorageLevel.MEMORY_AND_DISK)
+    classified = classify_order_lines(complete.select(*HEADER_COLUMNS), complete.select(*LINE_COLUMNS),
+                                      dimensions["dim_date"], dimensions["dim_product"], dimensions["dim_customer"],
                                       dimensions["dim_employee"], dimensions["dim_store"])
-    # Both writes read the classified lines; without this each would run the stateful plan again.
+    # Classified once, read twice (quarantine and facts).
     classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         if not _committed(wh, "quarantine_sales_lines", tag):
@@ -120,15 +155,15 @@ def load_sales_batch(batch: DataFrame, batch_id: int, dimensions: dict[str, Data
         wh.write("fact_sales", sales_facts(classified, start_after=start), action="append", fingerprint=tag)
     finally:
         classified.unpersist()
+        complete.unpersist()
 
 
 def run_sales_facts(spark: SparkSession, headers_folder: str, lines_folder: str, dimensions: dict[str, DataFrame],
                     wh: Warehouse, checkpoint: str, files_per_batch: int = 1) -> DataFrame:
-    """Stream headers and lines into ``fact_sales`` with fixed dimensions; returns the facts."""
-    joined = joined_order_lines(read_stream(spark, "order_headers", headers_folder, files_per_batch),
-                                read_stream(spark, "order_details", lines_folder, files_per_batch))
-    _run(joined.writeStream.outputMode("append")
-         .foreachBatch(lambda batch, i: load_sales_batch(batch, i, dimensions, wh)), checkpoint)
+    """Stream headers and lines, in either arrival order, into ``fact_sales`` with fixed dimensions; returns the facts."""
+    arriving = headers_and_lines(read_stream(spark, "order_headers", headers_folder, files_per_batch),
+                                 read_stream(spark, "order_details", lines_folder, files_per_batch))
+    _run(arriving.writeStream.foreachBatch(lambda batch, i: load_sales_batch(batch, i, dimensions, wh)), checkpoint)
     return wh.read("fact_sales")
 
 

@@ -99,3 +99,13 @@ def test_sales_stream_equals_the_batch_load_across_a_restart(spark, tiny_dir, sc
     assert 0 < part < len(got)
     assert got == expected
     assert streamed.select("sales_key").distinct().count() == len(got)
+
+
+def test_a_line_is_complete_once_when_the_later_of_line_and_header_comes(spark):
+    header, line = (7, 1, 1, T, True, None, None, None, None), (None, None, None, None, False, 5, Decimal("2.00"), 1, Decimal("0.10"))
+    rows = [(1, *line, 0), (1, *header, 1), (1, *header, 2), (1, *line, 2), (2, *header, 0), (2, *line, 2), (3, *line, 0)]
+    arrived = spark.createDataFrame(
+        rows, "order_id long, customer_id long, employee_id long, store_id long, order_date timestamp_ntz, is_header boolean, "
+              "product_id long, unit_price decimal(10,2), quantity int, discount decimal(4,2), arrived_in long")
+    complete = [[r.order_id for r in loads.completed_lines(arrived, i).collect()] for i in range(3)]
+    assert complete == [[], [1], [2]]
