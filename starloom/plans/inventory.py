@@ -108,6 +108,13 @@ def refresh_inventory(existing: DataFrame, txns: DataFrame, changed_movements: D
     keys included) and nothing else, ready to replace those partitions of a
     table partitioned by ``year_month``.
     """
+    recomputed = changed_days(txns, changed_movements, calendar, product_dim, store_dim)
+    return replace_rows(existing, recomputed, start_after)
+
+
+def changed_days(txns: DataFrame, changed_movements: DataFrame, calendar: DataFrame, product_dim: DataFrame,
+                 store_dim: DataFrame) -> DataFrame:
+    """Rows of the (day, product, store) groups with a changed movement, each from all its movements in ``txns``."""
     touched = (
         changed_movements.where(F.col("transaction_date").isNotNull())
         .select(F.to_date("transaction_date").alias("_day"), "product_id", "store_id").distinct()
@@ -118,8 +125,7 @@ def refresh_inventory(existing: DataFrame, txns: DataFrame, changed_movements: D
         .join(touched, GROUP, "left_semi")
         .drop("_day")
     )
-    recomputed = daily_inventory_rows(daily_movements(movements), calendar, product_dim, store_dim)
-    return replace_rows(existing, recomputed, start_after)
+    return daily_inventory_rows(daily_movements(movements), calendar, product_dim, store_dim)
 
 
 def replace_rows(existing: DataFrame | None, recomputed: DataFrame, start_after: int) -> DataFrame:

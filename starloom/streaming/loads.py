@@ -6,9 +6,9 @@ files use Spark's exactly-once file sink.  Sinks that update warehouse
 tables run in ``foreachBatch`` and tag each commit with the micro-batch id,
 so a batch replayed after a restart finds its commit and does nothing.
 None of the streams drops late rows.  Order deduplication keeps every order
-id and daily inventory its totals in the state store (use the RocksDB provider
-for large state).  Sales first add the rows of a micro-batch to a warehouse
-table of all arrivals, and look there for what the new rows complete.
+id in the state store (use the RocksDB provider for large state).  Sales and
+inventory first add the rows of a micro-batch to a warehouse table of all
+arrivals, and look there for what the new rows complete or change.
 """
 
 from __future__ import annotations
@@ -17,10 +17,11 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.calendar import year_month
 from ..operators.keys import max_key
 from ..operators.scd2 import merge_snapshot, replay_history
 from ..plans.dimensions import PRODUCT, product_snapshots
-from ..plans.inventory import MONTH, daily_inventory_rows, replace_rows
+from ..plans.inventory import MONTH, changed_days, replace_rows
 from ..plans.sales import LINE_COLUMNS, classify_order_lines, rejected_lines, sales_facts
 from ..sources.tables import SOURCES
 from ..sources.warehouse import Warehouse
@@ -169,30 +170,23 @@ def run_sales_facts(spark: SparkSession, headers_folder: str, lines_folder: str,
 
 # -------------------------------------------------------- daily inventory
 
-def daily_totals(movements: DataFrame) -> DataFrame:
-    """Running daily totals per (day, product id, store id); repeated movements count once."""
-    q, t = F.col("quantity"), F.col("transaction_type")
-    return (
-        movements.dropDuplicates(["transaction_id"])
-        .where(F.col("transaction_date").isNotNull())
-        .withColumn("_day", F.to_date("transaction_date"))
-        .groupBy("_day", "product_id", "store_id")
-        .agg(F.sum(F.when(t == "IN", q).otherwise(-q)).alias("_net"),
-             F.sum(F.when(t == "IN", q).otherwise(0)).alias("_in"),
-             F.sum(F.when(t == "OUT", q).otherwise(0)).alias("_out"))
-    )
+ARRIVED_MOVEMENTS = "arrived_movements"
 
 
 def upsert_inventory_batch(batch: DataFrame, batch_id: int, dimensions: dict[str, DataFrame], wh: Warehouse) -> None:
-    """Replace the rows of the days whose totals changed in this micro-batch."""
+    """Replace the rows of the days that this micro-batch has movements of; repeated movements count once."""
     tag = f"batch={batch_id}"
     if _committed(wh, "fact_inventory", tag):
         return
-    rows = daily_inventory_rows(batch, dimensions["dim_date"], dimensions["dim_product"], dimensions["dim_store"])
-    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    arrived = keep_arrivals(batch, batch_id, ARRIVED_MOVEMENTS, wh).withColumn(
+        MONTH, year_month(F.to_date("transaction_date")))
+    changed = arrived.where(F.col(ARRIVED_IN) == batch_id)
+    # Only the months this batch touches are read and rewritten.
+    months = [r[0] for r in changed.select(MONTH).distinct().collect()]
+    rows = changed_days(arrived.where(F.col(MONTH).isin(months)), changed, dimensions["dim_date"],
+                        dimensions["dim_product"], dimensions["dim_store"]).persist(StorageLevel.MEMORY_AND_DISK)
     existing = wh.read_or("fact_inventory")
-    start = 0 if existing is None else int(existing.agg(F.max("inventory_key")).first()[0] or 0)
-    # Only the months this batch touches are rewritten.
+    start = 0 if existing is None else max_key(existing, "inventory_key")
     try:
         wh.write("fact_inventory", replace_rows(existing, rows, start), action="replace_partitions",
                  partition_by=[MONTH], fingerprint=tag)
@@ -203,7 +197,6 @@ def upsert_inventory_batch(batch: DataFrame, batch_id: int, dimensions: dict[str
 def run_daily_inventory(spark: SparkSession, folder: str, dimensions: dict[str, DataFrame], wh: Warehouse,
                         checkpoint: str, files_per_batch: int = 1) -> DataFrame:
     """Maintain ``fact_inventory`` from movements arriving in ``folder``; late rows update old days."""
-    totals = daily_totals(read_stream(spark, "inventory_transactions", folder, files_per_batch))
-    _run(totals.writeStream.outputMode("update")
-         .foreachBatch(lambda batch, i: upsert_inventory_batch(batch, i, dimensions, wh)), checkpoint)
+    movements = read_stream(spark, "inventory_transactions", folder, files_per_batch)
+    _run(movements.writeStream.foreachBatch(lambda batch, i: upsert_inventory_batch(batch, i, dimensions, wh)), checkpoint)
     return wh.read("fact_inventory").drop(MONTH)

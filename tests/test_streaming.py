@@ -1,6 +1,7 @@
 """Streaming loads on hand-made deliveries: repeats, restarts and late rows."""
 
 import datetime as dt
+import os
 import tempfile
 from decimal import Decimal
 
@@ -109,3 +110,15 @@ def test_a_line_is_complete_once_when_the_later_of_line_and_header_comes(spark):
               "product_id long, unit_price decimal(10,2), quantity int, discount decimal(4,2), arrived_in long")
     complete = [[r.order_id for r in loads.completed_lines(arrived, i).collect()] for i in range(3)]
     assert complete == [[], [1], [2]]
+
+
+def test_sales_and_inventory_streams_keep_no_rows_in_memory_state(spark, tiny_dir, scratch_root):
+    root = tempfile.mkdtemp(prefix="run-", dir=scratch_root)
+    src, wh = Sources(spark, tiny_dir), Warehouse(spark, f"{root}/wh")
+    load_dimensions(spark, src, wh)
+    dims = {n: wh.read(n) for n in ("dim_date", "dim_product", "dim_customer", "dim_employee", "dim_store")}
+    for name in ("order_headers", "order_details", "inventory_transactions"):
+        src.table(name).coalesce(1).write.parquet(f"{root}/{name}/1")
+    loads.run_sales_facts(spark, f"{root}/order_headers/*", f"{root}/order_details/*", dims, wh, f"{root}/sales")
+    loads.run_daily_inventory(spark, f"{root}/inventory_transactions/*", dims, wh, f"{root}/inventory")
+    assert not os.path.exists(f"{root}/sales/state") and not os.path.exists(f"{root}/inventory/state")
