@@ -16,6 +16,8 @@ from .sales import SALES_PARTS
 from .sqltext import with_parts
 from .star import Star
 
+ORDERS_PER_TASK = 100_000
+
 
 def cohort_retention(star: Star) -> DataFrame:
     """Customers by the month of their first purchase, followed through the months after it.
@@ -123,11 +125,13 @@ def products_bought_together(star: Star) -> DataFrame:
 
     ``lift`` is how many times more orders hold both than if customers chose them
     independently.  Orders meet themselves on one shuffle by order id; counts of a
-    pair collapse before the next one, so best sellers make no hot spot.
+    pair collapse before the next one, so best sellers make no hot spot.  The number of
+    orders in a task is bounded, since its pairs take far more memory than its rows.
     """
+    all_orders = star.fact_sales.select("order_id").distinct().count()
     held = (
         star.fact_sales.join(star.dim_product.select("product_key", "product_id"), "product_key")
-        .select("order_id", "product_id").repartition("order_id").distinct()
+        .select("order_id", "product_id").repartition(1 + all_orders // ORDERS_PER_TASK, "order_id").distinct()
     )
     other = held.select("order_id", F.col("product_id").alias("other_product_id"))
     pairs = (
@@ -137,7 +141,6 @@ def products_bought_together(star: Star) -> DataFrame:
     orders = held.groupBy("product_id").agg(F.count(F.lit(1)).alias("product_orders"))
     other_orders = orders.select(F.col("product_id").alias("other_product_id"),
                                  F.col("product_orders").alias("other_product_orders"))
-    all_orders = star.fact_sales.select("order_id").distinct().count()
     by_chance = F.col("product_orders").cast("double") * F.col("other_product_orders")
     return (
         pairs.join(orders, "product_id").join(other_orders, "other_product_id")

@@ -5,6 +5,7 @@ from decimal import Decimal
 
 import pytest
 
+from starloom.plans import insights
 from starloom.plans.calendar import calendar_dimension
 from starloom.plans.insights import churn_by_cohort, sales_around_price_changes
 from starloom.plans.replenishment import replenishment_needs, supplier_delivery_times
@@ -84,3 +85,15 @@ def test_supplier_delivery_times_leave_out_misdated_and_open_orders(spark):
     got = {r.supplier_id: tuple(r)[1:] for r in supplier_delivery_times(
         spark.createDataFrame([*orders, orders[0], unknown], ORDERS)).collect()}
     assert got == {7: (2023, 4, 20, 1, 1, 4.0, 4.0, pytest.approx(5.6)), None: (2023, 1, 2, 1, 0, None, None, None)}
+
+
+def test_pairs_of_products_meet_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(insights, "ORDERS_PER_TASK", 2)
+    star = _star(spark)
+    orders = [(order, key) for order in range(6) for key in (11, 12, 21)]
+    tables = {name: star._tables[name] for name in STAR_TABLES}
+    tables["fact_sales"] = spark.createDataFrame(orders, "order_id long, product_key long")
+    pairs = insights.products_bought_together(Star(**tables))
+    assert [tuple(r) for r in pairs.collect()] == [(1, 2, 6, 6, 6, 1.0)]
+    assert "hashpartitioning(order_id" in (plan := pairs._jdf.queryExecution().executedPlan().toString())
+    assert ", 4), REPARTITION_BY_NUM" in plan
