@@ -68,8 +68,10 @@ def inventory_status(star: Star) -> DataFrame:
 def sales_analysis(star: Star) -> DataFrame:
     """Quantity, sales and profit by year, month name, product, category, customer name and store.
 
-    Customers or product versions that share these names fall together.
+    Customers or product versions that share these names fall together.  Few rows do,
+    so they are shuffled as they are: totals taken before would fill a task's memory.
     """
+    group = ["year", "month_name", "product_name", "category_name", "customer_name", "store_name"]
     rows = (
         _with_dates(star.fact_sales, star, "year", "month_name")
         .join(_products(star, "product_name", "category_name"), "product_key")
@@ -77,7 +79,7 @@ def sales_analysis(star: Star) -> DataFrame:
         .join(_stores(star, "store_name"), "store_key")
         .withColumn("customer_name", full_name("first_name", "last_name"))
     )
-    return rows.groupBy("year", "month_name", "product_name", "category_name", "customer_name", "store_name").agg(
+    return rows.select(*group, "quantity", "sales_amount", "profit_amount").repartition(*group).groupBy(*group).agg(
         F.sum("quantity").cast("long").alias("total_quantity"),
         _sum_money("sales_amount", "total_sales"),
         _sum_money("profit_amount", "total_profit"),

@@ -36,3 +36,8 @@ def test_dimension_windows_are_partitioned(spark, tiny_dir):
     unpartitioned = [w for w in windows if re.search(r"windowspecdefinition\([^,()]+ (ASC|DESC) ", w)]
     assert len(unpartitioned) == 1
     assert "sum(_total" in unpartitioned[0]
+
+
+def test_sales_analysis_totals_are_taken_after_the_shuffle(spark, tiny_dir):
+    plan = _plan(jobs.sales_analysis_view(spark, tiny_dir))
+    assert "REPARTITION_BY_COL" in plan and "ENSURE_REQUIREMENTS" not in plan
