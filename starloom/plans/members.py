@@ -18,7 +18,7 @@ from ..sources.warehouse import Warehouse
 from . import dimensions as dims
 from .pipelines import quarantine
 from .restatement import BOUND
-from .sales import classify_order_lines, rejected_lines, sales_facts
+from .sales import LINE_COLUMNS, classify_order_lines, rejected_lines, sales_facts
 
 UNKNOWN_ID = -1
 UNKNOWN = "Unknown"
@@ -103,30 +103,34 @@ def load_sales_of_unknown_members(src: Sources, wh: Warehouse) -> DataFrame:
     headers = named(src.order_headers, "customer_id", "employee_id", "store_id")
     lines = named(src.order_details, "product_id")
 
-    def classified() -> DataFrame:
+    def classified(headers: DataFrame, lines: DataFrame) -> DataFrame:
         return classify_order_lines(headers, lines, wh.read("dim_date"), *[wh.read(t) for t in BOUND],
                                     loaded_orders=held).persist(StorageLevel.MEMORY_AND_DISK)
 
-    first = classified()
+    first = classified(headers, lines)
+    unknown = first.where(F.startswith("reason", F.lit("unknown_")))
+    again = None
     try:
-        sound = first.where(F.col("date_key").isNotNull() & F.col("quantity").isNotNull() & F.col("unit_price").isNotNull()
-                            & F.col("profit_amount").isNotNull() & F.col("sales_amount").isNotNull()
-                            & F.col("cost_amount").isNotNull() & F.col("discount_amount").isNotNull())
+        sound = unknown.where(F.col("quantity").isNotNull() & F.col("unit_price").isNotNull()
+                              & F.col("profit_amount").isNotNull() & F.col("sales_amount").isNotNull()
+                              & F.col("cost_amount").isNotNull() & F.col("discount_amount").isNotNull())
         for table, (business_key, surrogate_key) in BOUND.items():
             lacking = sound.where(F.col(surrogate_key).isNull())
             if business_key != "product_id":
                 lacking = headers.join(lacking.select("order_id").distinct(), "order_id", "left_semi")
             add_placeholders(wh, table, lacking.select(business_key))
-    finally:
-        first.unpersist()
-    final = classified()
-    try:
+        # Only the lines that lacked a member are looked up again.
+        again = classified(headers.join(unknown.select("order_id").distinct(), "order_id", "left_semi"),
+                           unknown.select(*LINE_COLUMNS))
+        final = first.where(F.col("reason").isNull() | ~F.startswith("reason", F.lit("unknown_"))).unionByName(again)
         rejected = rejected_lines(final).where(F.col("reason") == "bad_amount")
         quarantine(wh, rejected.withColumn("product_id", F.nullif("product_id", F.lit(UNKNOWN_ID))))
         start = 0 if held is None else max_key(held, "sales_key")
         return wh.write("fact_sales", sales_facts(final, start), action="append")
     finally:
-        final.unpersist()
+        first.unpersist()
+        if again is not None:
+            again.unpersist()
 
 
 # ------------------------------------------------------------------ erasure

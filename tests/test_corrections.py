@@ -11,11 +11,12 @@ from starloom.plans import dimensions as dims
 from starloom.plans.calendar import extend_calendar
 from starloom.plans.fulfilment import FACT, load_fulfilment
 from starloom.plans.inventory import refresh_on_order
+from starloom.plans import members
 from starloom.plans.members import erase_customers, former_customers, load_sales_of_unknown_members, merge_late_extract
 from starloom.plans.pipelines import QUARANTINE_TABLE, append_sales_facts, load_dimensions, run_full_load
 from starloom.plans.reports import publish_views
 from starloom.plans.restatement import reload_changed_orders
-from starloom.plans.sales import LINE_COLUMNS
+from starloom.plans.sales import LINE_COLUMNS, classify_order_lines
 from starloom.plans.star import STAR_TABLES
 from starloom.plans.upkeep import reclaimable_space, write_partitioned_facts
 from starloom.sources.tables import Sources
@@ -138,6 +139,20 @@ def test_every_sale_finds_a_member(spark, src, regular, fresh_dir):
     assert rows(again) == rows(facts) and {t: wh.read(t).count() for t in known} == counts
 
 
+def test_only_lines_that_lacked_a_member_are_looked_up_again(spark, src, fresh_dir, monkeypatch):
+    counts = []
+
+    def counted(headers, lines, *args, **kwargs):
+        counts.append(lines.distinct().count())
+        return classify_order_lines(headers, lines, *args, **kwargs)
+
+    monkeypatch.setattr(members, "classify_order_lines", counted)
+    wh = Warehouse(spark, fresh_dir)
+    load_dimensions(spark, src, wh)
+    load_sales_of_unknown_members(src, wh)
+    assert len(counts) == 2 and 0 < counts[1] < counts[0] / 2
+
+
 def test_erasure_leaves_no_copy_behind(spark, src, fresh_dir):
     wh = Warehouse(spark, fresh_dir)
     before = {r.customer_key: r for r in wh.write("dim_customer", dims.customer_dimension(src)).collect()}
