@@ -74,10 +74,11 @@ def number_rows(df: DataFrame, key: str, order: Sequence, buckets: Sequence = ()
     offsets = running_offsets(counts, "_bucket", lead, "_n", "_offset")
     within = Window.partitionBy("_bucket").orderBy(*order_cols)
     start = start_after if isinstance(start_after, Column) else F.lit(int(start_after))
+    # Ranked before the join, which then finds the rows already sorted by bucket.
     return (
-        bucketed.join(offsets, "_bucket")
-        .withColumn(key, (start + F.col("_offset") + F.row_number().over(within)).cast("long"))
-        .drop("_bucket", "_offset")
+        bucketed.withColumn("_rank", F.row_number().over(within)).join(offsets, "_bucket")
+        .withColumn(key, (start + F.col("_offset") + F.col("_rank")).cast("long"))
+        .drop("_bucket", "_offset", "_rank")
     )
 
 
@@ -103,10 +104,11 @@ def number_rows_in_groups(df: DataFrame, key: str, bucket_col: str, group_col: s
         (F.col("_boff") + F.coalesce(F.sum("_n").over(before_group), F.lit(0))).alias("_offset"))
     start = start_after if isinstance(start_after, Column) else F.lit(int(start_after))
     within_group = Window.partitionBy(bucket_col, group_col).orderBy(*_as_cols(within))
+    # Ranked before the join, which then finds the rows already sorted by group.
     return (
-        df.join(group_offsets, [bucket_col, group_col])
-        .withColumn(key, (start + F.col("_offset") + F.row_number().over(within_group)).cast("long"))
-        .drop("_offset")
+        df.withColumn("_rank", F.row_number().over(within_group)).join(group_offsets, [bucket_col, group_col])
+        .withColumn(key, (start + F.col("_offset") + F.col("_rank")).cast("long"))
+        .drop("_offset", "_rank")
     )
 
 

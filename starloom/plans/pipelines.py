@@ -32,7 +32,7 @@ from .calendar import DEFAULT_END, DEFAULT_START, calendar_dimension
 from .inventory import MONTH, inventory_facts, refresh_inventory
 from .sales import (
     classify_order_lines, classify_staged_lines, extract_orders_since, high_water_mark, rejected_lines, sales_facts,
-    staged_sales_facts,
+    staged_sales_facts, tasks_for,
 )
 from .star import STAR_TABLES
 
@@ -67,18 +67,18 @@ STAGING_TABLES = ("stg_orders", "stg_order_items")
 def table_check(wh: Warehouse, name: str) -> Callable[[DataFrame], int]:
     """The pre-commit check of ``name``; returns the row count it saw.
 
-    One aggregate checks key uniqueness and required columns; one more scan
-    checks every dimension reference at once.
+    One aggregate checks the required columns and one, over the key column alone,
+    its uniqueness; one more scan checks every dimension reference at once.
     """
     key, required, refs = TABLE_RULES[name]
 
     def check(written: DataFrame) -> int:
         stats = written.agg(
-            F.count(F.lit(1)).alias("rows"), F.count_distinct(key).alias("keys"),
+            F.count(F.lit(1)).alias("rows"),
             F.count_if(F.col(key).isNull()).alias("null_keys"),
             *[F.count_if(F.col(c).isNull()).alias(f"null_{c}") for c in required],
         ).first()
-        if stats["rows"] != stats["keys"] or stats["null_keys"]:
+        if stats["null_keys"] or not written.groupBy(key).count().where("count > 1").isEmpty():
             raise CheckFailed(f"{name}: surrogate key {key} is not unique and present")
         nulls = [c for c in required if stats[f"null_{c}"]]
         if nulls:
@@ -180,7 +180,7 @@ def run_full_load(spark: SparkSession, src: Sources, wh: Warehouse, start: dt.da
     def load_sales() -> None:
         classified = classify_order_lines(src.order_headers, src.order_details, wh.read("dim_date"),
                                           wh.read("dim_product"), wh.read("dim_customer"), wh.read("dim_employee"),
-                                          wh.read("dim_store"))
+                                          wh.read("dim_store"), tasks=tasks_for(src.order_details))
         # Classified once, read twice (facts and quarantine); spills to disk when large.
         classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
         wh.write(QUARANTINE_TABLE, rejected_lines(classified), fingerprint=fp("fact_sales"))
@@ -271,7 +271,8 @@ def append_sales_facts(src: Sources, wh: Warehouse) -> DataFrame:
     existing = wh.read_or("fact_sales")
     classified = classify_order_lines(src.order_headers, src.order_details, wh.read("dim_date"),
                                       wh.read("dim_product"), wh.read("dim_customer"), wh.read("dim_employee"),
-                                      wh.read("dim_store"), loaded_orders=existing)
+                                      wh.read("dim_store"), loaded_orders=existing,
+                                      tasks=tasks_for(src.order_details))
     start = max_key(existing, "sales_key") if existing is not None else 0
     # Classified once, read twice (quarantine and facts); spills to disk when large.
     classified = classified.persist(StorageLevel.MEMORY_AND_DISK)

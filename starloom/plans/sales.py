@@ -46,14 +46,25 @@ NO_HIGH_WATER_MARK = dt.date(1900, 1, 1)
 # Lines are partitioned by (range of 2**10 order ids, order id): deduplication, the order
 # join and the key numbering all reuse that one partitioning.
 ORDER_BUCKET_BITS = 10
+LINES_PER_TASK = 1_000_000  # so many fit the memory of a task while they are sorted
 
 
 def distinct_lines(order_details: DataFrame) -> DataFrame:
     return order_details.select(*LINE_COLUMNS).distinct()
 
 
+def order_columns(order_headers: DataFrame) -> DataFrame:
+    return order_headers.select("order_id", "customer_id", "employee_id", "store_id", "order_date")
+
+
 def distinct_headers(order_headers: DataFrame) -> DataFrame:
-    return order_headers.select("order_id", "customer_id", "employee_id", "store_id", "order_date").distinct()
+    return order_columns(order_headers).distinct()
+
+
+def tasks_for(order_details: DataFrame) -> int:
+    """How many tasks share the lines of a stored table: the session's setting, or more for a large table."""
+    configured = int(order_details.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(configured, -(-order_details.count() // LINES_PER_TASK))
 
 
 def calendar_lookup(calendar: DataFrame) -> DataFrame:
@@ -84,7 +95,8 @@ def order_bucket() -> F.Column:
 
 def classify_order_lines(order_headers: DataFrame, order_details: DataFrame, calendar: DataFrame,
                          product_dim: DataFrame, customer_dim: DataFrame, employee_dim: DataFrame,
-                         store_dim: DataFrame, loaded_orders: DataFrame | None = None) -> DataFrame:
+                         store_dim: DataFrame, loaded_orders: DataFrame | None = None,
+                         tasks: int | None = None) -> DataFrame:
     """Every distinct order line with its keys, measures and ``reason``.
 
     ``reason`` is NULL for a loadable line, else the first of
@@ -98,34 +110,33 @@ def classify_order_lines(order_headers: DataFrame, order_details: DataFrame, cal
     hash-partitioned by (``_bucket``, ``order_id``), ``_bucket`` being a
     range of order ids; the deduplication, the order join and the key
     numbering all reuse that one partitioning, so the lines cross the
-    network once after the product lookup.
+    network once after the product lookup, and orders once before theirs.
+    ``tasks`` is the number of partitions (default: the session's setting); see
+    :func:`tasks_for`.
     """
-    headers = distinct_headers(order_headers)
+    def by_order(rows: DataFrame) -> DataFrame:
+        spread = rows.withColumn("_bucket", order_bucket())
+        keys = ["_bucket", "order_id"]
+        return (spread.repartition(*keys) if tasks is None else spread.repartition(tasks, *keys)).distinct()
+
+    headers = order_columns(order_headers)
     lines = order_details.select(*LINE_COLUMNS)
     if loaded_orders is not None:
         done = loaded_orders.select("order_id").distinct()
         headers = headers.join(done, "order_id", "left_anti")
         lines = lines.join(done, "order_id", "left_anti")
 
-    orders = headers.withColumn("_day", F.to_date("order_date")).join(calendar_lookup(calendar), "_day", "left")
+    orders = by_order(headers).withColumn("_day", F.to_date("order_date")).join(calendar_lookup(calendar), "_day", "left")
     orders = lookup_join(orders, current_rows(customer_dim, "customer_id", "customer_key"), "customer_id",
                          source=order_headers)
     orders = lookup_join(orders, current_rows(employee_dim, "employee_id", "employee_key"), "employee_id",
                          source=order_headers)
     orders = lookup_join(orders, current_rows(store_dim, "store_id", "store_key"), "store_id",
                          source=order_headers)
-    orders = (
-        orders.select("order_id", "order_date", "date_key", "customer_key", "employee_key", "store_key",
-                      F.lit(True).alias("_has_order"))
-        .withColumn("_bucket", order_bucket())
-        .repartition("_bucket", "order_id")
-    )
-    keyed_lines = (
-        lookup_join(lines, current_rows(product_dim, "product_id", "product_key"), "product_id", source=order_details)
-        .withColumn("_bucket", order_bucket())
-        .repartition("_bucket", "order_id")
-        .distinct()
-    )
+    orders = orders.select("_bucket", "order_id", "order_date", "date_key", "customer_key", "employee_key", "store_key",
+                           F.lit(True).alias("_has_order"))
+    keyed_lines = by_order(
+        lookup_join(lines, current_rows(product_dim, "product_id", "product_key"), "product_id", source=order_details))
     joined = keyed_lines.join(orders, ["_bucket", "order_id"], "left")
     m = sales_measures(F.col("unit_price"), F.col("quantity"), F.col("discount"))
     bad_amount = (

@@ -4,7 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from starloom.operators.keys import id_bucket, number_rows
+from starloom.operators.keys import id_bucket, number_rows, number_rows_in_groups
 
 
 def test_number_rows_equals_global_rank(spark):
@@ -25,6 +25,22 @@ def test_number_rows_does_not_depend_on_partitions(spark):
     assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
 
 
+def test_rows_are_sorted_once_to_be_numbered(spark):
+    rows = spark.range(0, 5000).select((F.col("id") % 1700).alias("g"), F.col("id").alias("n"), id_bucket(
+        F.col("id") % 1700, 6).alias("b")).repartition("b", "g")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        keyed = number_rows_in_groups(rows, "k", "b", "g", ["n"])
+        plan = keyed._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    # The ranks come from below the join: a window above it would sort all rows again.
+    assert plan.index("SortMergeJoin") < plan.index("Window")
+    in_order = sorted(keyed.collect(), key=lambda r: (r.g, r.n))
+    assert [r.k for r in in_order] == list(range(1, 5001))
+
+
 def test_lookup_join_spreads_hot_keys_and_keeps_every_row(spark):
     from starloom.operators.joins import lookup_join
 
