@@ -14,7 +14,8 @@ Two ways to build one, with identical results:
 * :func:`merge_snapshot` applies one snapshot to an existing dimension:
   new members open version 1, changed current rows are closed at
   ``as_of - 1`` and their successor opens at ``as_of``; keys absent from the
-  snapshot stay current.
+  snapshot stay current.  Its joins are shuffled, never broadcast: a series of
+  merges would send a part of the dimension through the driver each time.
 
 Surrogate keys number rows by merge date, then new members before new
 versions, each by business key, continuing after the highest existing key.
@@ -132,8 +133,8 @@ def new_members(dimension: DataFrame, snapshot: DataFrame, spec: Scd2Spec, as_of
     last_version = dimension.groupBy(k).agg(F.max("version").alias("_last_version"))
     return _opened(
         snapshot.select(k, *spec.attributes)
-        .join(current, k, "left_anti")
-        .join(last_version, k, "left")
+        .join(current.hint("merge"), k, "left_anti")
+        .join(last_version.hint("merge"), k, "left")
         .withColumn("version", (F.coalesce(F.col("_last_version"), F.lit(0)) + 1).cast("int"))
         .drop("_last_version"),
         as_of,
@@ -151,7 +152,7 @@ def detect_changes(dimension: DataFrame, snapshot: DataFrame, spec: Scd2Spec) ->
         k, F.col(sk).alias("_old_key"), F.col("version").alias("_old_version"),
         *[F.col(c).alias(f"_old_{c}") for c in spec.tracked],
     )
-    matched = snapshot.select(k, *spec.attributes).join(cur, k, "inner")
+    matched = snapshot.select(k, *spec.attributes).join(cur.hint("merge"), k, "inner")
     return matched.where(_differs(spec, F.col, lambda c: F.col(f"_old_{c}")))
 
 
@@ -160,7 +161,7 @@ def expire(dimension: DataFrame, changes: DataFrame, spec: Scd2Spec, as_of: dt.d
     sk = spec.surrogate_key
     closing = changes.select(F.col("_old_key").alias(sk), F.lit(True).alias("_closes"))
     return (
-        dimension.join(closing, sk, "left")
+        dimension.join(closing.hint("merge"), sk, "left")
         .withColumn("expiry_date",
                     F.when(F.col("_closes"), F.date_sub(F.lit(as_of).cast("date"), 1)).otherwise(F.col("expiry_date")))
         .withColumn("is_current", F.when(F.col("_closes"), F.lit(False)).otherwise(F.col("is_current")))

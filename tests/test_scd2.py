@@ -2,7 +2,9 @@
 
 import datetime as dt
 
-from starloom.operators.scd2 import OPEN_END, Scd2Spec, change_list, merge_snapshot, replay_history
+from starloom.operators.scd2 import (
+    OPEN_END, Scd2Spec, change_list, detect_changes, expire, merge_snapshot, new_members, replay_history,
+)
 
 SPEC = Scd2Spec(business_key="id", surrogate_key="sk", tracked=("name", "price"), attributes=("name", "brand", "price"))
 D1, D2, D3 = dt.date(2020, 1, 1), dt.date(2021, 1, 1), dt.date(2022, 1, 1)
@@ -50,6 +52,15 @@ def test_merging_the_same_snapshot_again_changes_nothing(spark):
     assert _rows(again) == EXPECTED
 
 
+def test_merges_send_no_part_of_a_dimension_through_the_driver(spark):
+    snaps = spark.createDataFrame(SNAPSHOTS, SCHEMA)
+    dim, snapshot = replay_history(snaps, SPEC).checkpoint(), snaps.where(f"extract_date = '{D3}'").drop("extract_date")
+    changes = detect_changes(dim, snapshot, SPEC)
+    for step in (changes, new_members(dim, snapshot, SPEC, D3), expire(dim, changes, SPEC, D3)):
+        step.collect()
+        assert "Broadcast" not in step._jdf.queryExecution().executedPlan().toString()
+
+
 def test_null_safe_comparison_opens_a_version(spark):
     spec = Scd2Spec("id", "sk", tracked=("email",), attributes=("email",))
     loose = Scd2Spec("id", "sk", tracked=("email",), attributes=("email",), null_safe=False)
