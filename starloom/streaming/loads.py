@@ -1,13 +1,12 @@
 """Streaming loads: order deduplication, the product dimension, sales facts
 and daily inventory, each fed by files arriving in a folder.
 
-Progress lives in the query's checkpoint folder.  Sinks that are plain
-files use Spark's exactly-once file sink.  Sinks that update warehouse
-tables run in ``foreachBatch`` and tag each commit with the micro-batch id,
+Progress lives in the query's checkpoint folder.  The streams write warehouse
+tables in ``foreachBatch`` and tag each commit with the micro-batch id,
 so a batch replayed after a restart finds its commit and does nothing.
-None of the streams drops late rows.  Order deduplication keeps every order
-id in the state store (use the RocksDB provider for large state).  Sales and
-inventory first add the rows of a micro-batch to a warehouse table of all
+None of the streams drops late rows, and none keeps state in memory.  Order
+deduplication looks for the orders of a micro-batch among those already written.
+Sales and inventory first add the rows of a micro-batch to a warehouse table of all
 arrivals, and look there for what the new rows complete or change.
 """
 
@@ -44,17 +43,31 @@ def _committed(wh: Warehouse, table: str, tag: str) -> bool:
 
 # ------------------------------------------------------------- order dedup
 
-def deduplicate_orders(headers: DataFrame) -> DataFrame:
-    """Each order once, however far apart its repeated deliveries arrive."""
-    return headers.dropDuplicates(["order_id"])
+ORDERS = "orders"
+
+
+def keep_new_orders(batch: DataFrame, batch_id: int, wh: Warehouse) -> None:
+    """Add the orders of a micro-batch that no earlier one brought, each once."""
+    tag = f"batch={batch_id}"
+    if _committed(wh, ORDERS, tag):
+        return
+    new = batch
+    if wh.has(ORDERS):
+        known = wh.read(ORDERS).select(F.col("order_id").alias("_known"))
+        new = new.join(known, F.col("order_id").eqNullSafe(F.col("_known")), "left_anti")
+    wh.write(ORDERS, new.dropDuplicates(["order_id"]), action="append", fingerprint=tag)
 
 
 def run_order_dedup(spark: SparkSession, folder: str, sink: str, checkpoint: str,
                     files_per_batch: int = 1) -> DataFrame:
-    """Stream order headers from ``folder`` into a deduplicated Parquet sink; returns the sink."""
-    stream = deduplicate_orders(read_stream(spark, "order_headers", folder, files_per_batch))
-    _run(stream.writeStream.format("parquet").option("path", sink).outputMode("append"), checkpoint)
-    return spark.read.parquet(sink)
+    """Stream order headers from ``folder`` into table ``orders`` of the warehouse folder ``sink``; returns the table.
+
+    Each order is kept once, however far apart its repeated deliveries arrive.
+    """
+    wh = Warehouse(spark, sink)
+    headers = read_stream(spark, "order_headers", folder, files_per_batch)
+    _run(headers.writeStream.foreachBatch(lambda batch, i: keep_new_orders(batch, i, wh)), checkpoint)
+    return wh.read(ORDERS)
 
 
 # ------------------------------------------------------- product dimension

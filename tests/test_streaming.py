@@ -37,6 +37,17 @@ def test_order_dedup_survives_repeats_and_a_restart(spark, scratch_root):
     assert sorted(r.order_id for r in got.collect()) == [1, 2, 3, 4]
 
 
+def test_order_dedup_keeps_no_state(spark, scratch_root):
+    """Order ids kept in the state store would fill the executors' memory as orders add up."""
+    root = tempfile.mkdtemp(prefix="run-", dir=scratch_root)
+    for name, ids in (("0001", [1, 1, None]), ("0002", [None, 1, 2])):
+        _deliver(spark, f"{root}/in", name, [(i, 1, 1, 1, T, None, None, "Pending", Decimal("1.00"), T) for i in ids],
+                 "order_headers")
+    got = loads.run_order_dedup(spark, f"{root}/in/*", f"{root}/out", f"{root}/chk")
+    assert sorted((r.order_id for r in got.collect()), key=str) == [1, 2, None]
+    assert os.path.isdir(f"{root}/chk/commits") and not os.path.exists(f"{root}/chk/state")
+
+
 def test_daily_inventory_takes_late_rows_and_restarts_cleanly(spark, scratch_root):
     root = tempfile.mkdtemp(prefix="run-", dir=scratch_root)
     dims = {
