@@ -96,7 +96,8 @@ def number_rows_in_groups(df: DataFrame, key: str, bucket_col: str, group_col: s
     the group.
     """
     per_group = df.groupBy(bucket_col, group_col).agg(F.count(F.lit(1)).alias("_n"))
-    per_bucket = per_group.groupBy(bucket_col).agg(F.sum("_n").alias("_bn"))
+    # From the rows: totals of the many groups would be taken once more for it.
+    per_bucket = df.groupBy(bucket_col).agg(F.count(F.lit(1)).alias("_bn"))
     bucket_offsets = running_offsets(per_bucket, bucket_col, F.shiftright(bucket_col, COARSE_BITS), "_bn", "_boff")
     before_group = Window.partitionBy(bucket_col).orderBy(group_col).rowsBetween(Window.unboundedPreceding, -1)
     group_offsets = per_group.join(bucket_offsets, bucket_col).select(

@@ -74,11 +74,14 @@ def product_snapshots(products: DataFrame, categories: DataFrame) -> DataFrame:
 
 
 def customer_snapshots(customers: DataFrame) -> DataFrame:
-    """Extract rows with both names present; exact repeats once."""
+    """Extract rows with both names present; exact repeats once.
+
+    Repeats meet where all extracts of a customer do, so a replay of them shuffles no more.
+    """
     return (
         customers.where(F.col("first_name").isNotNull() & F.col("last_name").isNotNull())
         .select("customer_id", *CUSTOMER.attributes, "extract_date")
-        .distinct()
+        .repartition("customer_id").distinct()
     )
 
 

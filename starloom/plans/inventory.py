@@ -38,8 +38,14 @@ INVENTORY_BUCKET_BITS = 6
 
 
 def distinct_movements(txns: DataFrame) -> DataFrame:
-    return txns.select("transaction_id", "store_id", "product_id", "transaction_type", "quantity",
-                       "transaction_date", "created_at").distinct()
+    """Every movement once, with its ``_day``.
+
+    Copies meet where the movements of one day, product and store do, so that the
+    daily totals need no further shuffle.
+    """
+    movements = txns.select("transaction_id", "store_id", "product_id", "transaction_type", "quantity",
+                            "transaction_date", "created_at", F.to_date("transaction_date").alias("_day"))
+    return movements.repartition(*GROUP).distinct()
 
 
 def daily_movements(movements: DataFrame) -> DataFrame:
@@ -47,7 +53,6 @@ def daily_movements(movements: DataFrame) -> DataFrame:
     q, t = F.col("quantity"), F.col("transaction_type")
     return (
         movements.where(F.col("transaction_date").isNotNull())
-        .withColumn("_day", F.to_date("transaction_date"))
         .groupBy(*GROUP)
         .agg(
             F.sum(F.when(t == "IN", q).otherwise(-q)).alias("_net"),
@@ -89,11 +94,15 @@ def key_inventory_facts(rows: DataFrame, start_after=0) -> DataFrame:
     return keyed.select(*_columns(rows))
 
 
+def inventory_rows(txns: DataFrame, calendar: DataFrame, product_dim: DataFrame, store_dim: DataFrame) -> DataFrame:
+    """Daily inventory facts without their own key; numbering them reads them twice."""
+    return daily_inventory_rows(daily_movements(distinct_movements(txns)), calendar, product_dim, store_dim)
+
+
 def inventory_facts(txns: DataFrame, calendar: DataFrame, product_dim: DataFrame, store_dim: DataFrame,
                     start_after=0, with_month: bool = False) -> DataFrame:
     """Daily inventory facts; ``with_month`` keeps the ``year_month`` layout column."""
-    daily = daily_movements(distinct_movements(txns))
-    facts = key_inventory_facts(daily_inventory_rows(daily, calendar, product_dim, store_dim), start_after)
+    facts = key_inventory_facts(inventory_rows(txns, calendar, product_dim, store_dim), start_after)
     return facts if with_month else facts.drop(MONTH)
 
 
@@ -119,12 +128,7 @@ def changed_days(txns: DataFrame, changed_movements: DataFrame, calendar: DataFr
         changed_movements.where(F.col("transaction_date").isNotNull())
         .select(F.to_date("transaction_date").alias("_day"), "product_id", "store_id").distinct()
     )
-    movements = (
-        distinct_movements(txns)
-        .withColumn("_day", F.to_date("transaction_date"))
-        .join(touched, GROUP, "left_semi")
-        .drop("_day")
-    )
+    movements = distinct_movements(txns).join(touched, GROUP, "left_semi")
     return daily_inventory_rows(daily_movements(movements), calendar, product_dim, store_dim)
 
 

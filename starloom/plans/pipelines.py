@@ -29,7 +29,7 @@ from ..sources.tables import SOURCE_NAMES, Sources
 from ..sources.warehouse import CheckFailed, Warehouse
 from . import dimensions as dims
 from .calendar import DEFAULT_END, DEFAULT_START, calendar_dimension
-from .inventory import MONTH, inventory_facts, refresh_inventory
+from .inventory import MONTH, inventory_rows, key_inventory_facts, refresh_inventory
 from .sales import (
     classify_order_lines, classify_staged_lines, extract_orders_since, high_water_mark, rejected_lines, sales_facts,
     staged_sales_facts, tasks_for,
@@ -62,13 +62,15 @@ QUARANTINE_TABLE = "quarantine_sales_lines"
 # Part of every table's fingerprint: raise it when a load rule changes, so that loaded tables are rebuilt.
 LOAD_RULES_VERSION = 2
 STAGING_TABLES = ("stg_orders", "stg_order_items")
+# Rows that a load reads more than once wait on disk, which leaves the memory to its sorts.
+KEPT = StorageLevel.DISK_ONLY
 
 
 def table_check(wh: Warehouse, name: str) -> Callable[[DataFrame], int]:
     """The pre-commit check of ``name``; returns the row count it saw.
 
     One aggregate checks the required columns and one, over the key column alone,
-    its uniqueness; one more scan checks every dimension reference at once.
+    its uniqueness; each dimension reference is checked from its one column.
     """
     key, required, refs = TABLE_RULES[name]
 
@@ -84,15 +86,16 @@ def table_check(wh: Warehouse, name: str) -> Callable[[DataFrame], int]:
         if nulls:
             raise CheckFailed(f"{name}: NULL in required columns {nulls}")
         if refs:
-            # Every reference as (name, key) pairs: one scan, and repeats collapse before the shuffle.
-            pairs = F.array(*[F.struct(F.lit(f"{col}->{dim}").alias("ref"), F.col(col).cast("long").alias("key"))
-                              for col, dim, _ in refs])
-            used = written.select(F.explode(pairs).alias("p")).select("p.*").where(F.col("key").isNotNull()).distinct()
+            # Every reference as (position, key) pairs; repeats collapse before the shuffle.
+            used = reduce(DataFrame.unionByName, [
+                written.where(F.col(col).isNotNull()).select(F.lit(i).alias("ref"), F.col(col).cast("long").alias("key"))
+                for i, (col, _, _) in enumerate(refs)]).distinct()
             held = reduce(DataFrame.unionByName, [
                 (written if dim == name else wh.read(dim))
-                .select(F.lit(f"{col}->{dim}").alias("ref"), F.col(dim_key).cast("long").alias("key"))
-                for col, dim, dim_key in refs])
-            bad = sorted(r["ref"] for r in used.join(held, ["ref", "key"], "left_anti").select("ref").distinct().collect())
+                .select(F.lit(i).alias("ref"), F.col(dim_key).cast("long").alias("key"))
+                for i, (_, dim, dim_key) in enumerate(refs)])
+            missing = used.join(held, ["ref", "key"], "left_anti").select("ref").distinct().collect()
+            bad = sorted("{}->{}".format(*refs[r["ref"]][:2]) for r in missing)
             if bad:
                 raise CheckFailed(f"{name}: keys missing from their dimension: {bad}")
         return int(stats["rows"])
@@ -181,18 +184,18 @@ def run_full_load(spark: SparkSession, src: Sources, wh: Warehouse, start: dt.da
         classified = classify_order_lines(src.order_headers, src.order_details, wh.read("dim_date"),
                                           wh.read("dim_product"), wh.read("dim_customer"), wh.read("dim_employee"),
                                           wh.read("dim_store"), tasks=tasks_for(src.order_details))
-        # Classified once, read twice (facts and quarantine); spills to disk when large.
-        classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
+        classified = classified.persist(KEPT)  # classified once, read twice (facts and quarantine)
         wh.write(QUARANTINE_TABLE, rejected_lines(classified), fingerprint=fp("fact_sales"))
         wh.write("fact_sales", sales_facts(classified), fingerprint=fp("fact_sales"),
                  check=table_check(wh, "fact_sales"))
         classified.unpersist()
 
     def load_inventory() -> None:
-        inventory = inventory_facts(src.inventory_transactions, wh.read("dim_date"), wh.read("dim_product"),
-                                    wh.read("dim_store"), with_month=True)
-        wh.write("fact_inventory", inventory, fingerprint=fp("fact_inventory"), partition_by=[MONTH],
+        days = inventory_rows(src.inventory_transactions, wh.read("dim_date"), wh.read("dim_product"),
+                              wh.read("dim_store")).persist(KEPT)
+        wh.write("fact_inventory", key_inventory_facts(days), fingerprint=fp("fact_inventory"), partition_by=[MONTH],
                  check=table_check(wh, "fact_inventory"))
+        days.unpersist()
 
     loads = {"fact_sales": load_sales, "fact_inventory": load_inventory}
     run_concurrently({n: loads[n] for n in loads if wh.fingerprint(n) != fp(n)})
@@ -274,8 +277,7 @@ def append_sales_facts(src: Sources, wh: Warehouse) -> DataFrame:
                                       wh.read("dim_store"), loaded_orders=existing,
                                       tasks=tasks_for(src.order_details))
     start = max_key(existing, "sales_key") if existing is not None else 0
-    # Classified once, read twice (quarantine and facts); spills to disk when large.
-    classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
+    classified = classified.persist(KEPT)  # classified once, read twice (quarantine and facts)
     try:
         quarantine(wh, rejected_lines(classified).where(F.col("reason") == "bad_amount"))
         return wh.write("fact_sales", sales_facts(classified, start),

@@ -3,8 +3,13 @@
 import re
 
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
 from starloom import jobs
+from starloom.plans.dimensions import customer_snapshots
+from starloom.plans.inventory import daily_movements, distinct_movements
+from starloom.sources.tables import Sources
 
 NAMES = ["sales_by_category_month", "customer_purchases", "inventory_balance", "product_dimension_history",
          "order_total_reconciliation", "table_statistics", "employee_sales_by_supervisor"]
@@ -41,3 +46,12 @@ def test_dimension_windows_are_partitioned(spark, tiny_dir):
 def test_sales_analysis_totals_are_taken_after_the_shuffle(spark, tiny_dir):
     plan = _plan(jobs.sales_analysis_view(spark, tiny_dir))
     assert "REPARTITION_BY_COL" in plan and "ENSURE_REQUIREMENTS" not in plan
+
+
+def test_repeats_meet_where_their_rows_are_needed_next(spark, tiny_dir):
+    src = Sources(spark, tiny_dir)
+    # Copies of a movement meet with those of its day, product and store; copies of an extract row with its customer's.
+    assert _plan(daily_movements(distinct_movements(src.inventory_transactions))).count("Exchange") == 1
+    by_customer = Window.partitionBy("customer_id").orderBy("extract_date")
+    extracts = customer_snapshots(src.customers).withColumn("nth", F.row_number().over(by_customer))
+    assert _plan(extracts).count("Exchange") == 1
