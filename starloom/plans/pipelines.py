@@ -23,6 +23,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.calendar import year_month
 from ..operators.keys import max_key, number_rows
 from ..operators.scd2 import merge_snapshot
 from ..sources.tables import SOURCE_NAMES, Sources
@@ -269,8 +270,12 @@ def run_incremental_load(src: Sources, wh: Warehouse, feed_as_of: dt.date) -> Da
     return facts
 
 
-def append_sales_facts(src: Sources, wh: Warehouse) -> DataFrame:
-    """Append facts for every order without facts yet, keyed after the highest key."""
+def append_sales_facts(src: Sources, wh: Warehouse, by_month: bool = False) -> DataFrame:
+    """Append facts for every order without facts yet, keyed after the highest key.
+
+    ``by_month`` writes them partitioned by month of the order day and clustered by date
+    and product, without an unpartitioned copy before.
+    """
     existing = wh.read_or("fact_sales")
     classified = classify_order_lines(src.order_headers, src.order_details, wh.read("dim_date"),
                                       wh.read("dim_product"), wh.read("dim_customer"), wh.read("dim_employee"),
@@ -280,8 +285,11 @@ def append_sales_facts(src: Sources, wh: Warehouse) -> DataFrame:
     classified = classified.persist(KEPT)  # classified once, read twice (quarantine and facts)
     try:
         quarantine(wh, rejected_lines(classified).where(F.col("reason") == "bad_amount"))
-        return wh.write("fact_sales", sales_facts(classified, start),
-                        action="append" if existing is not None else "replace")
+        facts, layout = sales_facts(classified, start), {}
+        if by_month:
+            facts = facts.withColumn(MONTH, year_month(F.to_date("transaction_time")))
+            layout = {"partition_by": [MONTH], "sort_within": ["date_key", "product_key"]}
+        return wh.write("fact_sales", facts, action="append" if existing is not None else "replace", **layout)
     finally:
         classified.unpersist()
 

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,7 +12,7 @@ from ..operators.joins import lookup_join
 from ..operators.keys import max_key
 from ..sources.tables import Sources
 from ..sources.warehouse import Warehouse
-from .pipelines import quarantine
+from .pipelines import KEPT, quarantine
 from .sales import (
     FACT_SALES_COLUMNS, LINE_COLUMNS, SALES_PARTS, classify_order_lines, rejected_lines, sales_facts,
 )
@@ -66,8 +65,8 @@ def reload_changed_orders(src: Sources, wh: Warehouse, late_lines: DataFrame) ->
 
     ``fact_sales`` is partitioned by ``year_month``, and only the months that hold
     or receive facts of these orders are rewritten.  Rebuilt facts are keyed after the
-    highest key; all others stay as they are.  Late lines whose amounts are missing or
-    overflow go to the quarantine.
+    highest key; all others stay as they are, and only to be written by month are they
+    shuffled.  Late lines whose amounts are missing or overflow go to the quarantine.
     """
     held = wh.read("fact_sales")
     late = late_lines.select(*LINE_COLUMNS)
@@ -76,15 +75,15 @@ def reload_changed_orders(src: Sources, wh: Warehouse, late_lines: DataFrame) ->
     classified = classify_order_lines(
         src.order_headers.join(changed, "order_id", "left_semi"), lines, wh.read("dim_date"), wh.read("dim_product"),
         wh.read("dim_customer"), wh.read("dim_employee"), wh.read("dim_store"),
-    ).persist(StorageLevel.MEMORY_AND_DISK)
+    ).persist(KEPT)
     try:
         quarantine(wh, rejected_lines(classified).where(F.col("reason") == "bad_amount"))
         rebuilt = sales_facts(classified, max_key(held, "sales_key")).withColumn(
             MONTH, year_month(F.to_date("transaction_time")))
-        stale = held.join(changed, "order_id", "left_semi")
+        stale = lookup_join(held.select("order_id", MONTH), changed, "order_id", "left_semi")
         # One value per month.
         months = [r[0] for r in rebuilt.select(MONTH).union(stale.select(MONTH)).distinct().collect()]
-        kept = held.where(F.col(MONTH).isin(months)).join(changed, "order_id", "left_anti")
+        kept = lookup_join(held.where(F.col(MONTH).isin(months)), changed, "order_id", "left_anti")
         return wh.write("fact_sales", kept.select(*FACT_SALES_COLUMNS, MONTH).unionByName(rebuilt),
                         action="replace_partitions", partition_by=[MONTH], replaced=months).select(*FACT_SALES_COLUMNS)
     finally:

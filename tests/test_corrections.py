@@ -81,6 +81,15 @@ def test_late_lines_rebuild_their_orders_only(spark, src, regular, fresh_dir):
     assert wh.read(QUARANTINE_TABLE).count() == held
 
 
+def test_facts_loaded_by_month_are_those_laid_out_later(spark, src, regular, fresh_dir):
+    wh = Warehouse(spark, fresh_dir)
+    load_dimensions(spark, src, wh)
+    by_month = append_sales_facts(src, wh, by_month=True)
+    assert {(*r[:-1],) for r in by_month.collect()} == {tuple(r) for r in regular}
+    assert by_month.where(F.date_format("transaction_time", "yyyy-MM") != F.col("year_month")).isEmpty()
+    assert [c.partition_by for c in wh.live_commits("fact_sales")] == ["year_month"]
+
+
 def test_missed_late_lines_are_those_without_a_fact(spark, src, tiny_dir):
     star = jobs._star(spark, tiny_dir)
     products = {r.product_id: r.product_key for r in star.dim_product.where("is_current").collect()}
