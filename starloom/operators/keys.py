@@ -84,7 +84,7 @@ def number_rows(df: DataFrame, key: str, order: Sequence, buckets: Sequence = ()
 
 def number_rows_in_groups(df: DataFrame, key: str, bucket_col: str, group_col: str, within: Sequence,
                           start_after=0) -> DataFrame:
-    """:func:`number_rows` for input already hash-partitioned by (bucket, group).
+    """:func:`number_rows` for input already hash-partitioned by (group, bucket).
 
     The order is ``bucket_col``, then ``group_col``, then ``within``; the
     bucket must be an order-preserving function of the group (for example a
@@ -104,10 +104,11 @@ def number_rows_in_groups(df: DataFrame, key: str, bucket_col: str, group_col: s
         bucket_col, group_col,
         (F.col("_boff") + F.coalesce(F.sum("_n").over(before_group), F.lit(0))).alias("_offset"))
     start = start_after if isinstance(start_after, Column) else F.lit(int(start_after))
-    within_group = Window.partitionBy(bucket_col, group_col).orderBy(*_as_cols(within))
+    # The group leads, so that sorts tell most rows apart by their first column.
+    within_group = Window.partitionBy(group_col, bucket_col).orderBy(*_as_cols(within))
     # Ranked before the join, which then finds the rows already sorted by group.
     return (
-        df.withColumn("_rank", F.row_number().over(within_group)).join(group_offsets, [bucket_col, group_col])
+        df.withColumn("_rank", F.row_number().over(within_group)).join(group_offsets, [group_col, bucket_col])
         .withColumn(key, (start + F.col("_offset") + F.col("_rank")).cast("long"))
         .drop("_offset", "_rank")
     )

@@ -33,8 +33,9 @@ GROUP = ["_day", "product_id", "store_id"]
 # The stored table is partitioned by the month of its day, so a refresh rewrites only the
 # months its movements touch.
 MONTH = "year_month"
-# Rows are numbered by day and range of 2**6 products, each with all its stores.
-INVENTORY_BUCKET_BITS = 6
+# Rows are numbered by day and range of 2**12 products, each with all its stores: few ranges beside
+# the rows, since every range is counted and joined back.
+INVENTORY_BUCKET_BITS = 12
 
 
 def distinct_movements(txns: DataFrame) -> DataFrame:
@@ -88,9 +89,14 @@ def _columns(df: DataFrame) -> list[str]:
     return FACT_INVENTORY_COLUMNS + ([MONTH] if MONTH in df.columns else [])
 
 
+def inventory_ranges() -> list:
+    """The ranges in which inventory rows are numbered: a day and neighbouring products."""
+    return ["date_key", id_bucket("product_key", INVENTORY_BUCKET_BITS)]
+
+
 def key_inventory_facts(rows: DataFrame, start_after=0) -> DataFrame:
-    keyed = number_rows(rows, "inventory_key", ["date_key", "product_key", "store_key"],
-                        ["date_key", id_bucket("product_key", INVENTORY_BUCKET_BITS)], start_after)
+    keyed = number_rows(rows, "inventory_key", ["date_key", "product_key", "store_key"], inventory_ranges(),
+                        start_after)
     return keyed.select(*_columns(rows))
 
 

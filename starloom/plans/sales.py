@@ -16,6 +16,8 @@ a rerun adds nothing.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -43,7 +45,7 @@ PROFIT_MARGIN = "0.3"  # profit is 30% of the discounted amount
 STAGED_PROFIT_MARGIN = "0.2"  # staged loads take a flat 20% profit on the gross amount
 
 NO_HIGH_WATER_MARK = dt.date(1900, 1, 1)
-# Lines are partitioned by (range of 2**10 order ids, order id): deduplication, the order
+# Lines are partitioned by (order id, range of 2**10 order ids): deduplication, the order
 # join and the key numbering all reuse that one partitioning.
 ORDER_BUCKET_BITS = 10
 LINES_PER_TASK = 1_000_000  # so many fit the memory of a task while they are sorted
@@ -61,6 +63,17 @@ def distinct_headers(order_headers: DataFrame) -> DataFrame:
     return order_columns(order_headers).distinct()
 
 
+def sorted_distinct(rows: DataFrame, order: list[str]) -> DataFrame:
+    """Every row of ``rows`` once, sorted by ``order`` inside its partition.
+
+    ``rows`` must be partitioned by columns of ``order``.  Copies lie side by side after
+    the sort, which the joins after it need anyway, so no table of all rows is held in memory.
+    """
+    columns = [*order, *[c for c in rows.columns if c not in order]]
+    nth = F.row_number().over(Window.partitionBy(*columns).orderBy(F.lit(1)))
+    return rows.withColumn("_nth", nth).where(F.col("_nth") == 1).drop("_nth")
+
+
 def tasks_for(order_details: DataFrame) -> int:
     """How many tasks share the lines of a stored table: the session's setting, or more for a large table."""
     configured = int(order_details.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -107,17 +120,19 @@ def classify_order_lines(order_headers: DataFrame, order_details: DataFrame, cal
     when the current products are few, else a join that spreads hot
     products, see :func:`starloom.operators.joins.lookup_join`); customers,
     employees and stores are looked up the same way on the orders.  Lines and orders are then
-    hash-partitioned by (``_bucket``, ``order_id``), ``_bucket`` being a
+    hash-partitioned by (``order_id``, ``_bucket``), ``_bucket`` being a
     range of order ids; the deduplication, the order join and the key
     numbering all reuse that one partitioning, so the lines cross the
     network once after the product lookup, and orders once before theirs.
     ``tasks`` is the number of partitions (default: the session's setting); see
     :func:`tasks_for`.
     """
+    keys = ["order_id", "_bucket"]  # the order first: sorts compare few rows beyond their first column
+
     def by_order(rows: DataFrame) -> DataFrame:
         spread = rows.withColumn("_bucket", order_bucket())
-        keys = ["_bucket", "order_id"]
-        return (spread.repartition(*keys) if tasks is None else spread.repartition(tasks, *keys)).distinct()
+        dealt = spread.repartition(*keys) if tasks is None else spread.repartition(tasks, *keys)
+        return sorted_distinct(dealt, keys)
 
     headers = order_columns(order_headers)
     lines = order_details.select(*LINE_COLUMNS)
@@ -137,13 +152,10 @@ def classify_order_lines(order_headers: DataFrame, order_details: DataFrame, cal
                            F.lit(True).alias("_has_order"))
     keyed_lines = by_order(
         lookup_join(lines, current_rows(product_dim, "product_id", "product_key"), "product_id", source=order_details))
-    joined = keyed_lines.join(orders, ["_bucket", "order_id"], "left")
+    joined = keyed_lines.join(orders, keys, "left")
     m = sales_measures(F.col("unit_price"), F.col("quantity"), F.col("discount"))
-    bad_amount = (
-        F.col("unit_price").isNull() | F.col("quantity").isNull() | F.col("discount").isNull()
-        | m["discount_amount"].isNull() | m["sales_amount"].isNull() | m["cost_amount"].isNull()
-        | m["profit_amount"].isNull()
-    )
+    measured = joined.withColumns(m)  # the reason reads the amounts from their columns
+    bad_amount = reduce(or_, [F.col(c).isNull() for c in ("unit_price", "quantity", "discount", *m)])
     reason = (
         F.when(F.col("_has_order").isNull(), "no_order")
         .when(F.col("date_key").isNull(), "outside_calendar")
@@ -153,9 +165,8 @@ def classify_order_lines(order_headers: DataFrame, order_details: DataFrame, cal
         .when(F.col("store_key").isNull(), "unknown_store")
         .when(bad_amount, "bad_amount")
     )
-    return joined.select(
-        *LINE_COLUMNS, "date_key", "product_key", "customer_key", "employee_key", "store_key",
-        *[v.alias(k) for k, v in m.items()],
+    return measured.select(
+        *LINE_COLUMNS, "date_key", "product_key", "customer_key", "employee_key", "store_key", *m,
         F.col("order_date").alias("transaction_time"),
         reason.alias("reason"),
         "_bucket",

@@ -4,7 +4,9 @@ import datetime as dt
 from decimal import Decimal
 
 from starloom.plans.calendar import calendar_dimension
-from starloom.plans.inventory import inventory_facts, negative_stock, refresh_inventory, stock_balances
+from starloom.plans.inventory import (
+    inventory_facts, inventory_ranges, key_inventory_facts, negative_stock, refresh_inventory, stock_balances,
+)
 
 START, END = dt.date(2023, 1, 1), dt.date(2023, 1, 31)
 OPEN = dt.date(9999, 12, 31)
@@ -75,3 +77,13 @@ def test_refresh_returns_only_the_touched_months(spark):
     before = inventory_facts(early, calendar, products, stores, with_month=True)
     after = refresh_inventory(before, early.unionByName(late), late, calendar, products, stores, start_after=2)
     assert [(r.year_month, r.quantity_on_hand) for r in after.collect()] == [("2023-01", 9)]
+
+
+def test_numbering_counts_few_ranges_beside_the_rows(spark):
+    # 5,000 products moved on each of two days.
+    rows = spark.range(10_000).selectExpr(
+        "id div 5000 AS date_key", "id % 5000 AS product_key", "1L AS store_key", "0 AS quantity_on_hand",
+        "0 AS quantity_received", "0 AS quantity_sold", "0 AS quantity_on_order", "0.0 AS stock_value")
+    assert rows.select(*inventory_ranges()).distinct().count() <= 4
+    keyed = key_inventory_facts(rows)
+    assert keyed.where("inventory_key = date_key * 5000 + product_key + 1").count() == 10_000

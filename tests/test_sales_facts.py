@@ -5,7 +5,8 @@ from decimal import Decimal
 
 from starloom.plans.calendar import calendar_dimension
 from starloom.plans.sales import (
-    classify_order_lines, classify_staged_lines, extract_orders_since, rejected_lines, sales_facts, staged_sales_facts,
+    classify_order_lines, classify_staged_lines, extract_orders_since, rejected_lines, sales_facts, sorted_distinct,
+    staged_sales_facts,
 )
 
 START, END = dt.date(2023, 1, 1), dt.date(2023, 1, 31)
@@ -98,3 +99,12 @@ def test_staged_facts_take_a_flat_profit_and_no_discount(spark):
     assert (two[0].sales_amount, two[0].profit_amount, two[0].discount_amount, two[0].cost_amount) == (
         Decimal("1299.99"), Decimal("260.00"), Decimal("0.00"), None)
     assert two[0].transaction_time == dt.datetime(2023, 1, 2)
+
+
+def test_copies_are_dropped_by_the_sort_that_joins_need(spark):
+    rows = spark.createDataFrame([(2, 1, None), (1, None, "a"), (2, 1, None), (1, None, "a"), (1, 3, "a"), (None, 1, "b")],
+                                 "order_id long, quantity int, note string")
+    once = sorted_distinct(rows.repartition(2, "order_id"), ["order_id"])
+    plan = once._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" not in plan and plan.count("Exchange") == 1
+    assert sorted(once.collect(), key=str) == sorted(rows.distinct().collect(), key=str)
